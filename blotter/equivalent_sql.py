@@ -1,10 +1,12 @@
 """DuckDB statements that say what a query returns, against which the tests check it.
 
-The statement for a query is the file ``<function name>.sql`` beside its module. ``$name`` in a
-statement stands for the shared subquery in ``sql/<name>.sql``.
+The statement for a query is the file ``<function name>.sql`` beside its module. In a statement,
+``$name`` stands for the shared piece ``sql/<name>.sql``, and ``$name(x)`` for that piece with ``x``
+in place of its ``$input``.
 """
 
 import inspect
+import itertools
 import re
 from collections.abc import Callable
 from pathlib import Path
@@ -23,9 +25,17 @@ def equivalent_sql(query: Callable) -> str:
 
 
 def expand(sql: str) -> str:
-    """Put the shared subqueries into a statement."""
-
-    def subquery(mention: re.Match) -> str:
-        return f"({expand((_SHARED / f'{mention[1]}.sql').read_text(encoding='utf-8'))})"
-
-    return re.sub(r"\$([a-z_]+)", subquery, sql)
+    """Put the shared pieces into a statement."""
+    while mention := re.search(r"\$([a-z_]+)", sql):
+        argument = _leading_brackets(sql[mention.end() :])
+        piece = (_SHARED / f"{mention[1]}.sql").read_text(encoding="utf-8")
+        rest = sql[mention.end() + len(argument) :]
+        sql = f"{sql[: mention.start()]}(\n{piece.replace('$input', argument[1:-1])}){rest}"
+    return sql
+
+
+def _leading_brackets(text: str) -> str:
+    if not text.startswith("("):
+        return ""
+    depths = itertools.accumulate((char == "(") - (char == ")") for char in text)
+    return text[: next(end for end, depth in enumerate(depths, start=1) if depth == 0)]
