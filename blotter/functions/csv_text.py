@@ -37,7 +37,7 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 # The quantifiers are possessive, so matching takes linear time and no stack on long texts.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"'
-_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+_FIELD = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)'
 _FIELD_OF_LINE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:{_BYTE_ORDER_MARK})?+(?!\r?\n|\z)({_FIELD_OF_LINE}(?:,{_FIELD_OF_LINE})*+)"
 _OPEN_LINE = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
@@ -57,21 +57,19 @@ def first_record(file_text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    """The fields of a record, without enclosing quotes. Quotes inside them are still doubled."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text, without enclosing quotes and with doubled quotes made single."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def undouble_quotes(field: Column) -> Column:
+    """A field's text with doubled quotes made single."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def header_names(header: Column) -> Column:
     """The column names in a header record. There are none if it is null."""
     fields = split_fields(F.regexp_replace(header, _BYTE_ORDER_MARK, ""))
-    return F.coalesce(F.transform(fields, unquote), F.array())
+    return F.coalesce(F.transform(fields, undouble_quotes), F.array())
 
 
 def has_odd_quotes(line: Column) -> Column:
@@ -98,7 +96,7 @@ def parse_value(text: Column, sql_type: str, ignore_meridiem: bool = False) -> C
     """A field's text as a value of its declared type. Null if it is missing or unreadable."""
     match sql_type:
         case "string":
-            return F.when(is_present(text), text)
+            return F.when(is_present(text), undouble_quotes(text))
         case "smallint" | "int" | "bigint":
             return parse_digits(text, sql_type)
         case "float":

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import any_of, count_true, labels_where, missing_flags, quoted
 from blotter.functions.geometry import BoundingBox
-from blotter.functions.text import standard_name, standard_text
+from blotter.functions.text import standard_name, title_case, trim_white_space
 from blotter.preset import CITY_BOX
 from blotter.schema import LOADED_COLUMNS
 from blotter.workspace import materialize_and_measure
@@ -62,7 +62,8 @@ def standardize_names(df: DataFrame) -> DataFrame:
 
 def standardize_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Trim and title-case the values of text columns."""
-    return df.withColumns({name: standard_text(F.col(quoted(name))) for name in columns})
+    trimmed = df.withColumns({name: trim_white_space(F.col(quoted(name))) for name in columns})
+    return trimmed.withColumns({name: title_case(F.col(quoted(name))) for name in columns})
 
 
 def is_clean(incidents: DataFrame, box: BoundingBox = CITY_BOX) -> Column:

@@ -74,7 +74,8 @@ def with_running(
     """Add running ``columns`` to each group of ``keys``, whose rows differ in ``order``.
 
     ``slice_by`` must never fall as ``order`` rises, like the month of a timestamp. The result does
-    not depend on it. Pass None if all groups are known to be small.
+    not depend on it. Pass None if all groups are known to be small. ``df`` is read twice, so store
+    it first if it is costly.
     """
     if slice_by is None:
         window = Window.partitionBy(*keys).orderBy(*order)

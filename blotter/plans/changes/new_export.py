@@ -24,32 +24,24 @@ def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
     same value. Both sides meet in one aggregate rather than a join, so an id that occurs very
     often shrinks before the shuffle.
     """
-    rows = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    new = materialize(new)
+    years = new.select("incident_year").distinct().withColumn("covered", F.lit(True))
+    old = lookup(old, years, ["incident_year"], "incident_id").withColumn("is_new", F.lit(False))
+    rows = old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+
     missing = missing_flags(rows, LOADED_COLUMNS[1:])
     differs = {name: _varies(F.when(~flag, F.col(name))) for name, flag in missing.items()}
-    compared = materialize(
-        rows.groupBy("incident_id").agg(
-            F.bool_and("is_new").alias("only_new"),
-            F.bool_or("is_new").alias("in_new"),
-            labels_where(differs).alias("changed_columns"),
-            F.min("incident_year").alias("incident_year"),
-            F.collect_set(F.when(F.col("is_new"), F.col("incident_year"))).alias("new_years"),
-        )
-    )
-
-    years = compared.select(F.explode("new_years").alias("incident_year")).distinct()
-    covered = years.withColumn("covered", F.lit(True))
     changes = {
-        "added": F.col("only_new"),
-        "changed": F.col("in_new") & (F.col("changed_columns") != ""),
-        "removed": ~F.col("in_new") & F.col("covered"),
+        "added": F.bool_and("is_new"),
+        "removed": ~F.bool_or("is_new") & F.bool_or("covered"),
     }
-    columns_if_changed = F.when(F.col("change") == "changed", F.col("changed_columns"))
+    changed_columns = F.when(F.isnull("change"), F.nullif("differing", F.lit("")))
     return (
-        lookup(compared, covered, ["incident_year"], "incident_id")
-        .withColumn("change", first_true(changes))
-        .where(F.col("change").isNotNull())
-        .select("incident_id", "change", columns_if_changed.alias("changed_columns"))
+        rows.groupBy("incident_id")
+        .agg(first_true(changes).alias("change"), labels_where(differs).alias("differing"))
+        .select("incident_id", "change", changed_columns.alias("changed_columns"))
+        .dropna(how="all", subset=["change", "changed_columns"])
+        .fillna("changed", "change")
     )
 
 

@@ -9,7 +9,7 @@ from blotter.schema import LOADED_COLUMNS
 from blotter.sinks.file_table import FileStore
 from blotter.sinks.tables import Table
 from blotter.sources.csv_records import well_formed
-from blotter.sources.dataset import read_loaded_columns, read_table
+from blotter.sources.dataset import read_for_parsing, read_loaded_columns
 from blotter.sources.deliveries import delivered_records
 
 ARRIVAL_ORDER = ("received_at", "delivery_id", "record_no")
@@ -32,5 +32,5 @@ def append_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     target = FileStore.fresh(spark, "incremental-load").table(TARGET_TABLE)
     held = clean(read_loaded_columns(spark, data_dir))
     target.create(held.withColumn("delivery_id", F.lit(None).cast("bigint")))
-    append_unseen(read_table(spark, data_dir, "delivery_files"), target)
+    append_unseen(read_for_parsing(spark, data_dir, "delivery_files"), target)
     return target.read().where(F.col("delivery_id").isNotNull())

@@ -9,7 +9,7 @@ from blotter.schema import LOADED_FIELDS
 from blotter.sinks.file_table import FileStore
 from blotter.sinks.tables import Table
 from blotter.sources.csv_records import malformed, well_formed
-from blotter.sources.dataset import read_table
+from blotter.sources.dataset import read_for_parsing, read_table
 from blotter.sources.deliveries import delivered_records
 from blotter.workspace import materialize
 
@@ -50,13 +50,13 @@ def delivery_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_deliveries_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all delivered files into one typed staging table, and return it."""
     staging = FileStore.fresh(spark, "lenient-intake").table("staging")
-    stage_leniently(read_table(spark, data_dir, "delivery_files"), staging)
+    stage_leniently(read_for_parsing(spark, data_dir, "delivery_files"), staging)
     return staging.read()
 
 
 def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the delivered records into staged and quarantined ones, and say why each is held."""
     store = FileStore.fresh(spark, "strict-intake")
-    files = read_table(spark, data_dir, "delivery_files")
+    files = read_for_parsing(spark, data_dir, "delivery_files")
     stage_or_quarantine(files, store.table("staging"), store.table("quarantine"))
     return store.table("quarantine").read().drop("record")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import first_true
 from blotter.operators.quantiles import quantile, rank_values
-from blotter.sources.dataset import read_table
+from blotter.sources.dataset import read_for_parsing
 from blotter.sources.run_log import log_records
 from blotter.workspace import materialize
 
@@ -46,4 +46,4 @@ def monthly_stage_stats(lines: DataFrame) -> DataFrame:
 
 def stage_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`monthly_stage_stats` across all of the dataset's logs."""
-    return monthly_stage_stats(read_table(spark, data_dir, "run_log"))
+    return monthly_stage_stats(read_for_parsing(spark, data_dir, "run_log"))

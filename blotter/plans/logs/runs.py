@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from blotter.functions.columns import count_true, first_true
 from blotter.operators.ordered import id_slice, max_before, with_running
 from blotter.sinks.audit import EXPORT, STAGES, SUMMARY_EXPORT, VALIDATION
-from blotter.sources.dataset import read_table
+from blotter.sources.dataset import read_for_parsing
 from blotter.sources.run_log import log_records
+from blotter.workspace import materialize
 
 
 def rebuild_runs(lines: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def rebuild_runs(lines: DataFrame) -> DataFrame:
     fields = ("log_id", "logged_at", "stage", "event", "result", "error")
     own_start = F.when(_is(VALIDATION, "started"), F.col("line_id"))
     records = with_running(
-        log_records(lines, *fields).distinct(),
+        materialize(log_records(lines, *fields).distinct()),
         ["log_id"],
         ["line_id"],
         id_slice("line_id"),
@@ -52,7 +53,7 @@ def rebuild_runs(lines: DataFrame) -> DataFrame:
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`rebuild_runs` for the dataset's logs."""
-    return rebuild_runs(read_table(spark, data_dir, "run_log"))
+    return rebuild_runs(read_for_parsing(spark, data_dir, "run_log"))
 
 
 def _is(stage: str, event: str) -> Column:

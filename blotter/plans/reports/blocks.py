@@ -5,16 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.numbers import floor_div
 from blotter.functions.wallclock import epoch_micros, micros_in
 from blotter.operators.cleaning import clean_columns
-from blotter.operators.ordered import previous, with_running
+from blotter.operators.ordered import previous, with_range_slices, with_running
 from blotter.operators.quantiles import quantile, rank_values
 from blotter.sources.dataset import read_incidents
 
 _SECOND = micros_in(timedelta(seconds=1))
 _WEEK = micros_in(timedelta(weeks=1))
-_TIME_SLICE = micros_in(timedelta(days=90))
 
 
 def busiest_blocks(incidents: DataFrame, top: int = 5) -> DataFrame:
@@ -42,14 +40,12 @@ def busiest_blocks(incidents: DataFrame, top: int = 5) -> DataFrame:
 def repeat_intervals(incidents: DataFrame) -> DataFrame:
     """Per block with several incidents, the gaps between consecutive ones.
 
-    Incidents at the same time are counted together first, and a block's times are then ordered one
-    quarter at a time, so even a block with a third of all rows is spread over many tasks.
+    Incidents at the same time are counted together first, and the times are then ordered in slices
+    of equal size, so even a block with a third of all rows is spread over many tasks.
     """
     moments = incidents.groupBy("block", epoch_micros(F.col("occurred_at")).alias("time")).count()
-    time = F.col("time")
-    ordered = with_running(
-        moments, ["block"], ["time"], floor_div(time, _TIME_SLICE), before=previous(time)
-    )
+    sliced = with_range_slices(moments, ["block", "time"], "slice")
+    ordered = with_running(sliced, ["block"], ["time"], F.col("slice"), before=previous(F.col("time")))
     # The first incident of a moment follows the moment before. The others follow at no distance.
     gaps = ordered.select(
         "block", F.expr("stack(2, time - before, 1L, 0L, count - 1) AS (gap, weight)")

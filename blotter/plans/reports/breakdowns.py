@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.wallclock import DAY_NAMES, day_name
 from blotter.operators import summaries
-from blotter.operators.cleaning import clean_columns
-from blotter.operators.enrichment import severity
+from blotter.operators.cleaning import clean_columns, is_clean
+from blotter.operators.enrichment import severity, with_severity
 from blotter.preset import DEFAULT_SEVERITY, SEVERITY_TYPES
 from blotter.session import small_frame
 from blotter.sources.dataset import read_incidents
@@ -21,7 +21,7 @@ def cube_totals(incidents: DataFrame) -> DataFrame:
 
     A distinct count inside a cube would shuffle every row eight times. Instead each case is
     reduced to the set of cells that it occurs in, and cases with the same set are counted together
-    before the set is rolled up. A set is never larger than the cube.
+    before the set is rolled up. A set is never larger than the cube. Copies of a row count once.
     """
     cell = F.struct(*CUBE_DIMENSIONS).alias("cell")
     measures = {
@@ -29,7 +29,9 @@ def cube_totals(incidents: DataFrame) -> DataFrame:
         "arrests": F.count_if("arrest"),
         "domestic_incidents": F.count_if("domestic"),
     }
-    additive = incidents.groupBy(F.array(cell).alias("cells")).agg(
+    once_each = incidents.select("incident_id", *CUBE_DIMENSIONS, "arrest", "domestic").distinct()
+    additive = once_each.groupBy(*CUBE_DIMENSIONS).agg(
+        F.array(cell).alias("cells"),
         *(measure.alias(name) for name, measure in measures.items())
     )
     cases = (
@@ -44,7 +46,8 @@ def cube_totals(incidents: DataFrame) -> DataFrame:
         return F.array(*itertools.starmap(F.struct, itertools.product(*choices)))
 
     return (
-        additive.unionByName(cases, allowMissingColumns=True)
+        additive.drop(*CUBE_DIMENSIONS)
+        .unionByName(cases, allowMissingColumns=True)
         .select("*", F.inline(F.array_distinct(F.flatten(F.transform("cells", totals_of)))))
         .groupBy(*CUBE_DIMENSIONS)
         .agg(*(F.sum(n).alias(n) for n in ("incidents", "cases", "arrests", "domestic_incidents")))
@@ -71,8 +74,8 @@ def weekly_profile(incidents: DataFrame) -> DataFrame:
 
 def severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`cube_totals` for the clean held incidents. Null stands for "all"."""
-    columns = ("case_number", "incident_year", "district", severity(), "arrest", "domestic")
-    return cube_totals(clean_columns(read_incidents(spark, data_dir), *columns))
+    incidents = read_incidents(spark, data_dir)
+    return cube_totals(with_severity(incidents.where(is_clean(incidents))))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

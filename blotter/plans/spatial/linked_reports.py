@@ -48,10 +48,11 @@ def _link_equal(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Connect reports with equal keys: each to the head of its salt, and the heads to theirs."""
     own = F.col("incident_id")
     salted = reports.dropna(subset=list(keys)).select(*keys, own, salt(own).alias("salt"))
-    is_head = own == F.min(own).over(Window.partitionBy(*keys, "salt"))
-    circles = salted.withColumn("circle", F.when(is_head, -1).otherwise(F.col("salt")))
-    head = F.min(own).over(Window.partitionBy(*keys, "circle"))
-    return circles.select(own.alias("a"), head.alias("b"))
+    headed = salted.withColumn("head", F.min(own).over(Window.partitionBy(*keys, "salt")))
+    # Only the heads give up their salt.
+    unsalted = headed.withColumn("salt", F.when(own != F.col("head"), F.col("salt")))
+    head = F.min("head").over(Window.partitionBy(*keys, "salt"))
+    return unsalted.select(own.alias("a"), head.alias("b"))
 
 
 def _link_close(reports: DataFrame, max_gap: int) -> DataFrame:

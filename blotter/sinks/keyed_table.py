@@ -38,10 +38,15 @@ class KeyedTable:
         if not change_folders:
             return bulk
         changes = self.files.read(change_folders)
-        keys = list(self.keys)
-        contested = bulk.join(changes, keys, "left_semi").unionByName(changes)
-        untouched = bulk.join(changes, keys, "left_anti")
-        return untouched.unionByName(self._last(contested)).select(*bulk.columns)
+        latest = self._last(changes) if len(change_folders) > 1 else changes
+
+        # The bulk is always the probing side, so it is not shuffled while the changes are small.
+        order, keys = F.struct(*self.order), list(self.keys)
+        rivals = latest.select(*keys, order.alias("_rival"))
+        met = bulk.join(rivals, keys, "left")
+        stands = met.where(F.col("_rival").isNull() | (order > F.col("_rival"))).drop("_rival")
+        stale = met.where(order > F.col("_rival")).select(*keys)
+        return stands.unionByName(latest.join(stale, keys, "left_anti")).select(*bulk.columns)
 
     def upsert(self, changes: DataFrame, batch_id: int = -1) -> None:
         """Apply changes all at once. An absent table is created."""

@@ -51,6 +51,7 @@ def open_csv(spark: SparkSession, paths: str | Sequence[str]) -> CsvFiles:
         layout = F.struct(
             F.lit(facts["width"]).cast("int").alias("width"),
             F.array(*(F.lit(facts[name]).cast("int") for name in LOADED_COLUMNS)).alias("indexes"),
+            F.lit(facts["fault"]).cast("int").alias("fault"),
         )
         headed = lines.withColumns({"header": header, "layout": layout})
     else:
@@ -129,6 +130,7 @@ def _describe_files(lines: DataFrame) -> tuple[DataFrame, dict]:
         lowest_header=F.min("header"),
         highest_header=F.max("header"),
         width=F.min("layout.width"),
+        fault=F.min("layout.fault"),
         **{name: F.expr(f"min(layout.indexes[{i}])") for i, name in enumerate(LOADED_COLUMNS)},
     )
 

@@ -4,13 +4,14 @@ A frame of *raw records* has the columns ``record`` (its text) and ``layout`` (w
 puts the loaded columns). Other columns are passed through.
 """
 
+import functools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import count_true, first_true
-from blotter.functions.csv_text import header_names, is_present, parse_value, split_fields, unquote
+from blotter.functions.csv_text import header_names, is_present, parse_value, split_fields
 from blotter.schema import LOADED_COLUMNS, LOADED_FIELDS
 
 
@@ -40,28 +41,30 @@ class MalformedRecordError(Exception):
 
 
 def header_layout(header: Column) -> Column:
-    """The ``layout`` of a header: its width, and each loaded column's index or -1 if absent."""
+    """The ``layout`` of a header.
+
+    It holds the header's ``width``, the ``indexes`` of the loaded columns in it or -1, and the
+    ``fault`` that all its records have if it lacks one of them.
+    """
 
     def locate(names: Column) -> Column:
         headers = F.lit([field.header for field in LOADED_FIELDS])
         indexes = F.transform(headers, lambda name: (F.array_position(names, name) - 1).cast("int"))
-        return F.struct(F.size(names).alias("width"), indexes.alias("indexes"))
+        fault = (F.nullifzero(F.array_position(indexes, -1)) - 1).cast("int")
+        return F.struct(F.size(names).alias("width"), indexes.alias("indexes"), fault.alias("fault"))
 
     # Binding the names to a lambda variable splits the header once rather than once per column.
     return F.transform(F.array(header_names(header)), locate)[0].alias("layout")
 
 
 def bind_fields(records: DataFrame) -> DataFrame:
-    """Add each loaded column as unquoted text, and the record's ``field_count``."""
-    fields, indexes = F.col("_fields"), F.col("layout.indexes")
-    return (
-        records.withColumn("_fields", split_fields(F.col("record")))
-        .withColumns(
-            {name: F.get(fields, indexes[i]) for i, name in enumerate(LOADED_COLUMNS)}
-            | {"field_count": F.size(fields)}
-        )
-        .withColumns({name: unquote(F.col(name)) for name in LOADED_COLUMNS})
-        .drop("_fields")
+    """Replace ``layout`` by each loaded column as text, ``header_fault`` and ``has_wrong_width``."""
+    split = records.withColumn("_fields", split_fields(F.col("record")))
+    return split.selectExpr(
+        *(name for name in records.columns if name != "layout"),
+        *(f"get(_fields, layout.indexes[{i}]) AS {name}" for i, name in enumerate(LOADED_COLUMNS)),
+        "layout.fault AS header_fault",
+        "size(_fields) <> layout.width AS has_wrong_width",
     )
 
 
@@ -71,23 +74,14 @@ def type_records(records: DataFrame, ignore_meridiem: bool = False) -> DataFrame
     Adds the loaded columns, the number of ``unreadable_values``, and the record's first ``fault``,
     which is null if it is well-formed. Only malformed records keep their text.
     """
-    values = {
-        f"_{field.name}": parse_value(F.col(field.name), field.type, ignore_meridiem)
-        for field in LOADED_FIELDS
-    }
-    tests = _fault_tests()
-    unreadable = (test for fault, test in tests.items() if fault.reason == "unreadable_value")
-    typed = F.struct(
-        *(F.col(f"_{name}").alias(name) for name in LOADED_COLUMNS),
-        count_true(unreadable).alias("unreadable_values"),
-        first_true({code: tests[fault] for code, fault in enumerate(FAULTS)}).alias("fault"),
-    )
     passed_through = [name for name in records.columns if name != "layout"]
+    values, unreadable, typed = _typing_steps(ignore_meridiem)
     # Filters cannot move below a generator. Pushed into the projections, a filter would split the
     # record anew for each column that it mentions.
     return (
         bind_fields(records)
         .withColumns(values)
+        .withColumns(unreadable)
         .select(*passed_through, F.inline(F.array(typed)))
         .withColumn("record", F.when(F.col("fault").isNotNull(), F.col("record")))
     )
@@ -106,14 +100,23 @@ def malformed(typed: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def _fault_tests() -> dict[Fault, Column]:
-    tests = {Fault("field_count", None): F.col("field_count") != F.col("layout.width")}
-    for index, field in enumerate(LOADED_FIELDS):
-        tests[Fault("missing_column", field.header)] = F.expr(f"layout.indexes[{index}] < 0")
-        if field.type == "string":
-            continue
-        no_value = F.isnull(f"_{field.name}")
-        tests[Fault("unreadable_value", field.header)] = no_value & is_present(F.col(field.name))
-        if field.required:
-            tests[Fault("missing_value", field.header)] = no_value
-    return tests
+@functools.cache
+def _typing_steps(ignore_meridiem: bool) -> tuple[dict[str, Column], dict[str, Column], Column]:
+    """The typed values, whether each was unreadable, and the finished record as a struct."""
+    values, unreadable = {}, {}
+    tests = {Fault("field_count", None): F.col("has_wrong_width")}
+    for name, header, sql_type, _, required in LOADED_FIELDS:
+        values[f"_{name}"] = parse_value(F.col(name), sql_type, ignore_meridiem)
+        if sql_type != "string":
+            unreadable[f"_bad_{name}"] = F.isnull(f"_{name}") & is_present(F.col(name))
+            tests[Fault("unreadable_value", header)] = F.col(f"_bad_{name}")
+        if required:
+            tests[Fault("missing_value", header)] = F.isnull(f"_{name}")
+
+    own_fault = first_true({code: tests[fault] for code, fault in enumerate(FAULTS) if fault in tests})
+    typed = F.struct(
+        *(F.col(f"_{name}").alias(name) for name in LOADED_COLUMNS),
+        count_true(map(F.col, unreadable)).alias("unreadable_values"),
+        F.coalesce("header_fault", own_fault).alias("fault"),
+    )
+    return values, unreadable, typed

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import floor_div
 from blotter.operators.joins import lookup
 from blotter.sources.csv_records import header_layout
-from blotter.sources.dataset import read_table
+from blotter.sources.dataset import read_for_parsing, read_table
 from blotter.workspace import temporary_folder
 
 LINES_PER_FILE = 100_000
@@ -22,7 +22,7 @@ def raw_records(lines: DataFrame) -> DataFrame:
 
 def read_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the dataset's export."""
-    return raw_records(read_table(spark, data_dir, "extract_lines"))
+    return raw_records(read_for_parsing(spark, data_dir, "extract_lines"))
 
 
 def write_csv_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
