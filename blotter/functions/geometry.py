@@ -29,8 +29,8 @@ class BoundingBox:
 
     def contains(self) -> Column:
         """Whether a row lies in the box. False if its position is missing."""
-        latitude_inside, longitude_inside = (inside for _, inside in self._axes())
-        return F.coalesce(latitude_inside & longitude_inside, F.lit(False))
+        by_latitude, by_longitude = (value.isNotNull() & inside for value, inside in self._axes())
+        return by_latitude & by_longitude
 
     def violations(self) -> Column:
         """On how many axes a row lies outside, from 0 to 2. A missing value violates nothing."""

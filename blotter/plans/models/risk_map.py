@@ -1,14 +1,15 @@
 """A self-exciting point process on a grid of cells and days (after Mohler et al., JASA 2011).
 
-A cell's expected count on a day is a background, its long-run share of the city's recent level,
-plus what recent incidents in and around the cell trigger. Expectation-maximisation learns how many
-incidents each one triggers at each distance and delay.
+A cell's expected count on a day is a background plus what recent incidents in and around the cell
+trigger. The background spreads the city's recent level partly evenly and partly by each cell's
+long-run share. Expectation-maximisation learns the weight of each of these causes.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import SURROUNDING_STEPS, grid_cell, step_to_cells
@@ -19,6 +20,9 @@ from blotter.workspace import cached, materialize, materialize_and_measure
 
 FORECAST_DAYS = 7
 LEVEL_DAYS = 28
+BACKGROUNDS = ("even", "usual")
+
+_CELL = ("cell_x", "cell_y")
 _EPOCH = date(1970, 1, 1)
 
 
@@ -41,7 +45,7 @@ class Trigger(NamedTuple):
 
     def exposure(self) -> Column:
         """The triggering incidents, each spread evenly over the cells and days that it affects."""
-        history = Window.partitionBy("cell_x", "cell_y").orderBy("day")
+        history = Window.partitionBy(*_CELL).orderBy("day")
         past = history.rangeBetween(-self.last_delay, -self.first_delay)
         cells = len(SURROUNDING_STEPS) - 1 if self.around else 1
         incidents = F.coalesce(F.sum("around" if self.around else "here").over(past), F.lit(0))
@@ -65,22 +69,23 @@ def map_next_week(incidents: DataFrame) -> DataFrame:
     ``branching_ratio`` is the number of further incidents that one incident triggers directly.
     """
     daily, span = materialize_and_measure(
-        incidents.groupBy("cell_x", "cell_y", F.unix_date("day").alias("day")).count(),
-        last_day=F.max("day"),
-        total=F.sum("count"),
+        incidents.groupBy(*_CELL, F.unix_date("day").alias("day")).count(), last_day=F.max("day")
     )
-    start, total = (span["last_day"] or 0) + 1, span["total"] or 1
-    exposures = materialize(_exposures(daily, start, total))
-    strengths = fit_triggers(exposures.where("here > 0"), total)
+    start = (span["last_day"] or 0) + 1
+    exposures = materialize(_exposures(daily, start))
+    weights = fit_weights(exposures.where("here > 0"))
+
+    def caused_by(names: Iterable[str]) -> Column:
+        return sum(weights[name] * F.col(name) for name in names)
 
     # Days of the coming week trigger too. Their incidents are taken to fall like the background.
-    ahead, branching = F.col("day") - start, sum(strengths.values())
-    unseen = sum(strength * trigger.unseen_fraction(ahead) for trigger, strength in strengths.items())
-    background = F.sum(F.col("usual") * (1 - branching + unseen))
-    triggered = F.sum(sum(strength * F.col(trigger.name) for trigger, strength in strengths.items()))
+    ahead, branching = F.col("day") - start, sum(weights[trigger.name] for trigger in TRIGGERS)
+    unseen = sum(weights[trigger.name] * trigger.unseen_fraction(ahead) for trigger in TRIGGERS)
+    background = F.sum(caused_by(BACKGROUNDS) * (1 + unseen / (1 - branching)))
+    triggered = F.sum(caused_by(trigger.name for trigger in TRIGGERS))
     return (
         exposures.where(ahead >= 0)
-        .groupBy("cell_x", "cell_y")
+        .groupBy(*_CELL)
         .agg(
             F.lit(_EPOCH + timedelta(days=start)).alias("week_start"),
             background.alias("background"),
@@ -88,31 +93,26 @@ def map_next_week(incidents: DataFrame) -> DataFrame:
             (background + triggered).alias("expected_incidents"),
             F.lit(branching).alias("branching_ratio"),
         )
-        .where("expected_incidents > 0")
     )
 
 
-def fit_triggers(
-    observed: DataFrame, total: int, iterations: int = 30, tolerance: float = 5e-4
-) -> dict[Trigger, float]:
-    """The incidents triggered per incident, by kind of trigger.
+def fit_weights(
+    observed: DataFrame, iterations: int = 30, tolerance: float = 2e-3
+) -> dict[str, float]:
+    """The fraction of all incidents that each cause accounts for.
 
-    Each step shares every incident out among its possible causes, in proportion to what each
-    predicted. Incidents with no recent forerunner are background and need not be visited.
+    Each step shares every incident out among the causes, in proportion to what each predicted.
     """
-    strengths = dict.fromkeys(TRIGGERS, 0.02)
-    preceded = observed.where(F.greatest(*(trigger.name for trigger in TRIGGERS)) > 0)
-    with cached(preceded.select("here", "usual", *(trigger.name for trigger in TRIGGERS))) as rows:
+    weights = dict.fromkeys(BACKGROUNDS, 0.44) | {trigger.name: 0.02 for trigger in TRIGGERS}
+    with cached(observed.select("here", *weights)) as rows:
         for _ in range(iterations):
-            causes = [f"{strength:e} * {trigger.name}" for trigger, strength in strengths.items()]
-            rate = " + ".join([f"{1 - sum(strengths.values()):e} * usual", *causes])
-            credited = rows.selectExpr(*(f"sum(here * {c} / ({rate}))" for c in causes)).first()
-            updated = {t: (amount or 0.0) / total for t, amount in zip(TRIGGERS, credited)}
-            change = sum(abs(updated[trigger] - strengths[trigger]) for trigger in TRIGGERS)
-            strengths = updated
-            if change < tolerance:
+            rates = [f"{weight:e} * {name}" for name, weight in weights.items()]
+            shares = (f"sum(here * {rate} / ({' + '.join(rates)})) / sum(here)" for rate in rates)
+            earlier = weights
+            weights = {name: w or 0.0 for name, w in zip(weights, rows.selectExpr(*shares).first())}
+            if sum(abs(weights[name] - earlier[name]) for name in weights) < tolerance:
                 break
-    return strengths
+    return weights
 
 
 def self_exciting_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,34 +121,44 @@ def self_exciting_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_next_week(clean_columns(read_incidents(spark, data_dir), day, *grid_cell(1000)))
 
 
-def _exposures(daily: DataFrame, start: int, total: int) -> DataFrame:
-    """The ``usual`` rate and each trigger's exposure, on days with incidents and days to come."""
-    count, moved = F.col("count"), F.col("moved")
+def _exposures(daily: DataFrame, start: int) -> DataFrame:
+    """What each cause alone would predict, on the days with incidents and the days to come."""
+    count, moved, day = F.col("count"), F.col("moved"), F.col("day")
+    occupied = daily.select(*_CELL).distinct()
+    mapped_cells = step_to_cells(occupied, SURROUNDING_STEPS).select(*_CELL).distinct().count()
     week = F.explode(F.sequence(F.lit(start), F.lit(start + FORECAST_DAYS - 1)))
-    to_come = daily.select("cell_x", "cell_y").distinct().select("*", week, F.lit(0))
+    days = daily.union(occupied.select("*", week, F.lit(0)))
 
-    # A day's own incidents are left out of its cell's share, or they would explain themselves.
-    other_days = F.sum("here").over(Window.partitionBy("cell_x", "cell_y")) - F.col("here")
     cells = (
-        step_to_cells(daily.union(to_come), SURROUNDING_STEPS)
-        .repartition("cell_x", "cell_y")
-        .groupBy("cell_x", "cell_y", "day")
+        step_to_cells(days, SURROUNDING_STEPS)
+        .repartition(*_CELL)
+        .groupBy(*_CELL, day)
         .agg(
             F.sum(F.when(moved, 0).otherwise(count)).alias("here"),
             F.sum(F.when(moved, count).otherwise(0)).alias("around"),
         )
         .withColumns({trigger.name: trigger.exposure() for trigger in TRIGGERS})
-        .withColumn("share", (other_days + 0.1) / total)
-        .where((F.col("here") > 0) | (F.col("day") >= start))
-        .withColumn("level_day", F.least("day", F.lit(start)))
+        .withColumn("cell_count", _at_other_times("here", Window.partitionBy(*_CELL)))
+        .where((F.col("here") > 0) | (day >= start))
     )
 
-    recent = F.sum("count").over(Window.orderBy("level_day").rangeBetween(-LEVEL_DAYS, -1))
-    levels = (
-        daily.union(to_come)
-        .groupBy(F.least("day", F.lit(start)).alias("level_day"))
-        .agg(F.sum("count").alias("count"))
-        .select("level_day", (F.coalesce(recent, F.lit(1)) / LEVEL_DAYS).alias("level"))
+    # These windows see one row per calendar day.
+    recent = Window.orderBy(day).rangeBetween(-LEVEL_DAYS, -1)
+    since = F.greatest(day - LEVEL_DAYS, F.min(day).over(Window.orderBy(day)))
+    level = F.sum(count).over(recent) / (F.least(day, F.lit(start)) - since)
+    city = days.groupBy(day).agg(F.sum(count).alias("count")).select(
+        day,
+        F.coalesce(level, F.lit(1 / LEVEL_DAYS)).alias("level"),
+        _at_other_times("count", Window.partitionBy()).alias("city_count"),
+    )
+    share = F.col("cell_count") / F.greatest("city_count", F.lit(1))
+    return lookup(cells, city, ["day"], "cell_x").withColumns(
+        {"even": F.col("level") / max(mapped_cells, 1), "usual": F.col("level") * share}
     )
-    with_level = lookup(cells, levels, ["level_day"], "cell_x")
-    return with_level.withColumn("usual", F.col("share") * F.col("level"))
+
+
+def _at_other_times(column: str, area: WindowSpec) -> Column:
+    """A sum over all days but the nearby ones, whose cluster would pass for a high background."""
+    in_order, reach = area.orderBy("day"), max(trigger.last_delay for trigger in TRIGGERS)
+    always = in_order.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(column).over(always) - F.sum(column).over(in_order.rangeBetween(-reach, reach))

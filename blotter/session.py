@@ -20,6 +20,11 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the earlier ones back afterwards."""

@@ -41,12 +41,12 @@ class KeyedTable:
         latest = self._last(changes) if len(change_folders) > 1 else changes
 
         # The bulk is always the probing side, so it is not shuffled while the changes are small.
-        order, keys = F.struct(*self.order), list(self.keys)
-        rivals = latest.select(*keys, order.alias("_rival"))
-        met = bulk.join(rivals, keys, "left")
-        stands = met.where(F.col("_rival").isNull() | (order > F.col("_rival"))).drop("_rival")
-        stale = met.where(order > F.col("_rival")).select(*keys)
-        return stands.unionByName(latest.join(stale, keys, "left_anti")).select(*bulk.columns)
+        old, new = bulk.alias("old"), latest.alias("new")
+        same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
+        old_order, new_order = (F.struct(*(f"{s}.{c}" for c in self.order)) for s in ("old", "new"))
+        standing = old.join(new, [*same_key, new_order >= old_order], "left_anti")
+        defended = old.join(new, [*same_key, new_order < old_order], "left_semi")
+        return standing.unionByName(latest.join(defended, list(self.keys), "left_anti"))
 
     def upsert(self, changes: DataFrame, batch_id: int = -1) -> None:
         """Apply changes all at once. An absent table is created."""

@@ -2,8 +2,10 @@
 
 import importlib
 import inspect
+import io
 import math
 import pkgutil
+from contextlib import redirect_stdout
 
 import duckdb
 import pytest
@@ -61,7 +63,9 @@ def assert_matches_sql(result, query, data_dir):
 
 def physical_plan(df):
     """The text of a DataFrame's physical plan."""
-    return df._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
 
 
 def _loosely(value):
