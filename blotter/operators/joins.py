@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.workspace import materialize_and_measure
@@ -11,11 +11,6 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 4096
 
 
-def salt(*spread_by: str | Column) -> Column:
-    """A stable number that spreads the rows of one key over many tasks."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -24,7 +19,7 @@ def salted_join(
     A row of ``table`` is copied only to the salts under which its key occurs, so rare keys cost
     nothing extra and no key has to be known as hot beforehand.
     """
-    salted = rows.withColumn("_salt", salt(spread_by))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

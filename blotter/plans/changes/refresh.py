@@ -29,7 +29,8 @@ def refresh_summaries(incidents: DataFrame, updates: DataFrame, store: Store) ->
     counted. That is added to the held tally, which never changes, so refreshing again with the
     same or a longer feed counts no change twice.
     """
-    latest = last_per_key(_versions(updates), ["incident_id"], VERSION_ORDER)
+    # Stored, so that Spark knows its size and can either broadcast it or split a skewed join.
+    latest = materialize(last_per_key(_versions(updates), ["incident_id"], VERSION_ORDER))
     held = _versions(held_versions(incidents)).join(latest, "incident_id", "left_semi").distinct()
     new_order, old_order = (F.struct(*(f"{s}.{c}" for c in VERSION_ORDER)) for s in ("new", "old"))
     changes = (

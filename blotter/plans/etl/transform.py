@@ -13,9 +13,10 @@ from blotter.operators.cleaning import (
     triage,
 )
 from blotter.operators.enrichment import with_severity, with_target_fields, with_time_features
+from blotter.operators.spreading import spread_if_small
 from blotter.preset import CRITICAL_COLUMNS
 from blotter.schema import TEXT_COLUMNS
-from blotter.sources.dataset import read_for_parsing, read_incidents, read_loaded_columns
+from blotter.sources.dataset import read_incidents, read_loaded_columns
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +64,8 @@ def dedup_by_case_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's text columns, trimmed and in title case."""
-    texts = read_for_parsing(spark, data_dir, "incidents").select("incident_id", *TEXT_COLUMNS)
-    return standardize_values(texts, TEXT_COLUMNS)
+    texts = read_incidents(spark, data_dir).select("incident_id", *TEXT_COLUMNS)
+    return standardize_values(spread_if_small(texts), TEXT_COLUMNS)
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:

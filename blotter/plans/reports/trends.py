@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import wide
 from blotter.operators.cleaning import clean_columns
 from blotter.sources.dataset import read_incidents
+from blotter.workspace import materialize_and_measure
 
 
 def yearly_trends(incidents: DataFrame) -> DataFrame:
@@ -43,8 +44,10 @@ def find_spikes(
     The baseline is the preceding days, of which those without incidents count as 0. Days whose
     baseline would begin before the data does are not reported.
     """
-    daily = incidents.groupBy("district", "day").agg(F.count("*").alias("incidents"))
-    first_day = daily.agg(F.min("day")).scalar()
+    daily, measured = materialize_and_measure(
+        incidents.groupBy("district", "day").agg(F.count("*").alias("incidents")),
+        first_day=F.min(F.unix_date("day")),
+    )
     baseline = (
         Window.partitionBy("district").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
     )
@@ -58,7 +61,7 @@ def find_spikes(
     return (
         daily.withColumns({"total": total, "squares": squares})
         .where(F.col("incidents") >= min_incidents)
-        .where(F.datediff("day", first_day) >= baseline_days)
+        .where(F.unix_date("day") - measured["first_day"] >= baseline_days)
         .where((excess > 0) & (excess * excess > variance * deviations**2))
         .select(
             "district",

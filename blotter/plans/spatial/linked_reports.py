@@ -1,15 +1,14 @@
 """Groups the records that describe one event, which whole-row deduplication misses."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import floor_div
 from blotter.functions.wallclock import epoch_micros, micros_in
 from blotter.operators.components import connected_components
-from blotter.operators.joins import lookup, salt
+from blotter.operators.joins import lookup
 from blotter.sources.dataset import read_incidents
 from blotter.workspace import materialize
 
@@ -25,7 +24,7 @@ def group_reports(incidents: DataFrame, max_gap: timedelta = timedelta(minutes=3
     reports = materialize(
         incidents.select("incident_id", "case_number", "block", "iucr", time).distinct()
     )
-    edges = _link_equal(reports, ["case_number"]).union(_link_close(reports, micros_in(max_gap)))
+    edges = _link_cases(reports).union(_link_close(reports, micros_in(max_gap)))
     members = materialize(
         connected_components(edges)
         .withColumnRenamed("node", "incident_id")
@@ -44,28 +43,41 @@ def linked_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_reports(read_incidents(spark, data_dir))
 
 
-def _link_equal(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Connect reports with equal keys: each to the head of its salt, and the heads to theirs."""
-    own = F.col("incident_id")
-    salted = reports.dropna(subset=list(keys)).select(*keys, own, salt(own).alias("salt"))
-    headed = salted.withColumn("head", F.min(own).over(Window.partitionBy(*keys, "salt")))
-    # Only the heads give up their salt.
-    unsalted = headed.withColumn("salt", F.when(own != F.col("head"), F.col("salt")))
-    head = F.min("head").over(Window.partitionBy(*keys, "salt"))
-    return unsalted.select(own.alias("a"), head.alias("b"))
+def _link_cases(reports: DataFrame) -> DataFrame:
+    """An edge from each report of a shared case to the first report of that case."""
+    shared = (
+        reports.groupBy("case_number")
+        .agg(F.min("incident_id").alias("head"), F.count("*").alias("reports"))
+        .where("reports > 1")
+    )
+    return _link_to_heads(reports, shared, ["case_number"])
 
 
 def _link_close(reports: DataFrame, max_gap: int) -> DataFrame:
     """Connect double reports through time slots of the gap's length.
 
-    All reports of a slot are linked, and two slots are if the nearest of their reports are.
+    All reports of a slot are linked to its first. That one is linked to the last report of the slot
+    before, if they are close enough. To find it, every report also visits the following slot.
     """
-    keys = ["block", "iucr", "slot"]
-    slotted = reports.withColumn("slot", floor_div(F.col("time"), max_gap))
-    slots = slotted.groupBy(*keys).agg(
-        F.min("incident_id").alias("id"), F.min("time").alias("first"), F.max("time").alias("last")
+    keys, time, visiting = ["block", "iucr", "slot"], F.col("time"), F.col("visiting") == 1
+    slot = floor_div(time, max_gap)
+    own_time, earlier_time = F.when(~visiting, time), F.when(visiting, time)
+    slots = materialize(
+        reports.select("*", F.posexplode(F.array(slot, slot + 1)).alias("visiting", "slot"))
+        .dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(
+            F.count(own_time).alias("reports"),
+            F.min_by("incident_id", own_time).alias("head"),
+            F.max_by("incident_id", earlier_time).alias("last_before"),
+            (F.min(own_time) - F.max(earlier_time) <= max_gap).alias("continues"),
+        )
+        .where("reports > 1 OR continues")
     )
-    earlier = slots.withColumn("slot", F.col("slot") + 1).selectExpr(*keys, "id AS a", "last")
-    later = slots.selectExpr(*keys, "id AS b", "first")
-    across = earlier.join(later, keys).where(F.col("first") - F.col("last") <= max_gap)
-    return _link_equal(slotted, keys).union(across.select("a", "b"))
+    within = _link_to_heads(reports.withColumn("slot", slot), slots.where("reports > 1"), keys)
+    return within.union(slots.where("continues").select("head", "last_before"))
+
+
+def _link_to_heads(reports: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    linked = lookup(reports, groups.select(*keys, "head"), keys, "incident_id", how="inner")
+    return linked.select(F.col("incident_id").alias("a"), F.col("head").alias("b"))

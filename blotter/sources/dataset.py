@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.files import Files
 from blotter.operators.validation import Limits
 from blotter.schema import INCIDENT_SCHEMA, LOADED_COLUMNS
 
@@ -24,26 +23,12 @@ TABLE_SCHEMAS = {
 # The known types become literals in query plans, so a list of implausible length is refused.
 MAX_KNOWN_TYPES = 1000
 
-_SPREAD_BELOW_BYTES_PER_CORE = 16 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows will each take much work.
-
-    A small table has too few row groups to occupy every core, so its rows are dealt out first. A
-    large one is not shuffled.
-    """
-    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
-    table = read_table(spark, data_dir, name)
-    is_small = Files(spark, path).size(path) < cores * _SPREAD_BELOW_BYTES_PER_CORE
-    return table.repartition(cores) if is_small else table
-
-
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held incidents: typed, but neither validated nor cleaned."""
     return read_table(spark, data_dir, "incidents")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.csv_text import split_records
+from blotter.operators.spreading import spread_if_small
 from blotter.sources.csv_records import header_layout, type_records
 
 
 def delivered_records(files: DataFrame, *also: str) -> DataFrame:
-    """The leniently typed records of all files, without a shuffle.
+    """The leniently typed records of all files.
 
     Each has its ``delivery_id``, its ``record_no`` counted from 1 after the header, and the columns
     of its file that ``also`` names.
@@ -20,4 +21,4 @@ def delivered_records(files: DataFrame, *also: str) -> DataFrame:
         .select(*carried, "layout", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
     )
-    return type_records(records)
+    return type_records(spread_if_small(records, files))

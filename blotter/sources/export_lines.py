@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import floor_div
 from blotter.operators.joins import lookup
+from blotter.operators.spreading import spread_if_small
 from blotter.sources.csv_records import header_layout
-from blotter.sources.dataset import read_for_parsing, read_table
+from blotter.sources.dataset import read_table
 from blotter.workspace import temporary_folder
 
 LINES_PER_FILE = 100_000
@@ -15,14 +16,15 @@ LINES_PER_FILE = 100_000
 def raw_records(lines: DataFrame) -> DataFrame:
     """The raw records with their ``line_id``, straight from the table."""
     layouts = _headers(lines).select("file_id", header_layout(F.col("header")))
-    return lookup(_record_lines(lines), layouts, ["file_id"], "line_id", how="inner").select(
+    records = spread_if_small(_record_lines(lines))
+    return lookup(records, layouts, ["file_id"], "line_id", how="inner").select(
         "line_id", F.col("line_text").alias("record"), "layout"
     )
 
 
 def read_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the dataset's export."""
-    return raw_records(read_for_parsing(spark, data_dir, "extract_lines"))
+    return raw_records(read_table(spark, data_dir, "extract_lines"))
 
 
 def write_csv_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:

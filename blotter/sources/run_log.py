@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.csv_text import parse_digits
+from blotter.operators.spreading import spread_if_small
 from blotter.sinks.audit import COUNTERS, EVENTS, STAGES
 
 # Fields are read as variants so that a value of the wrong JSON type can be told from text.
@@ -60,7 +61,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
 def log_records(lines: DataFrame, *columns: str) -> DataFrame:
     """``line_id`` and the given fields of the log records. Lines collected twice come twice."""
-    return parse_log_lines(lines).where("is_record").select("line_id", *columns)
+    return parse_log_lines(spread_if_small(lines)).where("is_record").select("line_id", *columns)
 
 
 def _string(value: Column) -> Column:

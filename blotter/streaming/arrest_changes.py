@@ -11,31 +11,25 @@ from blotter.sinks.keyed_table import KeyedTable
 from blotter.sources.dataset import read_incidents, stream_table
 from blotter.streaming.runner import StreamJob
 from blotter.streaming.state import create_if_absent
+from blotter.workspace import cached
 
 EVENT_SCHEMA = "update_id bigint, incident_id bigint, change string, days_after int"
 _STATE = ("incident_id", *VERSION_ORDER, "arrest")
 
 
-def arrest_events(states: DataFrame, messages: DataFrame) -> DataFrame:
+def arrest_events(timeline: DataFrame) -> DataFrame:
     """The messages that replace an incident's state by one with another ``arrest``.
 
-    Messages apply in ``update_id`` order, and one older than the state is ignored. The state that
-    a message meets is therefore the newest version before it: a running maximum, which can be
+    Messages apply in their ``turn``, and one older than the state is ignored. The state that a
+    message meets is therefore the newest version before it: a running maximum, which can be
     computed in slices for an incident with very many messages.
     """
     version = F.struct(*VERSION_ORDER, "arrest")
-    touched = states.join(messages.select("incident_id").distinct(), "incident_id")
-    timeline = with_running(
-        touched.withColumn("turn", F.lit(None).cast("bigint")).unionByName(
-            messages.withColumn("turn", F.col("update_id")), allowMissingColumns=True
-        ),
-        ["incident_id"],
-        ["turn"],
-        id_slice("turn"),
-        state=max_before(version),
+    met = with_running(
+        timeline, ["incident_id"], ["turn"], id_slice("turn"), state=max_before(version)
     )
     flips = (version > F.col("state")) & (F.col("arrest") != F.col("state.arrest"))
-    return timeline.where(flips).select(
+    return met.where(flips).select(
         "update_id",
         "incident_id",
         F.when(F.col("arrest"), "arrest_made").otherwise("arrest_reversed").alias("change"),
@@ -58,7 +52,8 @@ def arrest_changes_job(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Events go first, so that a repeated batch finds either them or the states before it.
         if not events.has_batch(batch_id):
-            events.append(arrest_events(states.read(), batch.distinct()), batch_id)
+            with cached(_timeline(states.read(), batch)) as timeline:
+                events.append(arrest_events(timeline), batch_id)
         states.upsert(batch.select(*_STATE), batch_id)
 
     messages = updates.where(~F.col("withdrawn") & F.col("updated_on").isNotNull())
@@ -72,3 +67,10 @@ def stream_arrest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = stream_table(spark, data_dir, "incident_updates")
     arrest_changes_job(read_incidents(spark, data_dir), updates, states, events).drain()
     return events.read()
+
+
+def _timeline(states: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each message once, after the stored state of its incident, whose ``turn`` is null."""
+    touched = states.join(messages.select("incident_id").distinct(), "incident_id")
+    in_turn = messages.distinct().withColumn("turn", F.col("update_id"))
+    return in_turn.unionByName(touched, allowMissingColumns=True)

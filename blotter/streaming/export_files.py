@@ -16,7 +16,7 @@ from blotter.sources.csv_records import malformed, type_records, well_formed
 from blotter.sources.export_lines import restore_export
 from blotter.streaming.runner import StreamJob
 from blotter.streaming.state import create_if_absent
-from blotter.workspace import materialize_and_measure
+from blotter.workspace import cached
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -35,18 +35,14 @@ def export_load_job(folder: str, store: FileStore) -> StreamJob:
 
     def load_files(files: DataFrame, batch_id: int) -> None:
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
-        typed, facts = materialize_and_measure(
-            type_records(open_csv(spark, paths).records),
-            first_year=F.min("incident_year"),
-            last_year=F.max("incident_year"),
-            faults=F.count("fault"),
-        )
-        if facts["faults"] and not quarantine.has_batch(batch_id):
-            quarantine.append(malformed(typed, "file"), batch_id)
-        same_years = F.col("incident_year").between(facts["first_year"], facts["last_year"])
-        held = target.read().where(same_years)
-        unseen = clean(well_formed(typed)).join(held, list(LOADED_COLUMNS), "left_anti")
-        target.append(with_target_fields(unseen), batch_id)
+        with cached(type_records(open_csv(spark, paths).records)) as typed:
+            year = F.col("incident_year")
+            faults, *years = typed.agg(F.count("fault"), F.min(year), F.max(year)).first()
+            if faults and not quarantine.has_batch(batch_id):
+                quarantine.append(malformed(typed, "file"), batch_id)
+            held = target.read().where(year.between(*years))
+            unseen = clean(well_formed(typed)).join(held, list(LOADED_COLUMNS), "left_anti")
+            target.append(with_target_fields(unseen), batch_id)
 
     new_files = (
         spark.readStream.format("binaryFile")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from blotter.operators import spreading
 from blotter.operators.cleaning import clean
 from blotter.plans.estimates.samples import review_sample
 from blotter.plans.etl.summarize import summary_by_year_type
@@ -40,7 +41,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"row_number\(\), \d+, Partial", physical_plan(query(spark, sample_dir)))
 
 
-def test_filters_do_not_make_spark_split_a_record_again(spark, sample_dir):
+def test_filters_do_not_make_spark_split_a_record_again(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "SMALL_BYTES_PER_CORE", 1)
     records = delivered_records(read_table(spark, sample_dir, "delivery_files"))
     plan = physical_plan(records)
     assert "Exchange" not in plan and "Python" not in plan
