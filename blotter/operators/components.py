@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup
+from blotter.operators.joins import LookupTable, lookup
 from blotter.operators.kernels import merge_sets
-from blotter.workspace import materialize, materialize_and_measure
+from blotter.workspace import materialize_and_measure
 
 # The largest graph that one task finishes off: 16 MB of ids.
 MAX_EDGES_PER_TASK = 1_000_000
@@ -28,13 +28,13 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_T
         edges, measured = materialize_and_measure(edges.where("a <> b"), count=F.count("*"))
         if measured["count"] <= max_task_edges:
             break
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
+        merges.append(LookupTable(_choose_leaders(edges, seed=len(merges))))
         edges = _contract(edges, merges[-1])
 
     components = _solve_small(edges)
     for leaders in reversed(merges):
         above = components.withColumnRenamed("node", "leader")
-        components = lookup(leaders, above, ["leader"], "node").select(
+        components = lookup(leaders.table, above, ["leader"], "node").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components
@@ -50,11 +50,13 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(lowest.alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    half = lookup(edges, leaders.toDF("a", "a_leader"), ["a"], spread_by="b")
-    both = lookup(half, leaders.toDF("b", "b_leader"), ["b"], spread_by="a")
+def _contract(edges: DataFrame, leaders: LookupTable) -> DataFrame:
+    """The edges between the leaders of their ends. A hub's edges are spread by their other end."""
+    for end, other in ("ab", "ba"):
+        led = leaders.join(edges.withColumn("node", F.col(end)), ["node"], spread_by=other)
+        edges = led.withColumnRenamed("leader", f"{end}_leader")
     ends = ("a_leader", "b_leader")
-    return both.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    return edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def _solve_small(edges: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.workspace import materialize_and_measure
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 4096
 
 
@@ -16,29 +17,42 @@ def salted_join(
 ) -> DataFrame:
     """Join ``table`` to ``rows``, splitting each key's rows by the column ``spread_by``.
 
-    A row of ``table`` is copied only to the salts under which its key occurs, so rare keys cost
-    nothing extra and no key has to be known as hot beforehand.
+    A row of ``table`` is copied only to the salts under which its key occurs, so rare keys are not
+    multiplied and no key has to be known as hot beforehand.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+class LookupTable:
+    """A table that is computed and measured now, and broadcast only if it has proved small."""
+
+    def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        row_bytes = sum(map(_uncompressed_bytes, table.schema))
+        self.table, measured = materialize_and_measure(table, size=F.sum(row_bytes))
+        self.is_small = (measured["size"] or 0) <= max_broadcast_bytes
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    ) -> DataFrame:
+        """Join the table to ``rows``, by broadcast or else by :func:`salted_join`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, spread_by, how)
+
+
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "left",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join ``table`` to ``rows``: by broadcast if it proves small, else by :func:`salted_join`.
+    """Join ``table`` to ``rows`` as a :class:`LookupTable` that is used once."""
+    return LookupTable(table).join(rows, keys, spread_by, how)
 
-    The table is computed now. Its size is measured uncompressed, as the length of its rows in JSON.
-    """
-    table, measured = materialize_and_measure(
-        table, size=F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
-    )
-    if (measured["size"] or 0) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, spread_by, how)
+
+def _uncompressed_bytes(column: T.StructField) -> Column:
+    match column.dataType:
+        case T.StringType() | T.BinaryType():
+            return F.zeroifnull(F.octet_length(column.name)) + 8
+        case T.ArrayType() | T.MapType() | T.StructType():
+            return F.zeroifnull(F.octet_length(F.to_json(column.name))) + 8
+    return F.lit(8)

@@ -104,8 +104,8 @@ def _tile(incidents: DataFrame, near: Nearness, tie_order: Column) -> DataFrame:
     )
 
     def tiles_between(column: str, before: int, after: int, length: int) -> Column:
-        value = F.col(column)
-        return F.explode(F.sequence(*(floor_div(value + step, length) for step in (-before, after))))
+        first, last = (floor_div(F.col(column) + step, length) for step in (-before, after))
+        return F.explode(F.sequence(first, last))
 
     def into_tiles(rows: DataFrame, feet: int, micros: int) -> DataFrame:
         return (

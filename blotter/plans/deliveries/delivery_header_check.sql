@@ -1,5 +1,5 @@
 SELECT delivery_id, len(names)::INT AS column_count,
-       coalesce(array_to_string(list_filter(wanted, lambda h: NOT list_contains(names, h)), '|'), '')
+       coalesce(array_to_string(list_filter(wanted, lambda h: h NOT IN names), '|'), '')
            AS missing_columns,
        coalesce(array_to_string(standard, '|'), '') AS standard_names,
        list_unique(standard) < len(standard) AS names_collide

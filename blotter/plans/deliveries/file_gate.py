@@ -44,7 +44,8 @@ def gate_files(files: DataFrame, limits: Limits, staging: Table, rejected: Table
 
     is_accepted = F.col("verdict") == "accepted"
     accepted = verdicts.where(is_accepted).select("delivery_id")
-    staging.overwrite(lookup(records.drop("fault"), accepted, ["delivery_id"], "record_no", "inner"))
+    accepted_records = lookup(records, accepted, ["delivery_id"], "record_no", how="inner")
+    staging.overwrite(accepted_records.drop("fault"))
     rejected.overwrite(files.join(verdicts.where(~is_accepted), "delivery_id"))
     return verdicts
 

@@ -33,7 +33,7 @@ def estimate_null_rates(
 
 def sample_each_type(incidents: DataFrame, size: int = 100, seed: int = 1) -> DataFrame:
     """Up to ``size`` incidents of each type, each with the ``weight`` that it stands for."""
-    # With the filter on its rank, Spark cuts each task's rows to the sample size before the shuffle.
+    # With the filter on its rank, Spark cuts each task's rows down before the shuffle.
     lot = F.xxhash64(F.lit(seed), "incident_id")
     draw = F.row_number().over(Window.partitionBy("primary_type").orderBy(lot, "incident_id"))
     drawn = incidents.withColumn("draw", draw).where(F.col("draw") <= size)

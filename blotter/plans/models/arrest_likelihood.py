@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.wallclock import day_period
 from blotter.operators.cleaning import clean_columns
+from blotter.preset import FIRST_DAY, LAST_TRAINING_YEAR
 from blotter.session import small_frame
 from blotter.sinks.file_table import FileStore
 from blotter.sources.dataset import read_incidents
 from blotter.workspace import materialize_and_measure
 
-LAST_TRAINING_YEAR = 2020
 CATEGORIES = ["primary_type", "iucr", "location_description", "district", "domestic", "day_period"]
 
 _PRIOR_STRENGTH = 3.0
@@ -25,10 +25,10 @@ _LEAST_PROBABILITY = 1e-6
 log = logging.getLogger(__name__)
 
 
-def arrest_features(incidents: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
-    """The clean incidents' labels and features. The trend is not extended beyond five years."""
-    year = F.least(F.greatest("incident_year", F.lit(1990)), F.lit(last_training_year + 5))
-    derived = {"day_period": day_period(F.col("occurred_at")), "decades": (year - 2000) / 10}
+def arrest_features(incidents: DataFrame, last_year: int = LAST_TRAINING_YEAR) -> DataFrame:
+    """The clean incidents' labels and features. The trend stops five years after ``last_year``."""
+    year = F.least(F.greatest("incident_year", F.lit(FIRST_DAY.year)), F.lit(last_year + 5))
+    derived = {"day_period": day_period(F.col("occurred_at")), "decades": (year - last_year) / 10}
     return clean_columns(incidents.withColumns(derived), "arrest", *CATEGORIES, "decades")
 
 

@@ -15,7 +15,7 @@ _SEEDS = range(1, 21)
 
 
 def beat_profiles(incidents: DataFrame, known_types: Sequence[str]) -> DataFrame:
-    """Per beat, its ``incidents`` of known types and a ``profile``: each type's fraction of them."""
+    """Per beat, its ``incidents`` of known types and a ``profile``: each type's fraction."""
     counts = (
         incidents.where(F.col("beat").isNotNull() & F.col("primary_type").isin(list(known_types)))
         .select("incident_id", "beat", "primary_type")
@@ -66,7 +66,7 @@ def beat_profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_without_empty_segments(points: DataFrame, count: int) -> KMeansModel:
     for seed in _SEEDS:
-        model = KMeans(k=count, seed=seed, tol=0.0, maxIter=500).fit(points)
+        model = KMeans(k=count, seed=seed, tol=1e-12, maxIter=500).fit(points)
         if len(model.clusterCenters()) == count and all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"k-means left one of {count} segments empty from every start")

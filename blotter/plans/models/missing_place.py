@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup
+from blotter.preset import LAST_TRAINING_YEAR
 from blotter.sources.dataset import read_incidents
 from blotter.workspace import materialize, materialize_and_measure
 
-LAST_TRAINING_YEAR = 2020
 SITUATION = ["primary_type", "domestic", "arrest"]
 
 log = logging.getLogger(__name__)
 
 
-def suggest_places(examples: DataFrame, incidents: DataFrame, prior_weight: float = 50) -> DataFrame:
+def suggest_places(
+    examples: DataFrame, incidents: DataFrame, prior_weight: float = 50
+) -> DataFrame:
     """Add the ``suggested_place`` that is most probable in each incident's situation.
 
     A situation's own counts are smoothed with ``prior_weight`` examples of its offense type, so a
@@ -50,8 +52,9 @@ def fill_missing_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     place = F.col("location_description")
     is_example = place.isNotNull() & (F.col("incident_year") <= LAST_TRAINING_YEAR)
+    incidents = read_incidents(spark, data_dir)
     examples, others = (
-        read_incidents(spark, data_dir).where(part).select("incident_id", place, *SITUATION).distinct()
+        incidents.where(part).select("incident_id", place, *SITUATION).distinct()
         for part in (is_example, ~is_example)
     )
     suggestions, measured = materialize_and_measure(

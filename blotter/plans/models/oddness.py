@@ -54,20 +54,20 @@ def score_oddness(incidents: DataFrame, pairings: Mapping[str, tuple[Column, Col
     facts = records.unpivot("incident_id", list(pairings), "reason", "fact").select("*", "fact.*")
 
     keys = ["reason", "context", "value"]
-    surprise = F.col("surprise")
+    surprise, reasons = F.col("surprise"), F.lit(list(pairings))
     scores = materialize(
         lookup(facts, _surprises(facts.dropna().groupBy(*keys).count()), keys, "incident_id")
         .groupBy("incident_id")
         .agg(
             F.round(F.coalesce(F.sum(surprise), F.lit(0.0)), 3).alias("oddness"),
-            F.max_by(F.array_position(F.lit(list(pairings)), F.col("reason")), surprise).alias("top"),
+            F.max_by(F.array_position(reasons, F.col("reason")), surprise).alias("top"),
         )
     )
     rank = F.col("group_size") - F.col("smaller") - F.col("copies") + 1
     ranks = rank_values(scores, [], "oddness").select(
         F.col("value").alias("oddness"), rank.alias("rank")
     )
-    main_reason = F.element_at(F.lit(list(pairings)), F.col("top").cast("int"))
+    main_reason = F.element_at(reasons, F.col("top").cast("int"))
     return lookup(scores, ranks, ["oddness"], "incident_id").select(
         "incident_id", "oddness", "rank", main_reason.alias("main_reason")
     )

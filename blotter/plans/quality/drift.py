@@ -30,8 +30,9 @@ def measure_drift(incidents: DataFrame) -> DataFrame:
     )
 
     # Over a common denominator the changes in share are integers, so ties are exact.
-    change = F.abs(wide("present") * F.col("previous_incidents") - wide("past") * F.col("incidents"))
-    denominator = F.col("incidents").cast("double") * F.col("previous_incidents")
+    all_present, all_past = F.col("incidents"), F.col("previous_incidents")
+    change = F.abs(wide("present") * all_past - wide("past") * all_present)
+    denominator = all_present.cast("double") * all_past
     return mixes.groupBy("district", "incident_year", "incidents", "previous_incidents").agg(
         (F.sum(change) / (2 * denominator)).alias("distance"),
         F.min_by("primary_type", F.struct(-change, "primary_type")).alias("top_type"),

@@ -10,19 +10,25 @@ from blotter.operators.quantiles import lower_median, rank_values
 from blotter.preset import CITY_BOX
 from blotter.sources.dataset import read_incidents
 
-POSITION = ("x_coordinate", "y_coordinate", "latitude", "longitude")
+POINT = ("x_coordinate", "y_coordinate")
+DEGREES = ("latitude", "longitude")
+POSITION = POINT + DEGREES
+
+# Times this, 32-bit degrees are exact 64-bit integers and can share a column with the point.
+_DEGREE_SCALE = 2.0**55
 
 
 def block_positions(donors: DataFrame) -> DataFrame:
     """Per block, the number of ``donors`` and the lower median of each position column."""
-    types = dict(donors.dtypes)
-    values = donors.select("block", *(F.col(name).cast("double") for name in POSITION))
-    by_axis = values.unpivot("block", list(POSITION), "axis", "coordinate")
-    medians = (
-        lower_median(where=F.col("axis") == name).cast(types[name]).alias(name) for name in POSITION
+    scaled = {name: (F.col(name) * _DEGREE_SCALE).cast("bigint") for name in DEGREES}
+    by_axis = donors.withColumns(scaled).unpivot("block", list(POSITION), "axis", "coordinate")
+    medians = (lower_median(where=F.col("axis") == name).alias(name) for name in POSITION)
+    return (
+        rank_values(by_axis, ["block", "axis"], "coordinate")
+        .groupBy("block")
+        .agg(F.max("group_size").alias("donors"), *medians)
+        .withColumns({name: (F.col(name) / _DEGREE_SCALE).cast("float") for name in DEGREES})
     )
-    ranked = rank_values(by_axis, ["block", "axis"], "coordinate")
-    return ranked.groupBy("block").agg(F.max("group_size").alias("donors"), *medians)
 
 
 def impute_positions(incidents: DataFrame, box: BoundingBox = CITY_BOX) -> DataFrame:

@@ -45,7 +45,9 @@ def repeat_intervals(incidents: DataFrame) -> DataFrame:
     """
     moments = incidents.groupBy("block", epoch_micros(F.col("occurred_at")).alias("time")).count()
     sliced = with_range_slices(moments, ["block", "time"], "slice")
-    ordered = with_running(sliced, ["block"], ["time"], F.col("slice"), before=previous(F.col("time")))
+    ordered = with_running(
+        sliced, ["block"], ["time"], F.col("slice"), before=previous(F.col("time"))
+    )
     # The first incident of a moment follows the moment before. The others follow at no distance.
     gaps = ordered.select(
         "block", F.expr("stack(2, time - before, 1L, 0L, count - 1) AS (gap, weight)")

@@ -11,6 +11,7 @@ WITH cells AS (
     WHERE abs(p.cell_x - q.cell_x) <= 1 AND abs(p.cell_y - q.cell_y) <= 1
 )
 SELECT incident_year, cell_x, cell_y, incidents, root AS region_id,
-       count(*) OVER region AS region_cells, (sum(incidents) OVER region)::BIGINT AS region_incidents
+       count(*) OVER region AS region_cells,
+       (sum(incidents) OVER region)::BIGINT AS region_incidents
 FROM dense JOIN $components(links) USING (node)
 WINDOW region AS (PARTITION BY root)

@@ -1,17 +1,31 @@
 """Patrol posts at the centres of each district's clusters of incidents."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import wide
 from blotter.operators.cleaning import clean_columns
 from blotter.session import small_frame
 from blotter.sources.dataset import read_incidents
-from blotter.workspace import cached
+from blotter.workspace import materialize_and_measure
+
+_RESULT_SCHEMA = """
+    district smallint, centre_no int, centre_x bigint, centre_y bigint,
+    incidents bigint, mean_distance_feet double
+"""
+
+Point = tuple[int, int]
+# A centre's district and number. Districts are 16-bit codes, so all centres together are safe to
+# collect and broadcast, however many incidents there are.
+Post = tuple[int, int]
 
-# Centres by district and number. Districts are 16-bit codes, so these are safe to collect and
-# broadcast however many incidents there are.
-Centres = dict[tuple[int, int], tuple[int, int]]
+
+class _Cluster(NamedTuple):
+    mean: Point
+    incidents: int = 0
+    mean_distance: float | None = None
 
 
 def place_centres(incidents: DataFrame, posts: int = 4, iterations: int = 10) -> DataFrame:
@@ -20,26 +34,27 @@ def place_centres(incidents: DataFrame, posts: int = 4, iterations: int = 10) ->
     Centres start at a district's first distinct points in id order. Ties go to the lower number,
     and a centre without incidents stays where it is.
     """
-    distinct_points = incidents.groupBy(
-        "district", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y")
-    ).agg(F.count("*").alias("weight"), F.min("incident_id").alias("first_id"))
-
-    with cached(distinct_points) as points:
-        centres = _starting_centres(points, posts)
-        clusters = _assign(points, centres, posts)
-        for _ in range(iterations):
-            moved = centres | {key: mean for key, (mean, _, _) in clusters.items()}
-            if moved == centres:
-                break
-            centres = moved
-            clusters = _assign(points, centres, posts)
-
-    return small_frame(
-        incidents.sparkSession,
-        [(*key, *at, *clusters.get(key, (at, 0, None))[1:]) for key, at in centres.items()],
-        """district smallint, centre_no int, centre_x bigint, centre_y bigint,
-        incidents bigint, mean_distance_feet double""",
+    x, y = F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y")
+    points, measured = materialize_and_measure(
+        incidents.groupBy("district", x, y).agg(
+            F.count("*").alias("weight"), F.min("incident_id").alias("first_id")
+        ),
+        extent=F.max(F.greatest("x", "y")) - F.min(F.least("x", "y")),
     )
+    # Squared distances are compared exactly, in the cheapest type that can hold them.
+    exact_type = "bigint" if (measured["extent"] or 0) < 2**31 else "decimal(19,0)"
+
+    centres = _starting_centres(points, posts)
+    clusters = _assign(points, centres, posts, exact_type)
+    for _ in range(iterations):
+        means = {post: cluster.mean for post, cluster in clusters.items()}
+        if means == centres:
+            break
+        centres = means
+        clusters = _assign(points, centres, posts, exact_type)
+
+    rows = [(*post, *centres[post], c.incidents, c.mean_distance) for post, c in clusters.items()]
+    return small_frame(incidents.sparkSession, rows, _RESULT_SCHEMA)
 
 
 def patrol_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +63,16 @@ def patrol_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_centres(clean_columns(read_incidents(spark, data_dir), *columns))
 
 
-def _starting_centres(points: DataFrame, posts: int) -> Centres:
+def _starting_centres(points: DataFrame, posts: int) -> dict[Post, Point]:
     number = F.row_number().over(Window.partitionBy("district").orderBy("first_id"))
     first_points = points.withColumn("number", number).where(F.col("number") <= posts)
     return {(row.district, row.number): (row.x, row.y) for row in first_points.collect()}
 
 
-def _assign(points: DataFrame, centres: Centres, posts: int) -> dict:
-    """For each centre that attracts incidents: their mean point, number and mean distance."""
+def _assign(
+    points: DataFrame, centres: dict[Post, Point], posts: int, exact_type: str
+) -> dict[Post, _Cluster]:
+    """The cluster of the incidents that are nearest to each centre."""
     by_district = {}
     for (district, _), centre in sorted(centres.items()):
         by_district.setdefault(district, []).append(centre)
@@ -63,23 +80,19 @@ def _assign(points: DataFrame, centres: Centres, posts: int) -> dict:
         points.sparkSession, by_district.items(), "district smallint, centres array<array<bigint>>"
     )
 
-    def option(index: int) -> Column:
-        dx, dy = (f"double({axis} - get(centres, {index})[{i}])" for i, axis in enumerate("xy"))
-        return F.expr(f"{dx} * {dx} + {dy} * {dy}")
+    def squared_distance(index: int) -> str:
+        dx = f"CAST(x - get(centres, {index})[0] AS {exact_type})"
+        dy = f"CAST(y - get(centres, {index})[1] AS {exact_type})"
+        return f"{dx} * {dx} + {dy} * {dy}"
 
-    squared = F.array_min("options")
+    weight, nearest = F.col("weight"), F.array_min("squares")
     totals = (
         points.join(F.broadcast(table), "district")
-        .withColumn("options", F.array(*map(option, range(posts))))
-        .groupBy("district", F.array_position("options", squared))
-        .agg(
-            F.sum("weight"),
-            F.sum(wide("x") * F.col("weight")),
-            F.sum(wide("y") * F.col("weight")),
-            F.sum(F.sqrt(squared) * F.col("weight")),
-        )
+        .withColumn("squares", F.array(*(F.expr(squared_distance(i)) for i in range(posts))))
+        .groupBy("district", F.array_position("squares", nearest))
+        .agg(F.sum(weight), *(F.sum(v * weight) for v in (wide("x"), wide("y"), F.sqrt(nearest))))
     )
-    return {
-        (district, number): ((int(x) // count, int(y) // count), count, distance / count)
+    return {post: _Cluster(centre) for post, centre in centres.items()} | {
+        (district, number): _Cluster((int(x) // count, int(y) // count), count, distance / count)
         for district, number, count, x, y, distance in totals.collect()
     }

@@ -26,7 +26,9 @@ def find_series(incidents: DataFrame, near: Nearness = Nearness()) -> DataFrame:
             F.min("occurred_at").alias("first_at"),
             F.max("occurred_at").alias("last_at"),
         )
-        .select("series_id", "primary_type", "incidents", "blocks", "arrests", "first_at", "last_at")
+        .select(
+            "series_id", "primary_type", "incidents", "blocks", "arrests", "first_at", "last_at"
+        )
     )
 
 

@@ -34,7 +34,8 @@ def filter_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_null_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of null and NaN cells, which is more than the number of incomplete rows."""
     incidents = read_loaded_columns(spark, data_dir)
-    return incidents.agg(sum(map(F.count_if, missing_flags(incidents).values())).alias("null_cells"))
+    per_column = map(F.count_if, missing_flags(incidents).values())
+    return incidents.agg(sum(per_column).alias("null_cells"))
 
 
 def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

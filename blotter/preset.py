@@ -17,6 +17,9 @@ MAX_BOX_VIOLATION_PERCENT = 1.0
 
 TARGET_TABLE = "crimes"
 
+# Models learn from the years up to this one and are judged on the later ones.
+LAST_TRAINING_YEAR = 2020
+
 # The fields without which an incident cannot be counted, dated or mapped.
 CRITICAL_COLUMNS = ("case_number", "occurred_at", "primary_type", "latitude", "longitude")
 

@@ -9,14 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine, for trying things out and for tests."""
     defaults = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("blotter")
+    builder = SparkSession.builder.master("local[*]").appName("blotter")
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 

@@ -8,8 +8,8 @@ current folders is published afterwards::
     crimes/versions/0000000001.json
 
 A write that stops midway leaves a folder that no manifest names, so nobody reads it. Nothing is
-deleted: running readers keep their version, and old folders are left to the storage's retention
-rules. A table has one writer at a time.
+deleted, so running readers keep their version; ``unused_locations`` lists what can be cleared away
+later. A table has one writer at a time.
 """
 
 import json
@@ -68,7 +68,7 @@ class FileTable(Table):
             raise FileNotFoundError(f"no table at {self.path}")
         schema = StructType.fromJson(version.schema)
         reader = self._reader().schema(schema)
-        if self.partition_by or any("/" in folder for folder in version.folders):
+        if any(map(_partition_of, version.folders)):
             reader = reader.option("basePath", f"{self.path}/data")
         rows = reader.load(self.locations(version.folders if folders is None else folders))
         return rows.select(*map(quoted, schema.names))
@@ -78,6 +78,11 @@ class FileTable(Table):
         folders = self.version().folders if folders is None else folders
         return [f"{self.path}/data/{folder}" for folder in folders]
 
+    def unused_locations(self) -> list[str]:
+        """The folders of superseded and unfinished writes, for a retention job to clear away."""
+        used = {folder.partition("/")[0] for folder in self.version().folders}
+        return self.locations(sorted(set(self._files.subfolders(f"{self.path}/data")) - used))
+
     def size(self, folders: Sequence[str]) -> int:
         """The bytes stored in some of the table's folders."""
         return sum(map(self._files.size, self.locations(folders)))

@@ -51,20 +51,21 @@ def header_layout(header: Column) -> Column:
         headers = F.lit([field.header for field in LOADED_FIELDS])
         indexes = F.transform(headers, lambda name: (F.array_position(names, name) - 1).cast("int"))
         fault = (F.nullifzero(F.array_position(indexes, -1)) - 1).cast("int")
-        return F.struct(F.size(names).alias("width"), indexes.alias("indexes"), fault.alias("fault"))
+        width = F.size(names)
+        return F.struct(width.alias("width"), indexes.alias("indexes"), fault.alias("fault"))
 
     # Binding the names to a lambda variable splits the header once rather than once per column.
     return F.transform(F.array(header_names(header)), locate)[0].alias("layout")
 
 
 def bind_fields(records: DataFrame) -> DataFrame:
-    """Replace ``layout`` by each loaded column as text, ``header_fault`` and ``has_wrong_width``."""
+    """Trade ``layout`` for the loaded columns as text, ``header_fault`` and ``wrong_width``."""
     split = records.withColumn("_fields", split_fields(F.col("record")))
     return split.selectExpr(
         *(name for name in records.columns if name != "layout"),
         *(f"get(_fields, layout.indexes[{i}]) AS {name}" for i, name in enumerate(LOADED_COLUMNS)),
         "layout.fault AS header_fault",
-        "size(_fields) <> layout.width AS has_wrong_width",
+        "size(_fields) <> layout.width AS wrong_width",
     )
 
 
@@ -104,7 +105,7 @@ def malformed(typed: DataFrame, *also: str) -> DataFrame:
 def _typing_steps(ignore_meridiem: bool) -> tuple[dict[str, Column], dict[str, Column], Column]:
     """The typed values, whether each was unreadable, and the finished record as a struct."""
     values, unreadable = {}, {}
-    tests = {Fault("field_count", None): F.col("has_wrong_width")}
+    tests = {Fault("field_count", None): F.col("wrong_width")}
     for name, header, sql_type, _, required in LOADED_FIELDS:
         values[f"_{name}"] = parse_value(F.col(name), sql_type, ignore_meridiem)
         if sql_type != "string":
@@ -113,10 +114,10 @@ def _typing_steps(ignore_meridiem: bool) -> tuple[dict[str, Column], dict[str, C
         if required:
             tests[Fault("missing_value", header)] = F.isnull(f"_{name}")
 
-    own_fault = first_true({code: tests[fault] for code, fault in enumerate(FAULTS) if fault in tests})
+    own_faults = {code: tests[fault] for code, fault in enumerate(FAULTS) if fault in tests}
     typed = F.struct(
         *(F.col(f"_{name}").alias(name) for name in LOADED_COLUMNS),
         count_true(map(F.col, unreadable)).alias("unreadable_values"),
-        F.coalesce("header_fault", own_fault).alias("fault"),
+        F.coalesce("header_fault", first_true(own_faults)).alias("fault"),
     )
     return values, unreadable, typed

@@ -23,6 +23,10 @@ TABLE_SCHEMAS = {
 # The known types become literals in query plans, so a list of implausible length is refused.
 MAX_KNOWN_TYPES = 1000
 
+MAX_BATCH_BYTES = 256 * 1024**3
+# By default a file stream ignores files that are a week older than the newest it has seen.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
@@ -52,8 +56,16 @@ def read_limits(spark: SparkSession, data_dir: str) -> Limits:
     return Limits(known_types=read_known_types(spark, data_dir))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """One table as a stream that picks up its files as they appear."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, split_backlog: bool = True
+) -> DataFrame:
+    """One table as a stream that picks up its files as they appear.
+
+    A large backlog is worked off in several batches. The files of a backlog are in no particular
+    order, so a job that depends on order turns ``split_backlog`` off and sorts it as one batch.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**KEEP_OLD_FILES)
+    if split_backlog:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # The file source takes a single file only by way of a glob pattern.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -28,8 +28,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     framed = F.concat(F.lit("["), "line_text", F.lit(', {"end_of_line": true}]'))
     objects = F.col("_objects")
     is_one_object = (F.size(objects) == 2) & F.get(objects, 1)["end_of_line"].isNotNull()
-    entry = F.when(is_one_object, F.get(objects, 0))
-    entries = lines.withColumn("_objects", F.from_json(framed, _LINE_SCHEMA, _STRICT_JSON))
+    read = lines.withColumn("_objects", F.from_json(framed, _LINE_SCHEMA, _STRICT_JSON))
+    entries = read.withColumn("_entry", F.when(is_one_object, F.get(objects, 0)))
 
     time = _string(F.col("_entry.time"))
     essentials = F.struct(
@@ -38,7 +38,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         _string(F.col("_entry.message")).alias("message"),
     )
     # The generator keeps later filters from parsing the line again.
-    parsed = entries.withColumn("_entry", entry).select(*lines.columns, F.inline(F.array(essentials)))
+    parsed = entries.select(*lines.columns, F.inline(F.array(essentials)))
 
     message = F.col("message")
     announces = message.isin([f"{stage} {event}" for stage in STAGES for event in EVENTS])

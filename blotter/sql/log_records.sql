@@ -1,6 +1,7 @@
 -- Each log record once, with its fields.
 WITH entries AS (
-    SELECT DISTINCT line_id, log_id, if(json_valid(line_text), line_text, NULL) AS entry FROM run_log
+    SELECT DISTINCT line_id, log_id, if(json_valid(line_text), line_text, NULL) AS entry
+    FROM run_log
 ), fields AS (
     SELECT *, $json_string('/time') AS time_text, $json_string('/message') AS message FROM entries
 )

@@ -56,15 +56,16 @@ def arrest_changes_job(
                 events.append(arrest_events(timeline), batch_id)
         states.upsert(batch.select(*_STATE), batch_id)
 
-    messages = updates.where(~F.col("withdrawn") & F.col("updated_on").isNotNull())
-    return StreamJob(messages.select(*_STATE, "occurred_at"), apply_batch, f"{events.path}/checkpoint")
+    usable = updates.where(~F.col("withdrawn") & F.col("updated_on").isNotNull())
+    messages = usable.select(*_STATE, "occurred_at")
+    return StreamJob(messages, apply_batch, f"{events.path}/checkpoint")
 
 
 def stream_arrest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed against the held incidents, and return the stored events."""
     store = FileStore.fresh(spark, "stream-arrests")
     states, events = store.table("arrest_states"), store.table("arrest_events")
-    updates = stream_table(spark, data_dir, "incident_updates")
+    updates = stream_table(spark, data_dir, "incident_updates", split_backlog=False)
     arrest_changes_job(read_incidents(spark, data_dir), updates, states, events).drain()
     return events.read()
 

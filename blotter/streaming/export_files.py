@@ -13,6 +13,7 @@ from blotter.session import small_frame
 from blotter.sinks.file_table import FileStore
 from blotter.sources.csv_files import open_csv
 from blotter.sources.csv_records import malformed, type_records, well_formed
+from blotter.sources.dataset import KEEP_OLD_FILES
 from blotter.sources.export_lines import restore_export
 from blotter.streaming.runner import StreamJob
 from blotter.streaming.state import create_if_absent
@@ -48,7 +49,7 @@ def export_load_job(folder: str, store: FileStore) -> StreamJob:
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-        .option("maxFileAge", "36500d")
+        .options(**KEEP_OLD_FILES)
         .load(folder)
         .select("path")
     )

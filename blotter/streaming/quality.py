@@ -16,7 +16,7 @@ NULL_COUNTERS = tuple(f"missing_{name}" for name in LOADED_COLUMNS)
 
 
 def quality_monitor_job(updates: DataFrame, table: FileTable, limits: Limits) -> StreamJob:
-    """Keep counters and a verdict per day of arrival. A failing day is flagged and stops nothing."""
+    """Keep counters and a verdict per day of arrival. A failing day stops nothing."""
     time = F.col("occurred_at")
     flags = {
         "messages": F.lit(1),

@@ -11,7 +11,7 @@ from blotter.sources.dataset import stream_table
 from blotter.streaming.runner import StreamJob
 from blotter.streaming.state import RunningTotals, first_sightings
 
-_REPORT = ("incident_id", "update_id", "received_at", "withdrawn", "occurred_at", "district", "arrest")
+_REPORT = ("update_id", "received_at", "withdrawn", "occurred_at", "district", "arrest")
 
 
 def sliding_counts_job(
@@ -26,7 +26,7 @@ def sliding_counts_job(
     Windows start at each midnight. A first message that comes more than ``max_delay`` after the
     incident is set aside. Batches must follow ``update_id``; order within a batch is free.
     """
-    reports = first_sightings(updates.select(*_REPORT), ["incident_id"], order="update_id")
+    reports = first_sightings(updates.select("incident_id", *_REPORT), ["incident_id"], "update_id")
     delay = F.col("received_at") - F.col("occurred_at")
 
     def count(batch: DataFrame) -> DataFrame:
@@ -52,6 +52,6 @@ def sliding_counts_job(
 def stream_district_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed into stored seven-day counts per district, and return them."""
     store = FileStore.fresh(spark, "stream-windows")
-    updates = stream_table(spark, data_dir, "incident_updates")
+    updates = stream_table(spark, data_dir, "incident_updates", split_backlog=False)
     sliding_counts_job(updates, store.table("window_counts"), store.table("late_reports")).drain()
     return store.table("window_counts").read()

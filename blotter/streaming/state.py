@@ -17,7 +17,8 @@ def first_sightings(
 
     ``dropDuplicates`` would shuffle every copy of a hot key to one task and keep an arbitrary one.
     An aggregate shrinks the copies first. In update mode it reports each key that a batch touched,
-    and the key is new if the first batch to touch it is also the latest.
+    and the key is new if the first batch to touch it is also the latest. Batches are told apart by
+    their start times, which Spark keeps in the checkpoint and repeats after a stop.
     """
     keys = list(keys or stream.columns)
     values = [F.min_by(name, order).alias(name) for name in stream.columns if name not in keys]

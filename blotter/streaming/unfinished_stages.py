@@ -2,22 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import floor_div
 from blotter.functions.wallclock import epoch_micros, micros_in, wall_time
 from blotter.operators.joins import salted_join
-from blotter.session import small_frame
 from blotter.sinks.file_table import FileStore, FileTable
 from blotter.sinks.keyed_table import KeyedTable
 from blotter.sources.dataset import stream_table
 from blotter.sources.run_log import log_records
 from blotter.streaming.runner import StreamJob
-from blotter.streaming.state import create_if_absent
-
-_EVENT = ("line_id", "log_id", "stage", "logged_at")
-_ALERT_SCHEMA = "line_id bigint, log_id bigint, stage string, logged_at timestamp_ntz, answered boolean"
+from blotter.streaming.state import create_if_absent, no_rows
 
 
 def alert_table(files: FileTable) -> KeyedTable:
@@ -31,52 +27,50 @@ def mark_answered(starts: DataFrame, endings: DataFrame, deadline: timedelta) ->
     Endings are reduced to one per second, and a start looks only into the two stretches of time
     that its deadline touches. So it meets a bounded number of them, however busy its log is.
     """
-    stretch = floor_div(epoch_micros(F.col("logged_at")), micros_in(deadline))
-    last_endings = (
+    time, keys = F.col("logged_at"), ["log_id", "stage", "stretch"]
+    stretch = floor_div(epoch_micros(time), micros_in(deadline))
+    candidates = (
         endings.groupBy("log_id", "stage", "logged_at")
         .agg(F.max("line_id").alias("line_id"))
         .withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
-        .groupBy("log_id", "stage", "stretch")
+        .groupBy(*keys)
         .agg(F.collect_list(F.struct("logged_at", "line_id")).alias("endings"))
     )
-    started = F.col("logged_at")
-    answered = F.exists(
-        "endings",
-        lambda end: (end.line_id > F.col("line_id"))
-        & end.logged_at.between(started, started + deadline),
-    )
-    keys = ["log_id", "stage", "stretch"]
-    return salted_join(starts.withColumn("stretch", stretch), last_endings, keys, "line_id").select(
-        *starts.columns, F.coalesce(answered, F.lit(False)).alias("answered")
-    )
+
+    def answers(ending: Column) -> Column:
+        return (ending.line_id > F.col("line_id")) & ending.logged_at.between(time, time + deadline)
+
+    met = salted_join(starts.withColumn("stretch", stretch), candidates, keys, "line_id")
+    answered = F.coalesce(F.exists("endings", answers), F.lit(False))
+    return met.select(*starts.columns, answered.alias("answered"))
 
 
 def unfinished_stages_job(
     lines: DataFrame,
     alert_files: FileTable,
-    endings: FileTable,
+    ending_files: FileTable,
     deadline: timedelta = timedelta(minutes=10),
 ) -> StreamJob:
     """Keep an alert for every start without an answer, and withdraw it when one is collected.
 
-    ``endings`` keeps the closing lines, because a start can be collected after its answer.
+    The closing lines are kept too, because a start can be collected after its answer.
     """
-    empty = small_frame(alert_files.spark, [], _ALERT_SCHEMA)
-    alerts = alert_table(create_if_absent(alert_files, empty))
-    is_start = F.col("event") == "started"
+    events = log_records(lines, "log_id", "stage", "logged_at", "event").dropna(subset="event")
+    no_alerts = no_rows(events).drop("event").withColumn("answered", F.lit(False))
+    alerts = alert_table(create_if_absent(alert_files, no_alerts))
+    endings = KeyedTable(ending_files, ["log_id", "stage", "logged_at"], ["line_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new_starts, new_endings = (batch.where(is_it).select(*_EVENT) for is_it in (is_start, ~is_start))
-        if not endings.has_batch(batch_id):
-            endings.append(new_endings, batch_id)
+        new_starts = batch.where("event = 'started'").drop("event").distinct()
+        new_endings = batch.where("event <> 'started'").drop("event")
+        endings.upsert(new_endings, batch_id)
 
         (earliest,) = batch.agg(F.min("logged_at")).first()
         recent_endings = endings.read().where(F.col("logged_at") >= wall_time(earliest))
-        raised = mark_answered(new_starts.distinct(), recent_endings, deadline).where("NOT answered")
+        raised = mark_answered(new_starts, recent_endings, deadline).where("NOT answered")
         withdrawn = mark_answered(alerts.read(), new_endings, deadline).where("answered")
         alerts.upsert(withdrawn.union(raised), batch_id)
 
-    events = log_records(lines, *_EVENT[1:], "event").where(F.col("event").isNotNull())
     return StreamJob(events, apply_batch, f"{alert_files.path}/checkpoint")
 
 

@@ -96,7 +96,8 @@ def table_frame(spark, name, rows):
 def csv_line(values):
     """Values as one CSV record, quoted where necessary."""
     texts = map(_as_text, values)
-    return ",".join('"' + t.replace('"', '""') + '"' if set(t) & set(',"\r\n') else t for t in texts)
+    special = set(',"\r\n')
+    return ",".join('"' + t.replace('"', '""') + '"' if special & set(t) else t for t in texts)
 
 
 def csv_record(row, headers=HEADERS):
@@ -185,13 +186,15 @@ def _awkward_incident(rng, incident_id, gap_rate=0.02):
     def mostly(usual, unusual):
         return rng.choice(unusual if rng.random() < 0.1 else usual)
 
-    around = rng.choice([SKIPPED_HOUR, *(datetime(y, 11, 7, 1, 30) for y in (2019, 2021, 2024, 2025))])
+    autumns = (datetime(year, 11, 7, 1, 30) for year in (2019, 2021, 2024, 2025))
+    around = rng.choice([SKIPPED_HOUR, *autumns])
     time = around + timedelta(
         days=rng.choice([0, 0, 1, 2, 7, 14, 45]),
         minutes=rng.choice([0, 0, 30, -30, 60, 690]),
         microseconds=mostly([0], [1, 1_000_000]),
     )
-    odd_types = ["Theft", " THEFT", f"CRIMINAL{NO_BREAK_SPACE} DAMAGE", "THÉFT", "ARSN", "UNHEARD", ""]
+    odd_types = ["Theft", " THEFT", f"CRIMINAL{NO_BREAK_SPACE} DAMAGE"]
+    odd_types += ["THÉFT", "ARSN", "UNHEARD", ""]
     row = incident(
         incident_id,
         case_number=mostly([f"C{incident_id}"], ["C1", "c1", "", f"C{rng.randrange(60)}"]),
@@ -207,7 +210,7 @@ def _awkward_incident(rng, incident_id, gap_rate=0.02):
         x_coordinate=mostly(range(0, 7300, 120), [1000, 1001, 6991, 6992, -1, -500, 4 * 10**9]),
         y_coordinate=mostly([0, 480, 600, 1000], [-480, 1, 2000]),
         incident_year=mostly([time.year], [2016, 2020]),
-        updated_on=mostly([time + timedelta(days=3)], [time - timedelta(days=1), datetime(2026, 2, 1)]),
+        updated_on=mostly([time + timedelta(3)], [time - timedelta(1), datetime(2026, 2, 1)]),
         latitude=mostly([41.75, 41.8], [41.6, 42.1, 41.5999, 42.1001, NAN, 0.0]),
         longitude=mostly([-87.75, -87.7], [-87.5, -87.9, 87.7, -87.9001, NAN, -87.4999]),
         location_text=mostly(["(41.75, -87.75)"], ["(41.8, 87.7)", "41.7, -87.7", "(a, b)", ""]),
@@ -286,11 +289,13 @@ def _awkward_deliveries(rng, held):
         whole, short = csv_record(row, headers), csv_record(row, headers[:7])
         return rng.choice([whole] * 30 + [short, whole + ",", "", " "])
 
-    texts = ["", BYTE_ORDER_MARK, "\r\n\n", csv_line(HEADERS), BYTE_ORDER_MARK + "\n" + csv_file([])]
+    texts = ["", BYTE_ORDER_MARK, "\r\n\n", csv_line(HEADERS)]
+    texts.append(BYTE_ORDER_MARK + "\n" + csv_file([]))
     for _ in range(250):
         headers, end = rng.choice(layouts), rng.choice(["\n", "\r\n"])
         lines = [csv_line(headers), *(record(headers) for _ in range(rng.choice([1, 1, 2, 4])))]
-        texts.append(rng.choice(["", BYTE_ORDER_MARK, end]) + end.join(lines) + rng.choice(["", end]))
+        before, after = rng.choice(["", BYTE_ORDER_MARK, end]), rng.choice(["", end])
+        texts.append(before + end.join(lines) + after)
     return [
         {
             "delivery_id": delivery_id,
@@ -327,8 +332,8 @@ def _awkward_log(rng):
                     details=rng.choice(details),
                 )
                 spoilt = [None, "", "Killed", line[:-1], line + " x", line * 2, f"[{line}]"]
-                spoilt += [f"{line},{line}", line.replace("2020-03", "2020-13"), line.replace('"', "'")]
-                spoilt.append(log_line(clocks[log_id], 5))
+                spoilt += [f"{line},{line}", line.replace("2020-03", "2020-13")]
+                spoilt += [line.replace('"', "'"), log_line(clocks[log_id], 5)]
                 lines.append((log_id, rng.choice(spoilt) if rng.random() < 0.08 else line))
     return [
         {"line_id": 1000 * number, "log_id": log_id, "line_text": text}
@@ -348,6 +353,10 @@ def _awkward_beats():
         215: [],
     }
     return [
-        {"beat": beat, "district": beat // 100, "corners": [c and dict(zip("xy", c)) for c in corners]}
+        {
+            "beat": beat,
+            "district": beat // 100,
+            "corners": [corner and dict(zip("xy", corner)) for corner in corners],
+        }
         for beat, corners in outlines.items()
     ]

@@ -51,7 +51,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_that_span_lines_survive_being_split(spark, tmp_path, line_end):
-    notes = ["plain", "a\nb", '"\r\n\r\n"', "\n" * 900, f"x\n{csv_line(HEADERS)}\ny", '"a",\n"b",\n']
+    notes = ["plain", "a\nb", '"\r\n\r\n"', "\n" * 900]
+    notes += [f"x\n{csv_line(HEADERS)}\ny", '"a",\n"b",\n']
     rows = [incident(n, block=notes[n % 4], description=notes[n % 6]) for n in range(36)]
     folder = write(tmp_path, spanning=csv_file(rows, [*HEADERS, "two\nlines"], line_end))
     with temporary_settings(spark, TINY_SPLITS):

@@ -69,13 +69,13 @@ def test_frequent_values_with_far_fewer_counters_than_values(spark):
 
 
 def test_sampled_null_rates(spark, data_dir):
-    population = [gaps for (gaps,) in sql_rows(data_dir, "SELECT gaps FROM $assessed($export_rows)")]
+    population = sql_rows(data_dir, "SELECT gaps FROM $assessed($export_rows)")
     rows = sampled_null_rates(spark, data_dir).collect()
     (size,) = {row.sample_size for row in rows}
     assert len(rows) == 17
     assert abs(size - len(population) / 10) <= 2 * math.sqrt(len(population)) + 1
     for name, _, rate, likely_passes in rows:
-        truth = np.mean([name in gaps for gaps in population])
+        truth = np.mean([name in gaps for (gaps,) in population])
         allowed = 5 * math.sqrt(truth * (1 - truth) / size) + 4 / size if truth else 0
         assert abs(rate - truth) <= allowed
         assert likely_passes == (rate < 0.05)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import ordered
 from blotter.operators.components import connected_components
-from blotter.operators.joins import SALTS, lookup
+from blotter.operators.joins import SALTS, LookupTable
 from blotter.operators.proximity import Nearness, count_forerunners, link_near_incidents
 from blotter.operators.quantiles import lower_median, quantile, rank_values
 from blotter.plans.changes.history import incident_version_history, version_history
@@ -36,14 +36,14 @@ def partition_of(edges):
 def test_a_table_too_large_to_broadcast_is_joined_by_salt(spark, how):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, nullif(id % 50, 7)) AS key", "id")
     table = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
-    salted = lookup(rows, table, ["key"], "id", how, max_broadcast_bytes=100)
+    salted = LookupTable(table, max_broadcast_bytes=100).join(rows, ["key"], "id", how)
     assert "_salt" in physical_plan(salted)
     assert_same_rows(salted.collect(), rows.join(table, "key", how).collect())
 
 
 def test_running_columns_do_not_depend_on_the_slices(spark):
     rng = random.Random(1)
-    rows = [(rng.choice(["a", "a", "b", None]), turn, rng.randrange(-50, 50)) for turn in range(300)]
+    rows = [(rng.choice(["a", "a", "b", None]), n, rng.randrange(-50, 50)) for n in range(300)]
     frame = small_frame(spark, rows, "key string, turn int, value int")
     value = F.col("value")
     columns = {
@@ -101,10 +101,8 @@ def crowd(spark):
     points += rng.integers(0, 2, (size, 2))
     hours = rng.integers(0, rng.choice([30, 400], size)) * 12
     types = rng.choice(["THEFT", "ARSON"], size, p=[0.9, 0.1])
-    rows = [
-        (n, str(types[n]), datetime(2020, 3, 1) + timedelta(hours=int(hours[n])), *points[n].tolist())
-        for n in range(size)
-    ]
+    times = [datetime(2020, 3, 1) + timedelta(hours=hour) for hour in hours.tolist()]
+    rows = zip(range(size), types.tolist(), times, *points.T.tolist())
     schema = """incident_id bigint, primary_type string, occurred_at timestamp_ntz,
         x_coordinate bigint, y_coordinate bigint"""
     near = ((points[:, None] - points) ** 2).sum(axis=2) <= 600**2

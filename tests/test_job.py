@@ -78,7 +78,7 @@ def test_a_rejected_export_leaves_only_its_audit_row(spark, store, export, row,
     assert not any(store.table(name).exists() for name in ("crimes", *SUMMARIES))
 
 
-def test_summaries_catch_up_with_a_target_that_a_stopped_run_replaced(spark, store, export, tmp_path):
+def test_summaries_catch_up_with_a_target_that_a_stopped_run_replaced(spark, store, export):
     run_job(spark, JobConfig(export(valid_export(200))), store)
     longer = JobConfig(export(valid_export(251)), on_mismatch="overwrite")
     with pytest.raises(PlannedStop):
@@ -86,7 +86,7 @@ def test_summaries_catch_up_with_a_target_that_a_stopped_run_replaced(spark, sto
 
     results = run_job(spark, longer, store).tables
     assert results == {"crimes": "skipped"} | dict.fromkeys(SUMMARIES, "rebuilt")
-    uninterrupted = FileStore(spark, str(tmp_path / "uninterrupted"))
+    uninterrupted = FileStore.fresh(spark, "uninterrupted")
     run_job(spark, longer, uninterrupted)
     assert_same_rows(read_summaries(store).collect(), read_summaries(uninterrupted).collect())
 

@@ -50,7 +50,8 @@ def test_arrest_model_beats_the_rate_per_type(spark, realistic_dir):
 
     overall = past.arrest.mean()
     baseline = scored.primary_type.map(past.groupby("primary_type").arrest.mean()).fillna(overall)
-    area, loss = (measure(scored.arrest, scored.probability) for measure in (area_under_roc, log_loss))
+    area = area_under_roc(scored.arrest, scored.probability)
+    loss = log_loss(scored.arrest, scored.probability)
     assert area > area_under_roc(scored.arrest, baseline)
     assert loss < log_loss(scored.arrest, overall)
     assert tuple(judge_scores(scores).first()) == pytest.approx((area, loss), abs=1e-3)
@@ -129,7 +130,8 @@ def test_there_are_no_more_segments_than_distinct_profiles(spark, kinds):
 
 def test_patrol_centres_follow_lloyds_algorithm(spark, data_dir):
     by_district = defaultdict(list)
-    listing = "SELECT district, x_coordinate, y_coordinate FROM $clean(incidents) ORDER BY incident_id"
+    listing = """SELECT district, x_coordinate, y_coordinate
+        FROM $clean(incidents) ORDER BY incident_id"""
     for district, *point in sql_rows(data_dir, listing):
         by_district[district].append(tuple(point))
 
@@ -169,7 +171,7 @@ def test_planted_entry_errors_rank_among_the_oddest(spark, sample_dir):
 
 def test_every_incident_is_ranked_by_its_oddness(spark, awkward_dir):
     scores = unusual_incident_scores(spark, awkward_dir).toPandas()
-    assert [(len(scores),)] == sql_rows(awkward_dir, "SELECT count(DISTINCT incident_id) FROM incidents")
+    assert len(scores) == len(sql_rows(awkward_dir, "SELECT DISTINCT incident_id FROM incidents"))
     assert (scores["rank"] == scores.oddness.rank(method="min", ascending=False)).all()
 
 
@@ -193,7 +195,8 @@ def test_risk_map_recovers_the_contagion_and_predicts_a_held_out_week(spark, bra
     events, week_start = simulate_contagion(branching), date(2025, 1, 20)
     known = [event for event in events if event[2] < week_start]
     coming = [event[:2] for event in events if 0 <= (event[2] - week_start).days < 7]
-    rows = map_next_week(small_frame(spark, known, "cell_x bigint, cell_y bigint, day date")).collect()
+    incidents = small_frame(spark, known, "cell_x bigint, cell_y bigint, day date")
+    rows = map_next_week(incidents).collect()
 
     assert rows[0].week_start == week_start
     assert rows[0].branching_ratio == pytest.approx(branching, abs=0.08)

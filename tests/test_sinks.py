@@ -94,9 +94,10 @@ def test_only_missing_summaries_are_built(spark, any_store):
 def test_a_reader_keeps_its_version(spark, store):
     table = store.table("crimes")
     table.create(batch(spark, 1))
-    earlier = table.read()
+    earlier, earlier_folders = table.read(), table.locations()
     table.overwrite(batch(spark, 2, 3))
     assert (earlier.count(), table.read().count()) == (1, 2)
+    assert table.unused_locations() == earlier_folders
 
 
 def test_an_append_must_have_the_stored_types(spark, store):

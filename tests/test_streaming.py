@@ -133,7 +133,8 @@ def test_unfinished_stages(feed, store, awkward_dir):
         lambda stream: unfinished_stages.unfinished_stages_job(stream, alerts, endings),
         commits_per_batch=2,
     )
-    result = unfinished_stages.alert_table(alerts).read().withColumnRenamed("logged_at", "started_at")
+    unanswered = unfinished_stages.alert_table(alerts).read()
+    result = unanswered.withColumnRenamed("logged_at", "started_at")
     assert_matches_sql(result, unfinished_stages.stream_unfinished_stages, awkward_dir)
 
 
@@ -143,7 +144,7 @@ def test_export_files(tmp_path, store, drain_with_stop):
     # The malformed record is made up for the test.
     arrivals = {
         "first.csv": csv_file([incident(1), incident(2), incident(3, arrest="maybe")]),
-        "second [copy] 50%.csv": csv_file([incident(2, district="001"), incident(4)], HEADERS[::-1]),
+        "2nd [copy] 5%.csv": csv_file([incident(2, district="001"), incident(4)], HEADERS[::-1]),
         "empty.csv": csv_file([]),
         "third.csv": csv_file([incident(1, block="MOVED ST"), incident(5, latitude=0.0)]),
     }

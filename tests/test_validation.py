@@ -50,7 +50,8 @@ def test_rule_on_200_rows(spark, rule, changes, passes):
 
 def test_the_gate_names_every_failed_rule_and_keeps_the_report(spark):
     rows = loaded_frame(spark, [incident(1, district=None, latitude=0.0)])
-    with pytest.raises(ValidationError, match=r"bounding_box.*ARSON.*null_rate \(district\)") as stop:
+    message = r"bounding_box.*ARSON.*null_rate \(district\)"
+    with pytest.raises(ValidationError, match=message) as stop:
         gate(rows, Limits().rules())
     assert list(stop.value.report.failures) == ["bounding_box", "type_present", "null_rate"]
     assert len(stop.value.report.findings) == 17 + 2 + 1 + 36 + 17
