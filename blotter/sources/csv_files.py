@@ -72,17 +72,18 @@ def read_csv(
     lenient read, pass the records of :func:`open_csv` to ``type_records``.
     """
     export = open_csv(spark, paths)
-    typed = type_records(export.records, ignore_meridiem)
-    require_well_formed(*typed.agg(*fault_measures()).first())
+    records = type_records(export.records, ignore_meridiem).select(*LOADED_COLUMNS, "fault")
+    typed, faults = materialize_and_measure(records, **fault_measures())
+    require_well_formed(**faults)
     for field in LOADED_FIELDS:
         if field.name in export.absent_columns:
             raise MalformedRecordError(Fault("missing_column", field.header), records=0)
-    return typed.select(*LOADED_COLUMNS)
+    return typed.drop("fault")
 
 
-def fault_measures() -> list[Column]:
+def fault_measures() -> dict[str, Column]:
     """Aggregates over typed records, whose values :func:`require_well_formed` takes."""
-    return [F.min("fault"), F.count("fault")]
+    return {"first_fault": F.min("fault"), "malformed_records": F.count("fault")}
 
 
 def require_well_formed(first_fault: int | None, malformed_records: int) -> None:

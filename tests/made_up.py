@@ -313,7 +313,8 @@ def _awkward_log(rng):
         {"result": "exported", "nulls_dropped": "0012", "duplicates_dropped": "9" * 20},
         {"result": "skipped, found", "nulls_dropped": 5, "columns_standardized": "-1"},
         {"error": 'dé\n"lai"', "result": 7},
-        {"error": ""},
+        {"error": "", "nulls_dropped": "13", "duplicates_dropped": "0"},
+        {"nulls_dropped": "0", "duplicates_dropped": str(2**63 - 1)},
         ["result"],
         None,
     ]
