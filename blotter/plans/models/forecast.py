@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import clean_columns
@@ -20,15 +20,20 @@ def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
 
     Single districts are too noisy to show trend and season, so those are learnt from the whole
     city. Each district scales that pattern by its own level, in which recent months weigh most.
-    Only earlier years are learnt from.
+    Only earlier years are learnt from, and a freak month counts only as a very busy one.
     """
     offset, count = F.col("offset"), F.col("count")
     months_since = (F.year("occurred_at") - year) * 12 + F.month("occurred_at") - 1
-    monthly = materialize(incidents.groupBy("district", months_since.alias("offset")).count())
-    in_history = offset.between(-HISTORY_MONTHS, -1)
-    citywide = dict(monthly.where(in_history).groupBy("offset").sum("count").collect())
+    past_count = F.when(offset.between(-HISTORY_MONTHS, -1), count)
+    ceiling = 1.5 * F.percentile(past_count, 0.9).over(Window.partitionBy("district"))
+    monthly = materialize(
+        incidents.groupBy("district", months_since.alias("offset"))
+        .count()
+        .withColumn("evidence", F.when(past_count > ceiling, ceiling).otherwise(past_count))
+    )
+    citywide = dict(monthly.dropna().groupBy("offset").sum("evidence").collect())
 
-    recent_count = F.when(in_history, count * F.pow(2, offset / HALF_LIFE_MONTHS)).otherwise(0)
+    recent_count = F.zeroifnull(F.col("evidence") * F.pow(2, offset / HALF_LIFE_MONTHS))
     actuals = (F.sum(F.when(offset == month, count).otherwise(0)) for month in range(12))
     factor = F.get(F.lit(_monthly_factors(citywide)), "index")
     return (
@@ -51,7 +56,7 @@ def district_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_year(clean_columns(incidents, "district", "occurred_at"), 2025)
 
 
-def _monthly_factors(citywide: Mapping[int, int]) -> list[float]:
+def _monthly_factors(citywide: Mapping[int, float]) -> list[float]:
     """What each coming month brings per unit of recency-weighted count.
 
     ``citywide`` maps past months, as negative offsets, to the city's count.

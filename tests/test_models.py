@@ -1,7 +1,7 @@
 """Models beat simple baselines on held-out data, and find what was planted for them."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,7 +9,7 @@ import pytest
 
 from blotter.plans.models.arrest_likelihood import arrest_likelihood_model, judge_scores
 from blotter.plans.models.beat_segments import beat_profile_segments, segment_beats
-from blotter.plans.models.forecast import district_month_forecast
+from blotter.plans.models.forecast import district_month_forecast, forecast_year
 from blotter.plans.models.missing_place import fill_missing_place
 from blotter.plans.models.oddness import incident_pairings, score_oddness, unusual_incident_scores
 from blotter.plans.models.risk_map import map_next_week, self_exciting_risk_map
@@ -99,6 +99,14 @@ def test_forecast_beats_repeating_last_year(spark, realistic_dir):
     assert sum(abs(row.forecast - row.actual) for row in rows) < 0.9 * naive_error
 
 
+def test_forecast_ignores_a_freak_month_and_the_year_that_it_forecasts(spark):
+    steady = [(1, datetime(y, m, 5)) for y in range(2018, 2025) for m in range(1, 13)] * 10
+    freaks = [(1, datetime(2023, 6, 5)), (1, datetime(2025, 2, 5))] * 2000
+    incidents = small_frame(spark, steady + freaks, "district smallint, occurred_at timestamp_ntz")
+    forecasts = [row.forecast for row in forecast_year(incidents, 2025).collect()]
+    assert forecasts == pytest.approx([10] * 12, rel=0.1)
+
+
 def test_forecast_from_a_patchy_history_is_finite(spark, awkward_dir):
     rows = district_month_forecast(spark, awkward_dir).collect()
     assert rows and all(0 <= row.forecast < 10_000 for row in rows)
