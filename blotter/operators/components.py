@@ -52,7 +52,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: LookupTable) -> DataFrame:
     """The edges between the leaders of their ends. A hub's edges are spread by their other end."""
-    for end, other in ("ab", "ba"):
+    for end, other in (("a", "b"), ("b", "a")):
         led = leaders.join(edges.withColumn("node", F.col(end)), ["node"], spread_by=other)
         edges = led.withColumnRenamed("leader", f"{end}_leader")
     ends = ("a_leader", "b_leader")

@@ -29,19 +29,23 @@ def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
     old = lookup(old, years, ["incident_year"], "incident_id").withColumn("is_new", F.lit(False))
     rows = old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
 
-    missing = missing_flags(rows, LOADED_COLUMNS[1:])
+    missing = missing_flags(rows, [name for name in LOADED_COLUMNS if name != "incident_id"])
     differs = {name: _varies(F.when(~flag, F.col(name))) for name, flag in missing.items()}
+    compared = rows.groupBy("incident_id").agg(
+        F.bool_and("is_new").alias("added"),
+        (~F.bool_or("is_new") & F.bool_or("covered")).alias("removed"),
+        labels_where(differs).alias("differing"),
+    )
     changes = {
-        "added": F.bool_and("is_new"),
-        "removed": ~F.bool_or("is_new") & F.bool_or("covered"),
+        "added": F.col("added"),
+        "removed": F.col("removed"),
+        "changed": F.col("differing") != "",
     }
-    changed_columns = F.when(F.isnull("change"), F.nullif("differing", F.lit("")))
+    changed_columns = F.when(F.col("change") == "changed", F.col("differing"))
     return (
-        rows.groupBy("incident_id")
-        .agg(first_true(changes).alias("change"), labels_where(differs).alias("differing"))
+        compared.withColumn("change", first_true(changes))
+        .where(F.col("change").isNotNull())
         .select("incident_id", "change", changed_columns.alias("changed_columns"))
-        .dropna(how="all", subset=["change", "changed_columns"])
-        .fillna("changed", "change")
     )
 
 

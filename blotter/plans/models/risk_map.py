@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import SURROUNDING_STEPS, grid_cell, step_to_cells
 from blotter.operators.cleaning import clean_columns
 from blotter.operators.joins import lookup
+from blotter.preset import EXPORT_DAY, FIRST_DAY
 from blotter.sources.dataset import read_incidents
 from blotter.workspace import cached, materialize, materialize_and_measure
 
@@ -116,9 +117,13 @@ def fit_weights(
 
 
 def self_exciting_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`map_next_week` for the clean held incidents, on cells of 1,000 feet."""
+    """:func:`map_next_week` for the clean held incidents, on cells of 1,000 feet.
+
+    A date outside the valid range is an entry error, and must not decide which week comes next.
+    """
     day = F.col("occurred_at").cast("date").alias("day")
-    return map_next_week(clean_columns(read_incidents(spark, data_dir), day, *grid_cell(1000)))
+    incidents = clean_columns(read_incidents(spark, data_dir), day, *grid_cell(1000))
+    return map_next_week(incidents.where(F.col("day").between(FIRST_DAY.date(), EXPORT_DAY.date())))
 
 
 def _exposures(daily: DataFrame, start: int) -> DataFrame:
@@ -146,7 +151,8 @@ def _exposures(daily: DataFrame, start: int) -> DataFrame:
     recent = Window.orderBy(day).rangeBetween(-LEVEL_DAYS, -1)
     since = F.greatest(day - LEVEL_DAYS, F.min(day).over(Window.orderBy(day)))
     level = F.sum(count).over(recent) / (F.least(day, F.lit(start)) - since)
-    city = days.groupBy(day).agg(F.sum(count).alias("count")).select(
+    citywide = days.groupBy(day).agg(F.sum(count).alias("count"))
+    city = citywide.select(
         day,
         F.coalesce(level, F.lit(1 / LEVEL_DAYS)).alias("level"),
         _at_other_times("count", Window.partitionBy()).alias("city_count"),

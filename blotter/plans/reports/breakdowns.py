@@ -24,15 +24,17 @@ def cube_totals(incidents: DataFrame) -> DataFrame:
     before the set is rolled up. A set is never larger than the cube. Copies of a row count once.
     """
     cell = F.struct(*CUBE_DIMENSIONS).alias("cell")
-    measures = {
-        "incidents": F.count("*"),
-        "arrests": F.count_if("arrest"),
-        "domestic_incidents": F.count_if("domestic"),
-    }
-    once_each = incidents.select("incident_id", *CUBE_DIMENSIONS, "arrest", "domestic").distinct()
-    additive = once_each.groupBy(*CUBE_DIMENSIONS).agg(
-        F.array(cell).alias("cells"),
-        *(measure.alias(name) for name, measure in measures.items())
+    additive = (
+        incidents.select("incident_id", *CUBE_DIMENSIONS, "arrest", "domestic")
+        .distinct()
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(
+            F.array(cell).alias("cells"),
+            F.count("*").alias("incidents"),
+            F.count_if("arrest").alias("arrests"),
+            F.count_if("domestic").alias("domestic_incidents"),
+        )
+        .drop(*CUBE_DIMENSIONS)
     )
     cases = (
         incidents.groupBy("case_number")
@@ -42,12 +44,12 @@ def cube_totals(incidents: DataFrame) -> DataFrame:
     )
 
     def totals_of(own: Column) -> Column:
+        """The eight groups that a cell belongs to: each dimension is either kept or null."""
         choices = ((own[name].alias(name), F.lit(None).alias(name)) for name in CUBE_DIMENSIONS)
         return F.array(*itertools.starmap(F.struct, itertools.product(*choices)))
 
     return (
-        additive.drop(*CUBE_DIMENSIONS)
-        .unionByName(cases, allowMissingColumns=True)
+        additive.unionByName(cases, allowMissingColumns=True)
         .select("*", F.inline(F.array_distinct(F.flatten(F.transform("cells", totals_of)))))
         .groupBy(*CUBE_DIMENSIONS)
         .agg(*(F.sum(n).alias(n) for n in ("incidents", "cases", "arrests", "domestic_incidents")))

@@ -42,7 +42,7 @@ def open_csv(spark: SparkSession, paths: str | Sequence[str]) -> CsvFiles:
     lines = _read_lines(spark, paths)
     files, facts = _describe_files(lines)
     if facts["spans_lines"]:
-        lines = _join_continued_lines(lines, files)
+        lines = materialize(_join_continued_lines(lines, files))
         files, facts = _describe_files(lines)
 
     lines = lines.where(_has_content())

@@ -157,6 +157,21 @@ def test_export_files(tmp_path, store, drain_with_stop):
     assert (Path(held.file).name, held.column_name) == ("first.csv", "Arrest")
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, store, tmp_path):
+    landing, table = tmp_path / "incidents.parquet", store.table("summary")
+    landing.mkdir()
+    job = summary.yearly_summary_job(stream_table(spark, str(tmp_path), "incidents"), table)
+    running = job.start(processingTime="100 milliseconds")
+    try:
+        for wave in (1, 2):
+            write_table(tmp_path / "upload", "incidents", [incident(0), incident(wave)])
+            (tmp_path / "upload").rename(landing / f"{wave}.parquet")
+            running.processAllAvailable()
+            assert table.read().first().incidents == wave + 1
+    finally:
+        running.stop()
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, awkward_dir):
     before = spark.conf.getAll
     summary.stream_summary_by_year_type(spark, awkward_dir)
