@@ -24,12 +24,12 @@ def store_incidents(
     return incident_table(files)
 
 
-def merge_updates(table: KeyedTable, updates: DataFrame, batch_id: int = -1) -> None:
+def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
     """Insert new incidents, update revised ones and delete withdrawn ones, all at once.
 
     The last version wins whole, so stale and repeated messages change nothing.
     """
-    table.upsert(updates.select(*table.files.read().columns), batch_id)
+    table.upsert(updates.select(*table.files.read().columns))
 
 
 def merge_incident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
