@@ -1,37 +1,41 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by repeated contraction.
+
+The random choice of leaders follows Bögeholz, Brand and Todor (ICDE 2020).
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import LookupTable, lookup
-from blotter.operators.kernels import merge_sets
+from blotter.operators.kernels import merge_sets, pieces_of
 from blotter.workspace import materialize_and_measure
 
-# The largest graph that one task finishes off: 16 MB of ids.
+# The most edges that a task holds at once: 32 MB of ids and lots.
 MAX_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)`` with its ``component``, named by some member.
 
-    In each pass every node merges into the neighbour with the lowest hash. That removes a constant
-    share of the nodes whatever the graph's shape, so long chains take logarithmically many passes,
-    and small components drop out early. Once the remainder is counted to be small, a task solves
-    it directly. Every pass is stored, so a lost executor costs only the pass under way.
+    In each pass the tasks solve bounded pieces of the graph, and every node merges into a leader
+    that it shares a piece's component with. Pieces are ranges of ids, so hubs and nodes with nearby
+    ids collapse at once. Leaders are drawn by lot, so that any other graph still shrinks by a
+    steady share. Passes end when the edges that are left fit into one piece. Each pass is stored,
+    so a lost executor costs only the one under way.
     """
     merges = []
     while True:
         edges, measured = materialize_and_measure(edges.where("a <> b"), count=F.count("*"))
         if measured["count"] <= max_task_edges:
             break
-        merges.append(LookupTable(_choose_leaders(edges, seed=len(merges))))
+        merges.append(LookupTable(_choose_leaders(edges, max_task_edges, seed=len(merges))))
         edges = _contract(edges, merges[-1])
 
-    components = _solve_small(edges)
+    components = _solve_pieces(edges.coalesce(1), max_task_edges, seed=len(merges))
     for leaders in reversed(merges):
         above = components.withColumnRenamed("node", "leader")
         components = lookup(leaders.table, above, ["leader"], "node").select(
@@ -40,14 +44,15 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_T
     return components
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a_leads = F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b")
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("leader"),
-    )
-    lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return ends.groupBy("node").agg(lowest.alias("leader"))
+def _lot(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _choose_leaders(edges: DataFrame, max_task_edges: int, seed: int) -> DataFrame:
+    by_range = edges.repartitionByRange(F.least("a", "b"), F.greatest("a", "b"))
+    in_order = by_range.sortWithinPartitions(F.least("a", "b"))
+    leader = F.min_by("component", _lot("component", seed)).alias("leader")
+    return _solve_pieces(in_order, max_task_edges, seed).groupBy("node").agg(leader)
 
 
 def _contract(edges: DataFrame, leaders: LookupTable) -> DataFrame:
@@ -59,13 +64,17 @@ def _contract(edges: DataFrame, leaders: LookupTable) -> DataFrame:
     return edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
-def _solve_small(edges: DataFrame) -> DataFrame:
+def _solve_pieces(edges: DataFrame, max_edges: int, seed: int) -> DataFrame:
+    """The components within each piece of each partition, named by the node with the lowest lot."""
+
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if pairs:
-            nodes, indexes = np.unique(np.hstack(pairs), return_inverse=True)
+        for piece in pieces_of(batches, max_edges):
+            a, b, a_lots, b_lots = (column.to_numpy() for column in piece.columns)
+            nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+            by_lot = np.r_[a_lots, b_lots][first].argsort()
             roots = np.arange(len(nodes))
-            merge_sets(roots, *indexes.reshape(2, -1))
-            yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+            merge_sets(roots, *by_lot.argsort()[ends].reshape(2, -1))
+            yield pa.record_batch({"node": nodes[by_lot], "component": nodes[by_lot][roots]})
 
-    return edges.coalesce(1).mapInArrow(solve, "node bigint, component bigint")
+    with_lots = edges.select("a", "b", *(_lot(end, seed).alias(f"{end}_lot") for end in "ab"))
+    return with_lots.mapInArrow(solve, "node bigint, component bigint")

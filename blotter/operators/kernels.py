@@ -22,6 +22,18 @@ def merge_sets(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
+def pieces_of(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
+    """Join consecutive batches into tables, as long as they stay within ``max_rows``."""
+    pending = []
+    for batch in batches:
+        if pending and sum(map(len, pending)) + len(batch) > max_rows:
+            yield pa.Table.from_batches(pending)
+            pending = []
+        pending.append(batch)
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Whether each row but the first has other keys than the row before it."""
     changes = (pc.not_equal(rows[key][1:], rows[key][:-1]) for key in keys)

@@ -15,7 +15,7 @@ from blotter.operators.proximity import Nearness, count_forerunners, link_near_i
 from blotter.operators.quantiles import lower_median, quantile, rank_values
 from blotter.plans.changes.history import incident_version_history, version_history
 from blotter.plans.spatial.linked_reports import group_reports
-from blotter.session import small_frame
+from blotter.session import small_frame, temporary_settings
 from blotter.sources.dataset import read_incidents, read_table
 from tests.made_up import incident, incident_frame
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
@@ -85,9 +85,12 @@ def test_components_of_chains_hubs_and_scraps(spark, max_task_edges):
     rng = random.Random(3)
     edges = [(n, n + 1) for n in range(1500)] + [(-1, -n) for n in range(1, 1000)]
     edges += [(2**40 + rng.randrange(900), 2**40 + rng.randrange(900)) for _ in range(400)] * 2
-    labels = connected_components(small_frame(spark, edges, "a bigint, b bigint"), max_task_edges)
+    edges += [(n, n + 100) for n in range(10_000, 14_000)]
+    graph = small_frame(spark, edges, "a bigint, b bigint")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        labels = connected_components(graph, max_task_edges).collect()
     members = defaultdict(list)
-    for node, component in labels.collect():
+    for node, component in labels:
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, partition_of(edges)))
 
