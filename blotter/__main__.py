@@ -5,13 +5,13 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from blotter import preset
-from blotter.plans.etl.job import REJECTIONS, JobConfig, limits_as_of_today, run_job
+from blotter.operators.validation import Limits
+from blotter.plans.etl.job import REJECTIONS, JobConfig, run_job
 from blotter.sinks.catalog_table import CatalogStore
 from blotter.sinks.file_table import FileStore
 from blotter.sinks.jdbc_table import JdbcStore
@@ -27,9 +27,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     config = JobConfig(
         input_path=options.input,
         target_name=options.target,
-        limits=replace(limits_as_of_today(), as_of=options.as_of, max_null_rate=options.null_limit),
+        limits=Limits(as_of=options.as_of, max_null_rate=options.null_limit),
         on_mismatch=options.on_mismatch,
         partial_export=options.partial_export,
+        lenient=options.lenient,
         ignore_meridiem=options.ignore_meridiem,
         dry_run=options.dry_run,
     )
@@ -65,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     add(
         "--as-of",
         type=datetime.fromisoformat,
-        default=limits_as_of_today().as_of,
+        default=Limits().as_of,
         help="the latest acceptable date (today)",
     )
     add(
@@ -75,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         help="what to do if the target has another shape (%(default)s)",
     )
     add("--partial-export", action="store_true", help="refuse unknown types, not absent ones")
+    add("--lenient", action="store_true", help="read bad values as nulls instead of stopping")
     add("--ignore-meridiem", action="store_true", help="take hours as written, without AM/PM")
     add("--dry-run", action="store_true", help="read and validate, but write no table")
     return parser

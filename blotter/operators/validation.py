@@ -2,8 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, field
+from datetime import date, datetime
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -190,11 +190,18 @@ class ValidationError(Exception):
         self.report = report
 
 
+def _start_of_today() -> datetime:
+    return datetime.fromordinal(date.today().toordinal())
+
+
 @dataclass(frozen=True)
 class Limits:
-    """The quality limits, for judging whole inputs as well as files, slices and days."""
+    """The quality limits, for judging whole inputs as well as files, slices and days.
+
+    Dates are valid from ``first_day`` to ``as_of``, which is by default the start of today.
+    """
 
-    as_of: datetime = preset.EXPORT_DAY
+    as_of: datetime = field(default_factory=_start_of_today)
     first_day: datetime = preset.FIRST_DAY
     box: BoundingBox = preset.CITY_BOX
     max_box_violation_percent: float = preset.MAX_BOX_VIOLATION_PERCENT

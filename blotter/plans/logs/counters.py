@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import wide
 from blotter.operators.ordered import id_slice, previous, with_running
-from blotter.sinks.audit import TRANSFORMATION
 from blotter.sources.dataset import read_table
 from blotter.sources.run_log import log_records
+from blotter.stages import TRANSFORMATION
 from blotter.workspace import materialize
 
 LOSS_COUNTERS = ["nulls_dropped", "duplicates_dropped", "out_of_bounds_dropped"]

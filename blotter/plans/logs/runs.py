@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import count_true, first_true
 from blotter.operators.ordered import id_slice, max_before, with_running
-from blotter.sinks.audit import EXPORT, STAGES, SUMMARY_EXPORT, VALIDATION
 from blotter.sources.dataset import read_table
 from blotter.sources.run_log import log_records
+from blotter.stages import EXPORT, STAGES, SUMMARY_EXPORT, VALIDATION
 from blotter.workspace import materialize
 
 

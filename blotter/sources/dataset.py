@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.validation import Limits
+from blotter.preset import EXPORT_DAY
 from blotter.schema import INCIDENT_SCHEMA, LOADED_COLUMNS
 
 TABLE_SCHEMAS = {
@@ -52,8 +53,8 @@ def read_known_types(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
 
 
 def read_limits(spark: SparkSession, data_dir: str) -> Limits:
-    """The default quality limits, with the dataset's own known types."""
-    return Limits(known_types=read_known_types(spark, data_dir))
+    """The quality limits as of the day of the dataset's export, with its own known types."""
+    return Limits(as_of=EXPORT_DAY, known_types=read_known_types(spark, data_dir))
 
 
 def stream_table(

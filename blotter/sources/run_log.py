@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.csv_text import parse_digits
 from blotter.operators.spreading import spread_if_small
-from blotter.sinks.audit import COUNTERS, EVENTS, STAGES
+from blotter.stages import COUNTERS, EVENTS, STAGES
 
 # Fields are read as variants so that a value of the wrong JSON type can be told from text.
 _LINE_SCHEMA = """array<struct<

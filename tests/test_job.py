@@ -78,6 +78,13 @@ def test_a_rejected_export_leaves_only_its_audit_row(spark, store, export, row,
     assert not any(store.table(name).exists() for name in ("crimes", *SUMMARIES))
 
 
+def test_a_lenient_run_drops_what_it_cannot_read(spark, store, export):
+    rows = [*valid_export(200), incident(999, arrest="maybe", occurred_at="soon")]
+    run_job(spark, JobConfig(export(rows), lenient=True), store)
+    assert store.table("crimes").shape() == (200, 21)
+    assert store.table(AUDIT_TABLE).read().dropna(subset="nulls_dropped").first().nulls_dropped == 5
+
+
 def test_summaries_catch_up_with_a_target_that_a_stopped_run_replaced(spark, store, export):
     run_job(spark, JobConfig(export(valid_export(200))), store)
     longer = JobConfig(export(valid_export(251)), on_mismatch="overwrite")
