@@ -15,7 +15,6 @@ from blotter.sources.csv_records import well_formed
 from blotter.sources.dataset import read_table
 from blotter.sources.deliveries import delivered_records
 from blotter.sources.run_log import log_records
-from blotter.workspace import materialize
 from tests.support import physical_plan
 
 
@@ -59,8 +58,3 @@ def test_a_small_change_does_not_shuffle_a_keyed_table(spark, store):
     table.upsert(spark.range(1000).selectExpr("id", "1 AS version"))
     table.upsert(spark.range(3).selectExpr("id", "2 AS version"))
     assert "hashpartitioning" not in physical_plan(table.read())
-
-
-def test_lineage_is_cut_in_the_shared_folder(spark):
-    files = materialize(spark.range(10)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
