@@ -1,4 +1,7 @@
-"""A CSV export kept as a table of lines, in which line 1 of each ``file_id`` is the header."""
+"""A CSV export kept as a table of lines, in which line 1 of each ``file_id`` is the header.
+
+A file whose first line is not in the table is taken to have the published header.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,20 +9,21 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import floor_div
 from blotter.operators.joins import lookup
 from blotter.operators.spreading import spread_if_small
+from blotter.schema import FIELDS
 from blotter.sources.csv_records import header_layout
 from blotter.sources.dataset import read_table
 from blotter.workspace import temporary_folder
 
+PUBLISHED_HEADER = ",".join(field.header for field in FIELDS)
 LINES_PER_FILE = 100_000
 
 
 def raw_records(lines: DataFrame) -> DataFrame:
     """The raw records with their ``line_id``, straight from the table."""
-    layouts = _headers(lines).select("file_id", header_layout(F.col("header")))
-    records = spread_if_small(_record_lines(lines))
-    return lookup(records, layouts, ["file_id"], "line_id", how="inner").select(
-        "line_id", F.col("line_text").alias("record"), "layout"
-    )
+    files = _with_header(lines.select("file_id").distinct(), lines)
+    layouts = files.select("file_id", header_layout(F.col("header")))
+    records = lookup(spread_if_small(_record_lines(lines)), layouts, ["file_id"], "line_id")
+    return records.select("line_id", F.col("line_text").alias("record"), "layout")
 
 
 def read_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +33,11 @@ def read_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_csv_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Restore the export as CSV files. A long file comes in headed parts, written in parallel."""
-    records = _record_lines(lines).select(
-        "file_id", floor_div(F.col("line_no"), lines_per_file).alias("part"), "line_no", "line_text"
-    )
+    lines = lines.withColumn("part", floor_div(F.col("line_no"), lines_per_file))
+    records = _record_lines(lines).select("file_id", "part", "line_no", "line_text")
+    parts = _with_header(lines.select("file_id", "part").distinct(), lines)
     # The header alone ends in CRLF, so a record with the same text is still read as a record.
-    headers = (
-        lines.select("file_id", floor_div(F.col("line_no"), lines_per_file).alias("part"))
-        .distinct()
-        .join(_headers(lines), "file_id")
-        .select("file_id", "part", F.lit(1), F.concat("header", F.lit("\r")))
-    )
+    headers = parts.select("file_id", "part", F.lit(1), F.concat("header", F.lit("\r")))
     (
         records.union(headers)
         .repartition("file_id", "part")
@@ -57,9 +56,10 @@ def restore_export(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _with_header(files: DataFrame, lines: DataFrame) -> DataFrame:
     first_lines = lines.where(F.col("line_no") == 1)
-    return first_lines.groupBy("file_id").agg(F.min_by("line_text", "line_id").alias("header"))
+    headers = first_lines.groupBy("file_id").agg(F.min_by("line_text", "line_id").alias("header"))
+    return files.join(headers, "file_id", "left").fillna(PUBLISHED_HEADER, "header")
 
 
 def _record_lines(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from blotter.session import temporary_settings
 from blotter.sources import csv_files
 from blotter.sources.csv_files import open_csv, read_csv
 from blotter.sources.csv_records import MalformedRecordError, malformed, type_records, well_formed
-from blotter.sources.export_lines import write_csv_files
+from blotter.sources.export_lines import raw_records, write_csv_files
 from tests.made_up import (
     BYTE_ORDER_MARK,
     HEADERS,
@@ -103,3 +103,11 @@ def test_a_long_export_is_restored_in_headed_parts(spark, tmp_path):
     write_csv_files(table_frame(spark, "extract_lines", lines), str(tmp_path), lines_per_file=10)
     assert len(list(tmp_path.glob("*/*/part-*"))) == 3
     assert_reads_as(spark, str(tmp_path), rows)
+
+
+def test_lines_whose_header_was_lost_are_read_in_the_published_order(spark, tmp_path):
+    rows = [incident(1), incident(2)]
+    lines = table_frame(spark, "extract_lines", export_lines(csv_file(rows).splitlines())[1:])
+    write_csv_files(lines, str(tmp_path))
+    assert_reads_as(spark, str(tmp_path), rows)
+    assert well_formed(type_records(raw_records(lines))).count() == 2
