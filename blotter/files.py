@@ -13,6 +13,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._path(path))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, if they are absent."""
         self._system.mkdirs(self._path(path))

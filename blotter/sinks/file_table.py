@@ -25,6 +25,9 @@ from blotter.functions.columns import quoted
 from blotter.sinks.tables import Table
 from blotter.workspace import new_folder
 
+SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+GATHER_EVERY_BATCHES = 64
+
 
 @dataclass(frozen=True)
 class Version:
@@ -48,11 +51,16 @@ class FileTable(Table):
         self.path = path
         self.partition_by = partition_by
         self._files = Files(spark, path)
+        self._seen = Version()
 
     def version(self) -> Version:
-        """The latest published version."""
-        manifest = self._files.last_match(f"{self.path}/versions/*.json")
-        return Version(**json.loads(self._files.read_text(manifest))) if manifest else Version()
+        """The latest published version. Only the first call has to list the manifests."""
+        if not self._seen.number:
+            newest = self._files.last_match(f"{self.path}/versions/*.json")
+            self._seen = self._read_manifest(newest) if newest else Version()
+        while self._files.exists(following := self._manifest(self._seen.number + 1)):
+            self._seen = self._read_manifest(following)
+        return self._seen
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -97,6 +105,16 @@ class FileTable(Table):
         df = self._aligned(df, current)
         self._publish(current, df, [*current.folders, *self._write(df)], batch_id)
 
+    def append_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Append a streaming batch unless it is there, now and then gathering small folders."""
+        if self.has_batch(batch_id):
+            return
+        self.append(df, batch_id)
+        if (batch_id + 1) % GATHER_EVERY_BATCHES == 0:
+            folders = set(self.version().folders)
+            small = {folder for folder in folders if self.size([folder]) < SMALL_FOLDER_BYTES}
+            self.overwrite(self.read(sorted(small)), keep=sorted(folders - small))
+
     def overwrite(self, df: DataFrame, batch_id: int = -1, keep: Sequence[str] = ()) -> None:
         """Replace all rows, except those in the folders to ``keep``."""
         self._publish(self.version(), df, [*keep, *self._write(df)], batch_id)
@@ -112,6 +130,12 @@ class FileTable(Table):
         kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
         self._publish(current, df, kept + written)
 
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _read_manifest(self, path: str) -> Version:
+        return Version(**json.loads(self._files.read_text(path)))
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
@@ -145,8 +169,7 @@ class FileTable(Table):
         version = Version(
             current.number + 1, df.schema.jsonValue(), folders, max(batch_id, current.last_batch)
         )
-        manifest = f"{self.path}/versions/{version.number:010d}.json"
-        self._files.publish_text(manifest, json.dumps(asdict(version)))
+        self._files.publish_text(self._manifest(version.number), json.dumps(asdict(version)))
 
 
 @dataclass(frozen=True)

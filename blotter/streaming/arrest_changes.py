@@ -51,9 +51,8 @@ def arrest_changes_job(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Events go first, so that a repeated batch finds either them or the states before it.
-        if not events.has_batch(batch_id):
-            with cached(_timeline(states.read(), batch)) as timeline:
-                events.append(arrest_events(timeline), batch_id)
+        with cached(_timeline(states.read(), batch)) as timeline:
+            events.append_batch(arrest_events(timeline), batch_id)
         states.upsert(batch.select(*_STATE), batch_id)
 
     usable = updates.where(~F.col("withdrawn") & F.col("updated_on").isNotNull())

@@ -39,11 +39,11 @@ def export_load_job(folder: str, store: FileStore) -> StreamJob:
         with cached(type_records(open_csv(spark, paths).records)) as typed:
             year = F.col("incident_year")
             faults, *years = typed.agg(F.count("fault"), F.min(year), F.max(year)).first()
-            if faults and not quarantine.has_batch(batch_id):
-                quarantine.append(malformed(typed, "file"), batch_id)
+            if faults:
+                quarantine.append_batch(malformed(typed, "file"), batch_id)
             held = target.read().where(year.between(*years))
             unseen = clean(well_formed(typed)).join(held, list(LOADED_COLUMNS), "left_anti")
-            target.append(with_target_fields(unseen), batch_id)
+            target.append_batch(with_target_fields(unseen), batch_id)
 
     new_files = (
         spark.readStream.format("binaryFile")

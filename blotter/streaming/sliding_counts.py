@@ -42,8 +42,7 @@ def sliding_counts_job(
     totals = RunningTotals(counts, ["district", "window_start"], count).prepare(reports)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if not late_reports.has_batch(batch_id):
-            late_reports.append(batch.where(delay > max_delay), batch_id)
+        late_reports.append_batch(batch.where(delay > max_delay), batch_id)
         totals.add(batch, batch_id)
 
     return StreamJob(reports, apply_batch, f"{counts.path}/checkpoint")

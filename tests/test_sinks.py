@@ -100,6 +100,16 @@ def test_a_reader_keeps_its_version(spark, store):
     assert table.unused_locations() == earlier_folders
 
 
+@pytest.mark.parametrize("partition_by", [None, "Id"])
+def test_streamed_batches_count_once_and_are_gathered(spark, store, monkeypatch, partition_by):
+    monkeypatch.setattr("blotter.sinks.file_table.GATHER_EVERY_BATCHES", 3)
+    table, onlooker = store.table("events", partition_by), store.table("events")
+    for batch_id in (0, 1, 1, 2, 2, 3):
+        table.append_batch(batch(spark, 7), batch_id)
+        assert stored_ids(onlooker) == [7] * (batch_id + 1)
+    assert len(table.locations()) == 2
+
+
 def test_an_append_must_have_the_stored_types(spark, store):
     table = store.table("crimes")
     table.create(batch(spark, 1))
