@@ -34,6 +34,11 @@ class Nearness:
     askers_per_task: int = 125_000
     sites_per_task: int = 500_000
 
+    def __post_init__(self) -> None:
+        # Beyond this, a square and an index no longer fit one of the quadtree's 64-bit keys.
+        if not 0 <= self.feet <= 100_000 or self.time <= timedelta(0):
+            raise ValueError("nearness needs 0 to 100,000 feet and a positive time")
+
     @property
     def depth(self) -> int:
         """The bits of a coordinate within a tile and its margins."""

@@ -1,13 +1,18 @@
 """Reading CSV files. The broken files here are made up for the tests."""
 
+import csv
 import gzip
+import io
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from blotter.session import temporary_settings
+from blotter.session import small_frame, temporary_settings
 from blotter.sources import csv_files
 from blotter.sources.csv_files import open_csv, read_csv
 from blotter.sources.csv_records import MalformedRecordError, malformed, type_records, well_formed
+from blotter.sources.deliveries import delivered_records
 from blotter.sources.export_lines import raw_records, write_csv_files
 from tests.made_up import (
     BYTE_ORDER_MARK,
@@ -60,6 +65,21 @@ def test_records_that_span_lines_survive_being_split(spark, tmp_path, line_end):
         assert_reads_as(spark, folder, rows)
 
 
+@settings(max_examples=8, deadline=None, database=None)
+@given(
+    st.lists(st.tuples(*[st.text('a é😀"\\,\r\n\t')] * 3), min_size=25, max_size=25),
+    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+)
+def test_any_text_survives_both_readers(spark, tmp_path_factory, rows, quoting):
+    text = io.StringIO()
+    csv.writer(text, quoting=quoting).writerows([("Description", "Block", "IUCR"), *rows])
+    folder = write(tmp_path_factory.mktemp("csv"), texts=text.getvalue())
+    delivery = small_frame(spark, [(1, text.getvalue())], "delivery_id bigint, file_text string")
+    for typed in (type_records(open_csv(spark, folder).records), delivered_records(delivery)):
+        read = typed.select("description", "block", "iucr").fillna("")
+        assert_same_rows(read.collect(), rows)
+
+
 def test_a_stray_quote_is_plain_text(spark, tmp_path):
     stray = csv_file([incident(1, description="5@ PIPE"), incident(2)]).replace("@", '"')
     folder = write(tmp_path, stray=stray, spanning=csv_file([incident(3, block="a\nb")]))
