@@ -40,22 +40,18 @@ def busiest_blocks(incidents: DataFrame, top: int = 5) -> DataFrame:
 def repeat_intervals(incidents: DataFrame) -> DataFrame:
     """Per block with several incidents, the gaps between consecutive ones.
 
-    Incidents at the same time are counted together first, and the times are then ordered in slices
-    of equal size, so even a block with a third of all rows is spread over many tasks.
+    The incidents are ordered in slices of equal size, so even a block with a third of all rows is
+    spread over many tasks.
     """
-    moments = incidents.groupBy("block", epoch_micros(F.col("occurred_at")).alias("time")).count()
-    sliced = with_range_slices(moments, ["block", "time"], "slice")
-    ordered = with_running(
-        sliced, ["block"], ["time"], F.col("slice"), before=previous(F.col("time"))
-    )
-    # The first incident of a moment follows the moment before. The others follow at no distance.
-    gaps = ordered.select(
-        "block", F.expr("stack(2, time - before, 1L, 0L, count - 1) AS (gap, weight)")
-    ).where("weight > 0")
+    time, order = F.col("time"), ["time", "incident_id"]
+    times = incidents.withColumn("time", epoch_micros(F.col("occurred_at"))).select("block", *order)
+    sliced = with_range_slices(times, ["block", *order], "slice")
+    ordered = with_running(sliced, ["block"], order, F.col("slice"), before=previous(time))
+    gaps = ordered.withColumn("gap", time - F.col("before"))
 
     gap = F.col("value")
     return (
-        rank_values(gaps, ["block"], "gap", weight=F.col("weight"))
+        rank_values(gaps, ["block"], "gap")
         .groupBy("block")
         .agg(
             (F.sum("copies") + 1).alias("incidents"),

@@ -24,11 +24,13 @@ class StreamJob:
     """A stream, what to do with each of its batches, and where its progress is kept.
 
     After a stop the last batch may be handed over again, so ``apply_batch`` must be repeatable.
+    It gets the batch after ``prepare_batch``, cached, and is not called for an empty one.
     """
 
     stream: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
     checkpoint: str
+    prepare_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for instance with ``processingTime="1 minute"``."""
@@ -46,6 +48,6 @@ class StreamJob:
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed by computing the batch, which must happen in full, and only once.
-        with cached(batch):
-            if batch.count():
-                self.apply_batch(batch, batch_id)
+        with cached(self.prepare_batch(batch)) as rows:
+            if rows.count():
+                self.apply_batch(rows, batch_id)

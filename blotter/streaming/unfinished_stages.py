@@ -55,8 +55,7 @@ def unfinished_stages_job(
 
     The closing lines are kept too, because a start can be collected after its answer.
     """
-    events = log_records(lines, "log_id", "stage", "logged_at", "event").dropna(subset="event")
-    no_alerts = no_rows(events).drop("event").withColumn("answered", F.lit(False))
+    no_alerts = _stage_events(no_rows(lines)).drop("event").withColumn("answered", F.lit(False))
     alerts = alert_table(create_if_absent(alert_files, no_alerts))
     endings = KeyedTable(ending_files, ["log_id", "stage", "logged_at"], ["line_id"])
 
@@ -71,7 +70,7 @@ def unfinished_stages_job(
         withdrawn = mark_answered(alerts.read(), new_endings, deadline).where("answered")
         alerts.upsert(withdrawn.union(raised), batch_id)
 
-    return StreamJob(events, apply_batch, f"{alert_files.path}/checkpoint")
+    return StreamJob(lines, apply_batch, f"{alert_files.path}/checkpoint", _stage_events)
 
 
 def stream_unfinished_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +79,7 @@ def stream_unfinished_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream_table(spark, data_dir, "run_log")
     unfinished_stages_job(lines, store.table("alerts"), store.table("stage_endings")).drain()
     return alert_table(store.table("alerts")).read().withColumnRenamed("logged_at", "started_at")
+
+
+def _stage_events(lines: DataFrame) -> DataFrame:
+    return log_records(lines, "log_id", "stage", "logged_at", "event").dropna(subset="event")
