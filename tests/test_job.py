@@ -98,6 +98,12 @@ def test_summaries_catch_up_with_a_target_that_a_stopped_run_replaced(spark, sto
     assert_same_rows(read_summaries(store).collect(), read_summaries(uninterrupted).collect())
 
 
+def test_summaries_follow_a_new_target_under_any_policy(spark, store, export):
+    run_job(spark, JobConfig(export(valid_export(200))), store)
+    results = run_job(spark, JobConfig(export(valid_export(251)), "successor"), store).tables
+    assert results == {"successor": "exported"} | dict.fromkeys(SUMMARIES, "rebuilt")
+
+
 def test_command_line(spark, export, tmp_path, capsys):
     tables = tmp_path / "tables"
     arguments = [export(valid_export()), "--folder", str(tables)]
