@@ -78,6 +78,7 @@ class Quadtree:
         They are reported in bunches, as arrays of the search ``i``, the bunch's total weight and
         its last point. The points of a bunch are also within ``radius`` of each other.
         """
+        # Each entry is one search at one square, which is given by its lowest corner.
         search = np.flatnonzero(stop > first)
         corner = np.zeros((2, len(search)), np.int64)
         for level in range(self._depth, -1, -1):
@@ -90,11 +91,14 @@ class Quadtree:
 
             keys, points, running_weight = self._level(level)
             low, high = (keys.searchsorted(self._key(corner, end[search])) for end in (first, stop))
+
+            # A small square that lies inside the disc is one bunch.
             is_tight = 2 * span**2 <= radius**2
             whole = (high > low) & is_tight & _within(np.maximum(offset, span - offset), radius)
             weight = running_weight[high[whole]] - running_weight[low[whole]]
             yield search[whole], weight, points[high[whole] - 1]
 
+            # In a square with few points, each is tested and is a bunch of its own.
             few = ~whole & (high - low <= self.LEAF_POINTS)
             sizes = (high - low)[few]
             asker = search[few].repeat(sizes)
@@ -102,6 +106,7 @@ class Quadtree:
             hit = _within(self._points[:, point] - centres[:, asker], radius)
             yield asker[hit], self._weights[point[hit]], point[hit]
 
+            # The other squares are quartered for the next level.
             many = ~whole & ~few
             quarters = np.array(list(itertools.product((0, (span + 1) // 2), repeat=2))).T
             search = search[many].repeat(4)
