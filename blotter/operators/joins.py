@@ -28,10 +28,10 @@ def salted_join(
 class LookupTable:
     """A table that is computed and measured now, and broadcast only if it has proved small."""
 
-    def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, table: DataFrame):
         row_bytes = sum(map(_uncompressed_bytes, table.schema))
         self.table, measured = materialize_and_measure(table, size=F.sum(row_bytes))
-        self.is_small = (measured["size"] or 0) <= max_broadcast_bytes
+        self.is_small = (measured["size"] or 0) <= MAX_BROADCAST_BYTES
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from blotter.operators import ordered
 from blotter.operators.components import connected_components
-from blotter.operators.joins import SALTS, LookupTable
+from blotter.operators.joins import SALTS, lookup
 from blotter.operators.proximity import Nearness, count_forerunners, link_near_incidents
 from blotter.operators.quantiles import lower_median, quantile, rank_values
 from blotter.plans.changes.history import incident_version_history, version_history
-from blotter.plans.spatial.linked_reports import group_reports
+from blotter.plans.etl.extract import extract_typed_csv
+from blotter.plans.spatial.beats import locate_in_beats
+from blotter.plans.spatial.linked_reports import group_reports, linked_report_groups
 from blotter.session import small_frame, temporary_settings
 from blotter.sources.dataset import read_incidents, read_table
 from tests.made_up import incident, incident_frame
@@ -32,15 +34,28 @@ def partition_of(edges):
     return {frozenset(nodes) for nodes in sets.values() if len(nodes) > 1}
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Sends every join down the path that it takes when its table is too large to broadcast."""
+    monkeypatch.setattr("blotter.operators.joins.MAX_BROADCAST_BYTES", -1)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_table_too_large_to_broadcast_is_joined_by_salt(spark, how):
+def test_a_table_too_large_to_broadcast_is_joined_by_salt(spark, nothing_is_small, how):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, nullif(id % 50, 7)) AS key", "id")
     table = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
-    salted = LookupTable(table, max_broadcast_bytes=100).join(rows, ["key"], "id", how)
+    salted = lookup(rows, table, ["key"], "id", how)
     assert "_salt" in physical_plan(salted)
     assert_same_rows(salted.collect(), rows.join(table, "key", how).collect())
 
 
+@pytest.mark.parametrize("query", [extract_typed_csv, linked_report_groups, locate_in_beats])
+def test_jobs_give_the_same_rows_without_broadcasts(spark, nothing_is_small, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), query, awkward_dir)
+
+
 def test_running_columns_do_not_depend_on_the_slices(spark):
     rng = random.Random(1)
     rows = [(rng.choice(["a", "a", "b", None]), n, rng.randrange(-50, 50)) for n in range(300)]
