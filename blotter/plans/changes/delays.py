@@ -35,6 +35,6 @@ def measure_delays(incidents: DataFrame, updates: DataFrame, late_days: int = 30
 
 
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`measure_delays` for the dataset's change feed."""
+    """How many days new incidents of each type take to arrive, for choosing lateness limits."""
     updates = read_table(spark, data_dir, "incident_updates")
     return measure_delays(read_incidents(spark, data_dir), updates)

@@ -82,7 +82,7 @@ def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`arrest_rates_as_known` on the first days of January to April 2026."""
+    """Arrest rates as known on the first of January to April 2026: how revisions restate them."""
     updates = read_table(spark, data_dir, "incident_updates")
     return arrest_rates_as_known(read_incidents(spark, data_dir), updates)
 

@@ -46,6 +46,6 @@ def reconcile_years(held: DataFrame, export: DataFrame) -> DataFrame:
 
 
 def reconcile_export_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`reconcile_years` for the held incidents and the dataset's export."""
+    """Which years differ between the held incidents and the export, and so need reloading."""
     export = well_formed(type_records(read_raw_records(spark, data_dir)))
     return reconcile_years(read_loaded_columns(spark, data_dir), export)

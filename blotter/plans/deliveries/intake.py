@@ -43,7 +43,7 @@ def stage_or_quarantine(files: DataFrame, staging: Table, quarantine: Table) ->
 
 
 def delivery_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`check_headers` for every delivered file."""
+    """What each delivered file's header lacks, so that desks can be told before a load fails."""
     return check_headers(read_table(spark, data_dir, "delivery_files"))
 
 

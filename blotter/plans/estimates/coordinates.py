@@ -29,5 +29,5 @@ def position_quantiles(
 
 
 def approx_coordinate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`position_quantiles` for the raw held incidents."""
+    """Each district's spread of raw latitudes and longitudes, to see where the box should lie."""
     return position_quantiles(read_incidents(spark, data_dir))

@@ -33,5 +33,5 @@ def find_counter_jumps(lines: DataFrame, min_rise_percent: int = 5) -> DataFrame
 
 
 def cleaning_counter_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`find_counter_jumps` in the dataset's logs."""
+    """The runs that dropped markedly more than their installation's run before."""
     return find_counter_jumps(read_table(spark, data_dir, "run_log"))

@@ -45,5 +45,5 @@ def monthly_stage_stats(lines: DataFrame) -> DataFrame:
 
 
 def stage_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`monthly_stage_stats` across all of the dataset's logs."""
+    """Each stage's failures and durations by month, across installations, to spot slowdowns."""
     return monthly_stage_stats(read_table(spark, data_dir, "run_log"))

@@ -52,7 +52,7 @@ def rebuild_runs(lines: DataFrame) -> DataFrame:
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`rebuild_runs` for the dataset's logs."""
+    """How each logged run ended, so that killed and silently idle runs do not go unnoticed."""
     return rebuild_runs(read_table(spark, data_dir, "run_log"))
 
 

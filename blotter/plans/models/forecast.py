@@ -51,7 +51,7 @@ def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
 
 
 def district_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`forecast_year` for 2025, from the clean held incidents."""
+    """Each district's clean incidents per month of 2025, as forecast and as they came."""
     incidents = read_incidents(spark, data_dir)
     return forecast_year(clean_columns(incidents, "district", "occurred_at"), 2025)
 

@@ -74,7 +74,7 @@ def score_oddness(incidents: DataFrame, pairings: Mapping[str, tuple[Column, Col
 
 
 def unusual_incident_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`score_oddness` on the offense, place, time and position of the held incidents."""
+    """The held incidents ranked by how oddly their offense, place, time and position combine."""
     return score_oddness(read_incidents(spark, data_dir), incident_pairings())
 
 

@@ -117,7 +117,7 @@ def fit_weights(
 
 
 def self_exciting_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`map_next_week` for the clean held incidents, on cells of 1,000 feet.
+    """Next week's expected incidents per cell of 1,000 feet, for directing patrols.
 
     A date outside the valid range is an entry error, and must not decide which week comes next.
     """

@@ -34,7 +34,7 @@ def find_contradictions(incidents: DataFrame, codes: DataFrame, beats: DataFrame
 
 
 def cross_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`find_contradictions` for the held incidents."""
+    """The held incidents whose fields cannot all be right, though each is valid by itself."""
     codes, beats = (read_table(spark, data_dir, name) for name in ("offense_codes", "beat_areas"))
     return find_contradictions(read_incidents(spark, data_dir), codes, beats)
 

@@ -40,6 +40,6 @@ def measure_drift(incidents: DataFrame) -> DataFrame:
 
 
 def type_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`measure_drift` for the clean held incidents."""
+    """How far each district's mix of clean incidents moved from one year to the next."""
     incidents = read_incidents(spark, data_dir)
     return measure_drift(clean_columns(incidents, "district", "incident_year", "primary_type"))

@@ -43,5 +43,5 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`compare_kept_and_dropped` for the held incidents."""
+    """Arrest rates of kept and dropped incidents, to show whether cleaning skews the summaries."""
     return compare_kept_and_dropped(read_incidents(spark, data_dir))

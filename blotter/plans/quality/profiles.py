@@ -91,7 +91,7 @@ def quality_by_slice(df: DataFrame, keys: Sequence[str], limits: Limits = Limits
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`profile_columns` for all 22 columns of the held incidents."""
+    """A profile of all 22 columns of the held incidents, for choosing types and limits."""
     return profile_columns(read_incidents(spark, data_dir))
 
 

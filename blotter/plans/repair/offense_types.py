@@ -46,7 +46,7 @@ def repair_types(incidents: DataFrame, known_types: Sequence[str], codes: DataFr
 
 
 def repair_primary_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`repair_types` for the held incidents."""
+    """A known type for each held incident with a dirty one, so that summaries are not split."""
     known, codes = read_known_types(spark, data_dir), read_table(spark, data_dir, "offense_codes")
     return repair_types(read_incidents(spark, data_dir), known, codes)
 

@@ -50,5 +50,5 @@ def impute_positions(incidents: DataFrame, box: BoundingBox = CITY_BOX) -> DataF
 
 
 def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`impute_positions` for the held incidents."""
+    """Their block's typical position for the held incidents that lack one, to keep them usable."""
     return impute_positions(read_incidents(spark, data_dir))

@@ -57,7 +57,7 @@ def mine_arrest_rules(
 
 
 def arrest_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`mine_arrest_rules` on offense, place, district, household and time of day."""
+    """The mixes of offense, place, district, household and time of day that favour an arrest."""
     period = day_period(F.col("occurred_at"))
     incidents = read_incidents(spark, data_dir).withColumn("day_period", period)
     return mine_arrest_rules(clean_columns(incidents, *CIRCUMSTANCES, "arrest"))

@@ -69,5 +69,5 @@ def top_blocks_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_repeat_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`repeat_intervals` for the clean held incidents, to find repeat victimisation."""
+    """How soon each block's clean incidents follow each other, to find repeat victimisation."""
     return repeat_intervals(clean_columns(read_incidents(spark, data_dir), "block", "occurred_at"))

@@ -75,13 +75,13 @@ def weekly_profile(incidents: DataFrame) -> DataFrame:
 
 
 def severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`cube_totals` for the clean held incidents. Null stands for "all"."""
+    """One table of clean totals by year, district and severity for dashboards. Null means all."""
     incidents = read_incidents(spark, data_dir)
     return cube_totals(with_severity(incidents.where(is_clean(incidents))))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`weekly_profile` for the clean held incidents, for shift planning."""
+    """When in the week clean incidents of each severity happen, for shift planning."""
     time = F.col("occurred_at")
     columns = (severity(), day_name(time).alias("day_name"), F.hour(time).alias("hour"), "arrest")
     return weekly_profile(clean_columns(read_incidents(spark, data_dir), *columns))

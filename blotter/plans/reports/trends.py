@@ -74,12 +74,12 @@ def find_spikes(
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`yearly_trends` for the clean held incidents."""
+    """Each offense type's clean incidents through the years, to see which rise and which fall."""
     incidents = read_incidents(spark, data_dir)
     return yearly_trends(clean_columns(incidents, "primary_type", "incident_year"))
 
 
 def district_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`find_spikes` for the clean held incidents, against the four weeks before."""
+    """The days on which a district had far more clean incidents than in the four weeks before."""
     day = F.col("occurred_at").cast("date").alias("day")
     return find_spikes(clean_columns(read_incidents(spark, data_dir), "district", day))

@@ -54,7 +54,7 @@ def locate(incidents: DataFrame, beats: DataFrame) -> DataFrame:
 
 
 def locate_in_beats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`locate` for the held incidents that have a point."""
+    """The beat in which each held incident's point lies, to check or supply its district."""
     return locate(read_incidents(spark, data_dir), read_table(spark, data_dir, "beat_areas"))
 
 

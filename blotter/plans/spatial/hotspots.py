@@ -85,11 +85,11 @@ def find_regions(incidents: DataFrame, times_mean: int = 2) -> DataFrame:
 
 
 def grid_hotspot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`score_cells` for the clean held incidents, on cells of 1,000 feet."""
+    """How unusually busy each 1,000-foot cell and its surroundings are, for a hot-spot map."""
     return score_cells(clean_columns(read_incidents(spark, data_dir), *grid_cell(1000)))
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`find_regions` for the clean held incidents, on cells of 500 feet."""
+    """Each year's hot spots of any shape, from cells of 500 feet and across district borders."""
     incidents = read_incidents(spark, data_dir)
     return find_regions(clean_columns(incidents, "incident_year", *grid_cell(500)))

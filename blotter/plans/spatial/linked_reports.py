@@ -39,7 +39,7 @@ def group_reports(incidents: DataFrame, max_gap: timedelta = timedelta(minutes=3
 
 
 def linked_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`group_reports` for the held incidents, uncleaned."""
+    """The held incidents, uncleaned, that describe the same event and would be counted twice."""
     return group_reports(read_incidents(spark, data_dir))
 
 
