@@ -31,6 +31,7 @@ def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
         .count()
         .withColumn("evidence", F.when(past_count > ceiling, ceiling).otherwise(past_count))
     )
+    # At most one row per month of history comes back.
     citywide = dict(monthly.dropna().groupBy("offset").sum("evidence").collect())
 
     recent_count = F.zeroifnull(F.col("evidence") * F.pow(2, offset / HALF_LIFE_MONTHS))

@@ -35,6 +35,7 @@ def export_load_job(folder: str, store: FileStore) -> StreamJob:
     quarantine = store.table("quarantine")
 
     def load_files(files: DataFrame, batch_id: int) -> None:
+        # A batch lists a bounded number of names, which the reader would take for glob patterns.
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
         with cached(type_records(open_csv(spark, paths).records)) as typed:
             year = F.col("incident_year")

@@ -157,13 +157,15 @@ def test_a_repeated_csv_export_replaces_the_earlier_one(spark, tmp_path):
     assert list(csv.reader(file.read_text().splitlines())) == [["Id", "Case Number"], ["3", "C3"]]
 
 
-def test_wall_clock_times_survive_the_database_in_any_jvm_zone(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+@pytest.mark.parametrize("mistyped_year", [1926, 202])
+def test_wall_clock_times_survive_the_database_in_any_jvm_zone(spark, zone, mistyped_year):
     zones = spark._jvm.java.util.TimeZone
     before = zones.getDefault()
-    zones.setDefault(zones.getTimeZone("America/New_York"))
+    zones.setDefault(zones.getTimeZone(zone))
     try:
-        rows = [(SKIPPED_HOUR,), (datetime(2020, 11, 1, 1, 30, 0, 7),), (datetime(1926, 1, 1),)]
-        rows.append((None,))
+        rows = [(SKIPPED_HOUR,), (datetime(2020, 11, 1, 1, 30, 0, 7),), (None,)]
+        rows.append((datetime(mistyped_year, 6, 1),))
         table = embedded_database(spark).table("times")
         table.create(small_frame(spark, rows, "time timestamp_ntz"))
         assert_same_rows(table.read().collect(), rows)
