@@ -17,10 +17,6 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
-    def make_folder(self, path: str) -> None:
-        """Create a folder and its parents, if they are absent."""
-        self._system.mkdirs(self._path(path))
-
     def subfolders(self, path: str) -> list[str]:
         """The names of the folders directly inside a folder."""
         entries = self._system.listStatus(self._path(path))
@@ -49,9 +45,18 @@ class Files:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(path)
 
-    def make_temporary_folder(self, parent: str) -> str:
-        """Create a uniquely named folder that is removed again when the application ends."""
-        path = f"{parent}/temporary-{uuid.uuid4().hex}"
-        self.make_folder(path)
-        self._system.deleteOnExit(self._path(path))
-        return path
+
+class TemporaryFolder(Files):
+    """A uniquely named folder, created now and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._own = self._path(self.path)
+        self._system.mkdirs(self._own)
+        self._system.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        """Remove the folder that this object created."""
+        self._system.delete(self._own, True)
+        self._system.cancelDeleteOnExit(self._own)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.session import temporary_settings
-from blotter.workspace import cached
+from blotter.workspace import cached, temporary_scope
 
 # State grows with the data, so it lives in RocksDB unless the session has chosen otherwise.
 STATE_SETTINGS = {
@@ -48,6 +48,6 @@ class StreamJob:
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed by computing the batch, which must happen in full, and only once.
-        with cached(self.prepare_batch(batch)) as rows:
+        with temporary_scope(), cached(self.prepare_batch(batch)) as rows:
             if rows.count():
                 self.apply_batch(rows, batch_id)

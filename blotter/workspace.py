@@ -7,14 +7,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from blotter.files import Files
+from blotter.files import TemporaryFolder
 from blotter.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
@@ -34,9 +37,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).make_temporary_folder(parent)
+    """A new, empty shared folder that lasts as long as the application or the current scope."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """Free the temporary folders that a block or function makes, as soon as it ends."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

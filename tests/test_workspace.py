@@ -1,11 +1,12 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from blotter.files import Files
-from blotter.workspace import materialize, shared_folder
+from blotter.workspace import materialize, shared_folder, temporary_folder, temporary_scope
 
 
 def session_without_shared_folder(master):
@@ -22,6 +23,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_only_the_folders_made_inside_it(spark):
+    outer = temporary_folder(spark)
+    with temporary_scope():
+        inner = temporary_folder(spark)
+        assert Path(inner).exists()
+    assert Path(outer).exists() and not Path(inner).exists()
+
+
 def test_a_local_session_gets_a_folder_of_its_own():
     assert shared_folder(session_without_shared_folder("local[2]")) == "set by the library"
 
