@@ -31,6 +31,15 @@ class Files:
         """The bytes stored under a path."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def change_suffix(self, folder: str, old: str, new: str) -> None:
+        """Give another ending to the files directly inside a folder whose names end in ``old``."""
+        for entry in self._system.listStatus(self._path(folder)):
+            path = entry.getPath()
+            if (name := path.getName()).endswith(old):
+                renamed = self._path(path.getParent(), name.removesuffix(old) + new)
+                if not self._system.rename(path, renamed):
+                    raise OSError(f"could not rename {name} in {folder}")
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path(path))) as stream:

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
-def spread_if_small(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def spread_if_small(
+    rows: DataFrame, source: DataFrame | None = None, bytes_per_core: int | None = None
+) -> DataFrame:
     """Deal rows out to all cores if they, or the ``source`` that they come from, are few bytes.
 
     A small table has too few row groups to occupy every core. A large one is not shuffled.
@@ -14,5 +16,5 @@ def spread_if_small(rows: DataFrame, source: DataFrame | None = None) -> DataFra
         return rows
     plan = (rows if source is None else source)._jdf.queryExecution().optimizedPlan()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = plan.stats().sizeInBytes() < cores * SMALL_BYTES_PER_CORE
+    is_small = plan.stats().sizeInBytes() < cores * (bytes_per_core or SMALL_BYTES_PER_CORE)
     return rows.repartition(cores) if is_small else rows
