@@ -38,6 +38,19 @@ def small_batches(
             yield batch[start:stop]
 
 
+def by_size(items: Iterable, size: Callable, max_bytes: int = SLICE_BYTES) -> Iterator[list]:
+    """Gather items into lists, each of which ends with the item that fills ``max_bytes``."""
+    gathered, total = [], 0
+    for item in items:
+        gathered.append(item)
+        total += size(item)
+        if total >= max_bytes:
+            yield gathered
+            gathered, total = [], 0
+    if gathered:
+        yield gathered
+
+
 def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of a batch as tuples."""
     return zip(*(column.to_pylist() for column in batch.columns))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from blotter.llm.batches import changes, equal_stretches, ranges, rows_of, small_batches
+from blotter.llm.batches import by_size, changes, equal_stretches, ranges, rows_of, small_batches
 
 CHUNK_BYTES = 2 * 1024 * 1024
 SORTED_AT_ONCE = 1 << 16
@@ -63,18 +63,13 @@ class Spans(NamedTuple):
 
 def chunks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[list[tuple[int, int, bytes]]]:
     """Regroup ``(doc_id, start, data)`` rows into bounded lists that hold every window once."""
-    chunk, size = [], 0
-    for batch in small_batches(batches, "data"):
-        for doc_id, start, data in rows_of(batch):
-            for at in range(0, len(data) - width + 1, CHUNK_BYTES):
-                part = data[at : at + CHUNK_BYTES + width - 1]
-                chunk.append((doc_id, start + at, part))
-                size += len(part)
-                if size >= CHUNK_BYTES:
-                    yield chunk
-                    chunk, size = [], 0
-    if chunk:
-        yield chunk
+    parts = (
+        (doc_id, start + at, data[at : at + CHUNK_BYTES + width - 1])
+        for batch in small_batches(batches, "data")
+        for doc_id, start, data in rows_of(batch)
+        for at in range(0, len(data) - width + 1, CHUNK_BYTES)
+    )
+    return by_size(parts, lambda part: len(part[-1]), CHUNK_BYTES)
 
 
 def cut_into_runs(
