@@ -31,6 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         on_mismatch=options.on_mismatch,
         partial_export=options.partial_export,
         lenient=options.lenient,
+        multiline=options.multiline,
         ignore_meridiem=options.ignore_meridiem,
         dry_run=options.dry_run,
     )
@@ -77,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("--partial-export", action="store_true", help="refuse unknown types, not absent ones")
     add("--lenient", action="store_true", help="read bad values as nulls instead of stopping")
+    add("--multiline", action="store_true", help="let quoted fields hold line breaks")
     add("--ignore-meridiem", action="store_true", help="take hours as written, without AM/PM")
     add("--dry-run", action="store_true", help="read and validate, but write no table")
     return parser

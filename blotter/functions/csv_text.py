@@ -41,6 +41,7 @@ _FIELD = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)'
 _FIELD_OF_LINE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:{_BYTE_ORDER_MARK})?+(?!\r?\n|\z)({_FIELD_OF_LINE}(?:,{_FIELD_OF_LINE})*+)"
 _OPEN_LINE = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_CONTINUATION = rf'\A{_INSIDE_QUOTES}(?:\z|",|"\r?\z)'
 
 _DIGITS = r"\A\d++\z"
 _DEGREES = r"\A-?(?:\d++\.?\d*+|\.\d++)\z"
@@ -72,14 +73,14 @@ def header_names(header: Column) -> Column:
     return F.coalesce(F.transform(fields, undouble_quotes), F.array())
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line holds an odd number of double quotes."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line leaves a quoted field open. Only a quote at a field's start opens one."""
+    return F.regexp_replace(line, _BYTE_ORDER_MARK, "").rlike(_OPEN_LINE)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line opens a quoted field that goes on in the next line."""
-    return has_odd_quotes(line) & line.rlike(_OPEN_LINE)
+def can_continue_quotes(line: Column) -> Column:
+    """Whether a line can carry on an open quoted field: it closes it properly, or not at all."""
+    return line.rlike(_CONTINUATION)
 
 
 def is_present(text: Column) -> Column:

@@ -85,7 +85,7 @@ def reload_extract_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean held incidents by year, and reload the years of the dataset's export."""
     target = FileStore.fresh(spark, "reload").table(TARGET_TABLE, partition_by="incident_year")
     target.create(clean(read_loaded_columns(spark, data_dir)))
-    records = open_csv(spark, restore_export(spark, data_dir)).records
+    records = open_csv(spark, *restore_export(spark, data_dir)).records
     return reload_years(target, clean(well_formed(type_records(records))))
 
 

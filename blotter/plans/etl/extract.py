@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.csv_text import parse_value, split_fields
 from blotter.operators.enrichment import with_calendar_fields
 from blotter.plans.etl.runs import empty_if_rejected
-from blotter.schema import EXTRACTED_SCHEMA
+from blotter.schema import EXTRACTED_SCHEMA, LOADED_COLUMNS
 from blotter.sources.csv_files import read_csv
 from blotter.sources.csv_records import type_records, well_formed
 from blotter.sources.export_lines import read_raw_records, restore_export
@@ -14,7 +15,7 @@ from blotter.sources.export_lines import read_raw_records, restore_export
 @empty_if_rejected(EXTRACTED_SCHEMA)
 def extract_typed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the export's CSV files, typed, with its month, weekday and hour."""
-    return with_calendar_fields(read_csv(spark, restore_export(spark, data_dir)))
+    return with_calendar_fields(read_csv(spark, *restore_export(spark, data_dir)))
 
 
 def hours_ignoring_meridiem(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +23,17 @@ def hours_ignoring_meridiem(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Older loaders dropped AM/PM. This reconciles their tables with those loaded since.
     """
-    records = well_formed(type_records(read_raw_records(spark, data_dir)))
-    hour_as_written = (F.col("hour") + 11) % 12 + 1
+    records = read_raw_records(spark, data_dir)
+    date_field = F.col("layout.indexes")[LOADED_COLUMNS.index("occurred_at")]
+    date_text = F.get(split_fields(F.col("record")), date_field)
+    as_written = parse_value(date_text, "timestamp_ntz", ignore_meridiem=True)
     return (
-        records.where(F.col("occurred_at").isNotNull())
-        .groupBy("incident_year", F.hour("occurred_at").alias("hour"))
+        well_formed(type_records(records.withColumn("legacy", as_written)), "legacy")
+        .where(F.col("occurred_at").isNotNull())
+        .groupBy(
+            "incident_year",
+            F.hour("occurred_at").alias("hour"),
+            F.hour("legacy").alias("legacy_hour"),
+        )
         .agg(F.count("*").alias("records"))
-        .select("incident_year", "hour", hour_as_written.alias("legacy_hour"), "records")
     )

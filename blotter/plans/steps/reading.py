@@ -15,7 +15,7 @@ from blotter.sources.export_lines import read_raw_records, restore_export
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded columns of the export's CSV files as text, with nulls for missing values."""
-    fields = bind_fields(open_csv(spark, restore_export(spark, data_dir)).records)
+    fields = bind_fields(open_csv(spark, *restore_export(spark, data_dir)).records)
     texts = (parse_value(F.col(name), "string").alias(name) for name in LOADED_COLUMNS)
     return fields.select(*texts)
 

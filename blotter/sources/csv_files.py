@@ -1,19 +1,21 @@
 """Reads CSV exports from files, binding the columns of each file by its own header.
 
-Files of any size are read in parallel splits, even if quoted fields hold line breaks. A first,
-cheap pass over the lines finds each file's header and whether any of its records span lines.
+Files of any size are read in parallel splits. By default every line is one record, so a broken line
+never harms another. Quoted fields that hold line breaks need ``multiline``.
 """
 
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.csv_text import ends_inside_quotes, has_odd_quotes
+from blotter.functions.csv_text import can_continue_quotes, ends_inside_quotes
 from blotter.operators.joins import lookup
-from blotter.operators.ordered import id_slice, sum_before, with_running
+from blotter.operators.ordered import Running, id_slice, max_before, sum_before, with_running
 from blotter.schema import LOADED_COLUMNS, LOADED_FIELDS
+from blotter.session import temporary_settings
 from blotter.sources.csv_records import (
     FAULTS,
     Fault,
@@ -23,8 +25,11 @@ from blotter.sources.csv_records import (
 )
 from blotter.workspace import materialize, materialize_and_measure
 
-# Quotes that seem to enclose more than this are broken, and their lines stay separate records.
-MAX_RECORD_BYTES = 64 * 1024 * 1024
+# Of a larger file, only the beginning is read to find the header. Smaller ones share a task.
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+_ONE_TASK_PER_FILE = dict.fromkeys(
+    ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "1t"
+)
 
 
 class CsvFiles(NamedTuple):
@@ -34,16 +39,17 @@ class CsvFiles(NamedTuple):
     absent_columns: list[str]
 
 
-def open_csv(spark: SparkSession, paths: str | Sequence[str]) -> CsvFiles:
+def open_csv(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False) -> CsvFiles:
     """Find the records of a file, folder, glob or list of files, each with its ``file``.
 
-    Exact repeats of a file's header line, as in concatenated exports, are headers too.
+    Exact repeats of a file's header line, as in concatenated exports, are headers too. With
+    ``multiline`` a quoted field may span lines, which costs a few passes over the files that have
+    one. A quote that is never properly closed still spoils only its own line.
     """
     lines = _read_lines(spark, paths)
-    files, facts = _describe_files(lines)
-    if facts["spans_lines"]:
-        lines = materialize(_join_continued_lines(lines, files))
-        files, facts = _describe_files(lines)
+    if multiline:
+        lines = materialize(_join_continued_lines(lines.drop("file_size")))
+    files, facts = _describe_files(lines if multiline else _leading_lines(lines))
 
     lines = lines.where(_has_content())
     if facts["lowest_header"] == facts["highest_header"]:
@@ -64,14 +70,17 @@ def open_csv(spark: SparkSession, paths: str | Sequence[str]) -> CsvFiles:
 
 
 def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], ignore_meridiem: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    multiline: bool = False,
+    ignore_meridiem: bool = False,
 ) -> DataFrame:
     """The 17 loaded columns of an export, typed.
 
     Raises :class:`MalformedRecordError`, naming the column, before any row is handed out. For a
     lenient read, pass the records of :func:`open_csv` to ``type_records``.
     """
-    export = open_csv(spark, paths)
+    export = open_csv(spark, paths, multiline)
     records = type_records(export.records, ignore_meridiem).select(*LOADED_COLUMNS, "fault")
     typed, faults = materialize_and_measure(records, **fault_measures())
     require_well_formed(**faults)
@@ -97,12 +106,17 @@ def _read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
     return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_id"),
+        _line_id(),
         F.col("value").alias("line"),
     )
 
 
+def _line_id() -> Column:
+    return F.monotonically_increasing_id().alias("line_id")
+
+
 def _has_content() -> Column:
     return ~F.col("line").isin("", "\r")
 
@@ -112,22 +126,29 @@ def _without_line_end(column: str) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _leading_lines(lines: DataFrame) -> DataFrame:
+    """Lines among which is the first of every file, found without reading a large file through."""
+    spark, is_large = lines.sparkSession, F.col("file_size") > SMALL_FILE_BYTES
+    with temporary_settings(spark, _ONE_TASK_PER_FILE):
+        large_files = lines.withColumn("line_id", F.lit(0)).where(is_large & _has_content()).rdd
+        if not large_files.getNumPartitions():
+            return lines
+    # DataFrames have no way to stop each task after its first row.
+    firsts = large_files.mapPartitions(lambda rows: itertools.islice(rows, 1))
+    small_files = lines.drop("line_id").where(~is_large).select("*", _line_id())
+    return small_files.unionByName(spark.createDataFrame(firsts, lines.schema))
+
+
 def _describe_files(lines: DataFrame) -> tuple[DataFrame, dict]:
     """One row per file with its header, and a few facts about all files together."""
-    # With collect_set among the aggregates Spark hashes the files instead of sorting their lines.
-    openings = F.collect_set(ends_inside_quotes(F.col("line")))
     files = (
         lines.where(_has_content())
         .groupBy("file")
-        .agg(
-            F.min_by("line", F.struct("split", "line_id")).alias("header"),
-            F.array_contains(openings, True).alias("spans_lines"),
-        )
+        .agg(F.min_by("line", F.struct("split", "line_id")).alias("header"))
         .withColumn("layout", header_layout(_without_line_end("header")))
     )
     return materialize_and_measure(
         files,
-        spans_lines=F.max("spans_lines"),
         lowest_header=F.min("header"),
         highest_header=F.max("header"),
         width=F.min("layout.width"),
@@ -136,34 +157,52 @@ def _describe_files(lines: DataFrame) -> tuple[DataFrame, dict]:
     )
 
 
-def _join_continued_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Make one row of the lines of each record.
-
-    In a file whose records span lines, the lines with an odd number of quotes take turns in
-    opening and closing such a record, so a running count of them tells where each line belongs.
-    """
-    flagged = lookup(lines, files.select("file", "spans_lines"), ["file"], spread_by="line")
-    turns = (F.col("spans_lines") & has_odd_quotes(F.col("line"))).cast("int")
-    counted = with_running(
-        materialize(flagged.select(*lines.columns, turns.alias("turns"))),
-        ["file"],
-        ["split", "line_id"],
-        F.struct("split", id_slice("line_id").alias("ids")),
-        turns_before=sum_before(F.col("turns")),
-    )
-    is_part = (F.col("turns_before") % 2 == 1) | (F.col("turns") == 1)
-    parts = counted.where(is_part).withColumn("span", F.shiftright("turns_before", 1))
-
-    oversized = (
-        parts.groupBy("file", "span")
-        .agg((F.sum(F.octet_length("line") + 1) > MAX_RECORD_BYTES).alias("oversized"))
-        .where("oversized")
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Make one row of the lines of each record whose quotes are properly closed."""
+    flagged, measured = materialize_and_measure(
+        lines.withColumn("opens", ends_inside_quotes(F.col("line"))), openings=F.count_if("opens")
     )
-    pieces = F.col("pieces")
+    if not measured["openings"]:
+        return flagged.drop("opens")
+    spanning = flagged.where("opens").select("file", F.lit(True).alias("spans_lines")).distinct()
+    flagged = lookup(flagged, spanning, ["file"], spread_by="line_id")
+    numbered = _number_records(flagged.where("spans_lines"))
+
+    is_part, pieces = F.col("opens") | F.col("continues"), F.col("pieces")
+    closed = numbered.where("continues AND NOT stays").selectExpr("file", "record", "true AS closed")
     joined = (
-        lookup(parts, oversized, ["file", "span"], spread_by="line_id")
-        .groupBy("file", "span", F.when(F.col("oversized"), F.col("line_id")))
+        lookup(numbered.where(is_part), closed, ["file", "record"], spread_by="line_id")
+        .groupBy("file", "record", F.when(F.isnull("closed"), F.col("line_id")))
         .agg(F.sort_array(F.collect_list(F.struct("split", "line_id", "line"))).alias("pieces"))
         .select("file", pieces[0]["split"], pieces[0]["line_id"], F.array_join("pieces.line", "\n"))
     )
-    return counted.where(~is_part).select(*lines.columns).union(joined)
+    single = numbered.where(~is_part).select(*lines.columns)
+    return flagged.where(F.isnull("spans_lines")).select(*lines.columns).union(single).union(joined)
+
+
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Add each line's ``record``, and whether it ``continues`` a quoted field of the line before.
+
+    A line ends inside quotes if it ``opens`` them, or, had it begun inside, if it ``stays`` there.
+    Where the two agree, the line settles the state. Any other keeps or flips it. So the state
+    follows from the last settling line and a count of flips, and no task reads a file in order.
+    """
+
+    def running(rows: DataFrame, **columns: Running) -> DataFrame:
+        in_slices = F.struct("split", id_slice("line_id").alias("ids"))
+        return with_running(materialize(rows), ["file"], ["split", "line_id"], in_slices, **columns)
+
+    opens, stays, fits = F.col("opens"), F.col("stays"), can_continue_quotes(F.col("line"))
+    read_from_inside = ends_inside_quotes(F.concat(F.lit('"'), "line"))
+    lines = lines.withColumn("stays", F.when(fits, read_from_inside).otherwise(opens))
+    lines = running(lines, flips=sum_before((opens & ~stays).cast("int")))
+
+    flipped = F.col("flips") % 2 == 1
+    settling = F.when(opens == stays, F.struct("split", "line_id", (opens != flipped).alias("state")))
+    lines = running(lines, settled=max_before(settling))
+
+    begins_inside = F.coalesce("settled.state", F.lit(False)) != flipped
+    starts_record = (~F.col("continues")).cast("int")
+    lines = lines.withColumn("continues", begins_inside & fits).drop("flips", "settled")
+    lines = running(lines, record=sum_before(starts_record))
+    return materialize(lines.withColumn("record", F.col("record") + starts_record))

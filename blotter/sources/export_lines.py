@@ -1,9 +1,12 @@
 """A CSV export kept as a table of lines, in which line 1 of each ``file_id`` is the header.
 
-A file whose first line is not in the table is taken to have the published header.
+A file whose first line is not in the table is taken to have the published header, with a warning.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import floor_div
@@ -17,12 +20,25 @@ from blotter.workspace import temporary_folder
 PUBLISHED_HEADER = ",".join(field.header for field in FIELDS)
 LINES_PER_FILE = 100_000
 
+log = logging.getLogger(__name__)
+
+
+class RestoredExport(NamedTuple):
+    """A folder of CSV files, and whether some record in them really holds a line break."""
+
+    folder: str
+    multiline: bool
+
 
 def raw_records(lines: DataFrame) -> DataFrame:
     """The raw records with their ``line_id``, straight from the table."""
-    files = _with_header(lines.select("file_id").distinct(), lines)
-    layouts = files.select("file_id", header_layout(F.col("header")))
+    files = lines.select("file_id").distinct().join(_headers(lines), "file_id", "left")
+    seen = Observation()
+    layouts = files.observe(seen, F.count_if(F.isnull("header")).alias("supplied_headers")).select(
+        "file_id", header_layout(F.coalesce("header", F.lit(PUBLISHED_HEADER)))
+    )
     records = lookup(spread_if_small(_record_lines(lines)), layouts, ["file_id"], "line_id")
+    _warn_if(seen.get["supplied_headers"])
     return records.select("line_id", F.col("line_text").alias("record"), "layout")
 
 
@@ -31,35 +47,49 @@ def read_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_records(read_table(spark, data_dir, "extract_lines"))
 
 
-def write_csv_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+def write_csv_files(
+    lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE
+) -> RestoredExport:
     """Restore the export as CSV files. A long file comes in headed parts, written in parallel."""
     lines = lines.withColumn("part", floor_div(F.col("line_no"), lines_per_file))
     records = _record_lines(lines).select("file_id", "part", "line_no", "line_text")
-    parts = _with_header(lines.select("file_id", "part").distinct(), lines)
+    parts = lines.select("file_id", "part").distinct().join(_headers(lines), "file_id", "left")
     # The header alone ends in CRLF, so a record with the same text is still read as a record.
-    headers = parts.select("file_id", "part", F.lit(1), F.concat("header", F.lit("\r")))
+    header = F.concat(F.coalesce("header", F.lit(PUBLISHED_HEADER)), F.lit("\r"))
+    # A header that had to be supplied is line 0.
+    headers = parts.select("file_id", "part", F.isnotnull("header").cast("int"), header)
+    seen = Observation()
     (
         records.union(headers)
         .repartition("file_id", "part")
+        .observe(
+            seen,
+            F.count_if(F.col("line_text").contains("\n")).alias("line_breaks"),
+            F.count_if(F.col("line_no") == 0).alias("supplied_headers"),
+        )
         .sortWithinPartitions("file_id", "part", "line_no")
         .drop("line_no")
         .write.partitionBy("file_id", "part")
         .mode("append")
         .text(folder)
     )
+    _warn_if(seen.get["supplied_headers"])
+    return RestoredExport(folder, seen.get["line_breaks"] > 0)
 
 
-def restore_export(spark: SparkSession, data_dir: str) -> str:
-    """Restore the dataset's export as CSV files in a temporary shared folder, and name it."""
-    folder = temporary_folder(spark)
-    write_csv_files(read_table(spark, data_dir, "extract_lines"), folder)
-    return folder
+def restore_export(spark: SparkSession, data_dir: str) -> RestoredExport:
+    """Restore the dataset's export as CSV files in a temporary shared folder."""
+    return write_csv_files(read_table(spark, data_dir, "extract_lines"), temporary_folder(spark))
 
 
-def _with_header(files: DataFrame, lines: DataFrame) -> DataFrame:
+def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.where(F.col("line_no") == 1)
-    headers = first_lines.groupBy("file_id").agg(F.min_by("line_text", "line_id").alias("header"))
-    return files.join(headers, "file_id", "left").fillna(PUBLISHED_HEADER, "header")
+    return first_lines.groupBy("file_id").agg(F.min_by("line_text", "line_id").alias("header"))
+
+
+def _warn_if(supplied_headers: int) -> None:
+    if supplied_headers:
+        log.warning("a file of the export has no header; assuming the published column order")
 
 
 def _record_lines(lines: DataFrame) -> DataFrame:

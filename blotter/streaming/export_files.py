@@ -22,7 +22,7 @@ from blotter.workspace import cached
 MAX_FILES_PER_BATCH = 10_000
 
 
-def export_load_job(folder: str, store: FileStore) -> StreamJob:
+def export_load_job(folder: str, store: FileStore, multiline: bool = False) -> StreamJob:
     """Append each clean, labelled row of new files once, and quarantine malformed records.
 
     The stream carries only the names of new files. Their contents go through the batch reader,
@@ -37,7 +37,7 @@ def export_load_job(folder: str, store: FileStore) -> StreamJob:
     def load_files(files: DataFrame, batch_id: int) -> None:
         # A batch lists a bounded number of names, which the reader would take for glob patterns.
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
-        with cached(type_records(open_csv(spark, paths).records)) as typed:
+        with cached(type_records(open_csv(spark, paths, multiline).records)) as typed:
             year = F.col("incident_year")
             faults, *years = typed.agg(F.count("fault"), F.min(year), F.max(year)).first()
             if faults:
@@ -60,5 +60,6 @@ def export_load_job(folder: str, store: FileStore) -> StreamJob:
 def stream_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export's CSV files into a new target table, and return it."""
     store = FileStore.fresh(spark, "stream-load")
-    export_load_job(restore_export(spark, data_dir), store).drain()
+    folder, multiline = restore_export(spark, data_dir)
+    export_load_job(folder, store, multiline).drain()
     return store.table(TARGET_TABLE).read()

@@ -8,12 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from blotter.plans.changes.new_export import reload_extract_years
+from blotter.plans.etl.job import JobConfig, run_job
+from blotter.plans.steps.reading import csv_scan
 from blotter.session import small_frame, temporary_settings
 from blotter.sources import csv_files
 from blotter.sources.csv_files import open_csv, read_csv
 from blotter.sources.csv_records import MalformedRecordError, malformed, type_records, well_formed
 from blotter.sources.deliveries import delivered_records
 from blotter.sources.export_lines import raw_records, write_csv_files
+from blotter.streaming.export_files import stream_extract_load
 from tests.made_up import (
     BYTE_ORDER_MARK,
     HEADERS,
@@ -24,6 +28,8 @@ from tests.made_up import (
     incident,
     loaded_frame,
     table_frame,
+    valid_export,
+    write_dataset,
 )
 from tests.support import assert_same_rows
 
@@ -36,11 +42,14 @@ def write(folder, **files):
     return str(folder)
 
 
-def assert_reads_as(spark, folder, rows):
-    assert_same_rows(read_csv(spark, folder).collect(), loaded_frame(spark, rows).collect())
+def assert_reads_as(spark, folder, rows, multiline=False):
+    read = read_csv(spark, folder, multiline)
+    assert_same_rows(read.collect(), loaded_frame(spark, rows).collect())
 
 
-def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("small_file_bytes", [csv_files.SMALL_FILE_BYTES, 300])
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path, monkeypatch, small_file_bytes):
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", small_file_bytes)
     rows = [incident(n, description='a "b", c\\') for n in range(4)]
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(csv_file(rows[3:]).encode()))
     folder = write(
@@ -62,7 +71,7 @@ def test_records_that_span_lines_survive_being_split(spark, tmp_path, line_end):
     folder = write(tmp_path, spanning=csv_file(rows, [*HEADERS, "two\nlines"], line_end))
     with temporary_settings(spark, TINY_SPLITS):
         assert spark.read.text(folder).rdd.getNumPartitions() > 20
-        assert_reads_as(spark, folder, rows)
+        assert_reads_as(spark, folder, rows, multiline=True)
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -75,24 +84,43 @@ def test_any_text_survives_both_readers(spark, tmp_path_factory, rows, quoting):
     csv.writer(text, quoting=quoting).writerows([("Description", "Block", "IUCR"), *rows])
     folder = write(tmp_path_factory.mktemp("csv"), texts=text.getvalue())
     delivery = small_frame(spark, [(1, text.getvalue())], "delivery_id bigint, file_text string")
-    for typed in (type_records(open_csv(spark, folder).records), delivered_records(delivery)):
+    from_files = type_records(open_csv(spark, folder, multiline=True).records)
+    for typed in (from_files, delivered_records(delivery)):
         read = typed.select("description", "block", "iucr").fillna("")
         assert_same_rows(read.collect(), rows)
 
 
-def test_a_stray_quote_is_plain_text(spark, tmp_path):
-    stray = csv_file([incident(1, description="5@ PIPE"), incident(2)]).replace("@", '"')
-    folder = write(tmp_path, stray=stray, spanning=csv_file([incident(3, block="a\nb")]))
-    rows = [incident(1, description='5" PIPE'), incident(2), incident(3, block="a\nb")]
-    assert_reads_as(spark, folder, rows)
+def test_a_stray_quote_is_plain_text_also_beside_a_quoted_line_break(spark, tmp_path):
+    rows = [incident(n) for n in range(40)]
+    rows[3]["description"] = rows[20]["block"] = "12@ KNIFE"
+    rows[20]["description"] = rows[35]["block"] = "a\nb"
+    folder = write(tmp_path, both=csv_file(rows).replace("@", '"'))
+    rows[3]["description"] = rows[20]["block"] = '12" KNIFE'
+    assert_reads_as(spark, folder, rows, multiline=True)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_quote_that_never_closes_spoils_only_its_line(spark, tmp_path, multiline):
+    def broken(location):
+        records = (csv_record(incident(n, location_text=location)) for n in range(20))
+        return "\n".join([csv_line(HEADERS), '0,"never closed', *records])
+
+    folder = write(tmp_path, with_later_quotes=broken("(41.75, -87.75)"), without=broken("here"))
+    typed = type_records(open_csv(spark, folder, multiline).records)
+    assert malformed(typed).collect() == [('0,"never closed', "field_count", None)] * 2
+    assert well_formed(typed).count() == 40
 
 
-def test_a_quote_that_never_closes_does_not_swallow_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 1000)
-    lines = [csv_line(HEADERS), '0,"never closed', *(csv_record(incident(n)) for n in range(20))]
-    typed = type_records(open_csv(spark, write(tmp_path, broken="\n".join(lines))).records)
-    assert malformed(typed).collect() == [('0,"never closed', "field_count", None)]
-    assert well_formed(typed).count() == 20
+def test_a_cut_line_costs_no_other_record_in_any_load(spark, store, tmp_path):
+    lines = csv_file(valid_export(200)).splitlines()
+    lines[20] = lines[20][:-5]
+    data_dir = write_dataset(tmp_path / "dataset", extract_lines=export_lines(lines))
+    assert csv_scan(spark, data_dir).count() == 200
+    assert stream_extract_load(spark, data_dir).count() == 200
+    assert reload_extract_years(spark, data_dir).first().rows_after == 200
+    (tmp_path / "cut.csv").write_text("\n".join(lines))
+    run_job(spark, JobConfig(str(tmp_path / "cut.csv"), lenient=True), store)
+    assert store.table("crimes").shape().rows == 200
 
 
 @pytest.mark.parametrize(
@@ -125,9 +153,10 @@ def test_a_long_export_is_restored_in_headed_parts(spark, tmp_path):
     assert_reads_as(spark, str(tmp_path), rows)
 
 
-def test_lines_whose_header_was_lost_are_read_in_the_published_order(spark, tmp_path):
+def test_lines_whose_header_was_lost_are_read_in_the_published_order(spark, tmp_path, caplog):
     rows = [incident(1), incident(2)]
     lines = table_frame(spark, "extract_lines", export_lines(csv_file(rows).splitlines())[1:])
     write_csv_files(lines, str(tmp_path))
     assert_reads_as(spark, str(tmp_path), rows)
     assert well_formed(type_records(raw_records(lines))).count() == 2
+    assert caplog.text.count("has no header") == 2
