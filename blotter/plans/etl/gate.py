@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.validation import DateRange, Report, Rule, ValidationError, gate
 from blotter.session import small_frame
-from blotter.sources.dataset import read_limits, read_loaded_columns
+from blotter.sources.dataset import read_limits, read_loaded_columns, stored_columns
 
 
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +18,9 @@ def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_limits(spark, data_dir).rules()
     verdicts = []
     for source in ("incidents", "incident_updates"):
+        rows = read_loaded_columns(spark, data_dir, source)
         try:
-            report = gate(read_loaded_columns(spark, data_dir, source), rules)
+            report = gate(rows, rules, offered=stored_columns(spark, data_dir, source))
         except ValidationError as error:
             report = error.report
         verdicts.extend((source, *verdict) for verdict in _verdicts(report, rules))

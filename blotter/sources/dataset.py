@@ -21,9 +21,6 @@ TABLE_SCHEMAS = {
     "beat_areas": "beat bigint, district smallint, corners array<struct<x: bigint, y: bigint>>",
 }
 
-# The known types become literals in query plans, so a list of implausible length is refused.
-MAX_KNOWN_TYPES = 1000
-
 MAX_BATCH_BYTES = 256 * 1024**3
 # By default a file stream ignores files that are a week older than the newest it has seen.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
@@ -34,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns that a table's files really have. :func:`read_table` fills in the others."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").columns
+
+
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held incidents: typed, but neither validated nor cleaned."""
     return read_table(spark, data_dir, "incidents")
@@ -45,10 +47,8 @@ def read_loaded_columns(spark: SparkSession, data_dir: str, name: str = "inciden
 
 
 def read_known_types(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
-    """The vocabulary of offense types, in code point order."""
-    rows = read_table(spark, data_dir, "known_types").take(MAX_KNOWN_TYPES + 1)
-    if len(rows) > MAX_KNOWN_TYPES:
-        raise ValueError(f"known_types lists more than {MAX_KNOWN_TYPES} offense types")
+    """The vocabulary of offense types, a list that does not grow, in code point order."""
+    rows = read_table(spark, data_dir, "known_types").collect()
     return tuple(sorted(row.primary_type for row in rows))
 
 

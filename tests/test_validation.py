@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from blotter.operators.validation import (
@@ -16,7 +17,9 @@ from blotter.operators.validation import (
     validate,
 )
 from blotter.preset import EXPORT_DAY, FIRST_DAY
-from tests.made_up import NAN, incident, loaded_frame, valid_export
+from blotter.plans.etl.gate import validation_gate
+from blotter.plans.steps.checking import check_domain_coverage
+from tests.made_up import NAN, incident, loaded_frame, valid_export, write_dataset
 
 SECOND = timedelta(seconds=1)
 DATES = DateRange(FIRST_DAY, EXPORT_DAY)
@@ -65,3 +68,18 @@ def test_an_absent_column_fails_the_rules_that_need_it(spark):
 
 def test_a_partial_export_need_not_hold_every_type(spark):
     gate(loaded_frame(spark, [incident(1)]), Limits().rules(partial_export=True))
+
+
+def test_the_gate_sees_a_column_that_the_files_lack(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, incidents=valid_export())
+    path = f"{data_dir}/incidents.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("block"), path)
+    stopping = validation_gate(spark, data_dir).where("stops_run AND source = 'incidents'")
+    assert stopping.select("rule", "failures").collect() == [("required_column", 1)]
+
+
+def test_a_long_list_of_known_types_is_accepted(spark, tmp_path):
+    types = [{"primary_type": f"TYPE {n}"} for n in range(1000)] + [{"primary_type": "THEFT"}]
+    data_dir = write_dataset(tmp_path, incidents=valid_export(), known_types=types)
+    findings = check_domain_coverage(spark, data_dir).collect()
+    assert (len(findings), sum(finding.passed for finding in findings)) == (1001, 1)
