@@ -31,12 +31,12 @@ class Files:
         """The bytes stored under a path."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def change_suffix(self, folder: str, old: str, new: str) -> None:
-        """Give another ending to the files directly inside a folder whose names end in ``old``."""
+    def change_suffix(self, folder: str, old: str, new: str, prefix: str = "") -> None:
+        """Rename the files directly inside a folder whose names end in ``old``."""
         for entry in self._system.listStatus(self._path(folder)):
             path = entry.getPath()
             if (name := path.getName()).endswith(old):
-                renamed = self._path(path.getParent(), name.removesuffix(old) + new)
+                renamed = self._path(path.getParent(), prefix + name.removesuffix(old) + new)
                 if not self._system.rename(path, renamed):
                     raise OSError(f"could not rename {name} in {folder}")
 
@@ -55,17 +55,25 @@ class Files:
             raise FileExistsError(path)
 
 
-class TemporaryFolder(Files):
-    """A uniquely named folder, created now and removed at the latest when the application ends."""
+class OwnFolder(Files):
+    """A uniquely named folder that is created now, and that only this object can remove."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, parent)
-        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.name = prefix + uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
         self._own = self._path(self.path)
         self._system.mkdirs(self._own)
-        self._system.deleteOnExit(self._own)
 
     def remove(self) -> None:
         """Remove the folder that this object created."""
         self._system.delete(self._own, True)
         self._system.cancelDeleteOnExit(self._own)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "temporary-")
+        self._system.deleteOnExit(self._own)

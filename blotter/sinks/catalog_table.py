@@ -1,20 +1,33 @@
-"""Tables in Spark's catalog."""
+"""Tables in Spark's catalog, with all-or-nothing writes.
 
+The catalog can neither swap two tables nor append to one in a single step, but it can change a
+view. So each write becomes a managed table of its own, a *part*, and the name that readers use is a
+view over the current parts. A stop at any point leaves the old view or the new one.
+"""
+
+import re
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.columns import quoted
-from blotter.sinks.tables import Table
+from blotter.sinks.tables import Store, Table, aligned, new_load_id
+
+MAX_PARTS = 32
+
+# The parts that this run has made. No others are ever dropped.
+_own_parts: set[str] = set()
 
 
 @dataclass(frozen=True)
 class CatalogTable(Table):
-    """A managed table in the session's default format.
+    """A view over parts in the session's default format. It has one writer at a time.
 
-    New contents are written under a staging name and renamed into place; a replaced table is set
-    aside under another name. An append is as atomic as the table's format makes it.
+    Superseded parts of the same run are dropped, and :meth:`unused_parts` lists any others. A plain
+    table of the same name can be read, but is never changed.
     """
 
     spark: SparkSession
@@ -27,32 +40,68 @@ class CatalogTable(Table):
     def read(self) -> DataFrame:
         return self.spark.table(self._identifier(self.name))
 
-    def create(self, df: DataFrame) -> None:
-        self._rename(self._stage(df), self.name)
+    def load_id(self) -> str:
+        return "".join(re.findall(r"/\* load (\w+) \*/", self._definition())[:1])
 
-    def append(self, df: DataFrame) -> None:
-        df.write.mode("append").saveAsTable(self._identifier(self.name))
+    @contextmanager
+    def staged(self, df: DataFrame) -> Iterator[Callable[[str], None]]:
+        earlier, part = self._parts(), self._write(df)
+        yield lambda load_id: self._publish(earlier, [part], load_id)
 
-    def overwrite(self, df: DataFrame) -> None:
-        staging = self._stage(df)
-        if self.exists():
-            self._rename(self.name, f"{self.name}_replaced_{uuid.uuid4().hex}")
-        self._rename(staging, self.name)
-
-    def _stage(self, df: DataFrame) -> str:
-        staging = f"{self.name}_staging_{uuid.uuid4().hex}"
-        df.write.saveAsTable(self._identifier(staging))
-        return staging
-
-    def _rename(self, old: str, new: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._identifier(old)} RENAME TO {self._identifier(new)}")
+    def append(self, df: DataFrame) -> None:
+        earlier = self._parts()
+        parts = [*earlier, self._write(aligned(df, self.read().schema) if earlier else df)]
+        self._publish(earlier, parts, new_load_id())
+        if len(parts) > MAX_PARTS:
+            gathered = self._write(self.spark.sql(self._union(parts[1:], load_id="")))
+            self._publish(parts, [parts[0], gathered], self.load_id())
+
+    def unused_parts(self) -> list[str]:
+        """The tables of superseded and unfinished writes, for a retention job to drop."""
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
+        own = {row.tableName for row in listed if self._part_name.fullmatch(row.tableName)}
+        return sorted(own - set(self._parts()))
+
+    @property
+    def _part_name(self) -> re.Pattern:
+        return re.compile(rf"{re.escape(self.name.lower())}_part_[0-9a-f]{{32}}")
+
+    def _definition(self) -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self._identifier(self.name)}").collect()
+        return "".join(row.data_type for row in described if row.col_name == "View Text")
+
+    def _parts(self) -> list[str]:
+        if not self.exists():
+            return []
+        if parts := self._part_name.findall(self._definition()):
+            return parts
+        raise ValueError(f"{self.name} cannot be changed in one commit; rename it and load anew")
+
+    def _write(self, df: DataFrame) -> str:
+        part = f"{self.name.lower()}_part_{uuid.uuid4().hex}"
+        df.write.saveAsTable(self._identifier(part))
+        _own_parts.add(part)
+        return part
+
+    def _publish(self, earlier: Sequence[str], parts: Sequence[str], load_id: str) -> None:
+        # CREATE OR REPLACE would drop the view first.
+        verb = "ALTER" if earlier else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self._identifier(self.name)} AS {self._union(parts, load_id)}")
+        for part in _own_parts.intersection(earlier).difference(parts):
+            self.spark.sql(f"DROP TABLE {self._identifier(part)}")
+            _own_parts.remove(part)
+
+    def _union(self, parts: Sequence[str], load_id: str) -> str:
+        """The view's text. The load id is a comment in it, so that both change in one step."""
+        selects = (f"SELECT /* load {load_id} */ * FROM {self._identifier(part)}" for part in parts)
+        return " UNION ALL ".join(selects)
 
     def _identifier(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 
 
 @dataclass(frozen=True)
-class CatalogStore:
+class CatalogStore(Store):
     """An existing database of Spark's catalog."""
 
     spark: SparkSession

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
+from blotter.files import OwnFolder
 from blotter.sinks.file_table import FileTable
 
 _DIALECT = {
@@ -17,14 +18,34 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# The export folders that this run has made, by path. No others are ever deleted.
+_own_folders: dict[str, OwnFolder] = {}
+
 
 class CsvTable(FileTable):
     """Headed UTF-8 CSV files of complete rows, from which every value can be read back unchanged.
 
-    A new export replaces the earlier one when it is complete, and ``locations()`` names the folder
-    to import. Every field is quoted, so that importers keep empty text and carriage returns.
+    A new export replaces the earlier ones when it is complete, so the ``.csv`` files under the path
+    hold each row once. Exports of the same run are deleted. Those of earlier runs stay as
+    ``_*.superseded``, which importers and Spark pass over, until ``unused_locations()`` is cleared.
+
+    Every field is quoted, so that importers keep empty text and carriage returns.
     """
 
+    def _write(self, df: DataFrame) -> list[str]:
+        folder = OwnFolder(self.spark, f"{self.path}/data", "write=w")
+        _own_folders[folder.path] = folder
+        self._writer(df).mode("append").save(folder.path)
+        return [folder.name]
+
+    def _publish(self, *version: object) -> None:
+        super()._publish(*version)
+        for location in self.unused_locations():
+            if location in _own_folders:
+                _own_folders.pop(location).remove()
+            else:
+                self._files.change_suffix(location, ".csv", ".superseded", prefix="_")
+
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         return df.write.format("csv").options(**_DIALECT, quoteAll="true")
 

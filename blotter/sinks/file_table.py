@@ -14,7 +14,8 @@ later. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from blotter.files import Files
 from blotter.functions.columns import quoted
-from blotter.sinks.tables import Table
+from blotter.sinks.tables import Store, Table, aligned, new_load_id
 from blotter.workspace import new_folder
 
 SMALL_FOLDER_BYTES = 128 * 1024 * 1024
@@ -37,6 +38,7 @@ class Version:
     schema: dict | None = None
     folders: Sequence[str] = ()
     last_batch: int = -1
+    load_id: str = ""
 
 
 class FileTable(Table):
@@ -65,6 +67,9 @@ class FileTable(Table):
     def exists(self) -> bool:
         return self.version().number > 0
 
+    def load_id(self) -> str:
+        return self.version().load_id
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a streaming batch has been written already."""
         return batch_id <= self.version().last_batch
@@ -95,10 +100,10 @@ class FileTable(Table):
         """The bytes stored in some of the table's folders."""
         return sum(map(self._files.size, self.locations(folders)))
 
-    def create(self, df: DataFrame) -> None:
-        if self.exists():
-            raise FileExistsError(f"a table already exists at {self.path}")
-        self.overwrite(df)
+    @contextmanager
+    def staged(self, df: DataFrame) -> Iterator[Callable[[str], None]]:
+        folders = self._write(df)
+        yield lambda load_id: self._publish(self.version(), df, folders, -1, load_id)
 
     def append(self, df: DataFrame, batch_id: int = -1) -> None:
         current = self.version()
@@ -143,13 +148,7 @@ class FileTable(Table):
         return df.write.format("parquet")
 
     def _aligned(self, df: DataFrame, current: Version) -> DataFrame:
-        """``df`` in the stored column order, provided that it has the stored columns and types."""
-        if not current.number:
-            return df
-        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(current.schema)}
-        if dict(df.dtypes) != stored:
-            raise ValueError(f"the table at {self.path} has {stored}, not {dict(df.dtypes)}")
-        return df.select(*map(quoted, stored))
+        return aligned(df, StructType.fromJson(current.schema)) if current.number else df
 
     def _write(self, df: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and name the folders that hold them."""
@@ -164,16 +163,25 @@ class FileTable(Table):
         return [f"{folder}/{partition}" for partition in self._files.subfolders(location)]
 
     def _publish(
-        self, current: Version, df: DataFrame, folders: Sequence[str], batch_id: int = -1
+        self,
+        current: Version,
+        df: DataFrame,
+        folders: Sequence[str],
+        batch_id: int = -1,
+        load_id: str | None = None,
     ) -> None:
         version = Version(
-            current.number + 1, df.schema.jsonValue(), folders, max(batch_id, current.last_batch)
+            current.number + 1,
+            df.schema.jsonValue(),
+            folders,
+            max(batch_id, current.last_batch),
+            new_load_id() if load_id is None else load_id,
         )
         self._files.publish_text(self._manifest(version.number), json.dumps(asdict(version)))
 
 
 @dataclass(frozen=True)
-class FileStore:
+class FileStore(Store):
     """A folder with one :class:`FileTable` per subfolder."""
 
     spark: SparkSession

@@ -1,9 +1,15 @@
 """What the jobs expect of a destination, be it a folder, a catalog or a database."""
 
+import uuid
 from abc import ABC, abstractmethod
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from blotter.functions.columns import quoted
 
 
 class Shape(NamedTuple):
@@ -18,6 +24,11 @@ class Shape(NamedTuple):
         return cls(df.count(), len(df.columns))
 
 
+def new_load_id() -> str:
+    """A name for one state of a table."""
+    return uuid.uuid4().hex
+
+
 class Table(ABC):
     """A stored table. Readers see all of a write or nothing of it."""
 
@@ -30,24 +41,54 @@ class Table(ABC):
         """The stored rows."""
 
     @abstractmethod
-    def create(self, df: DataFrame) -> None:
-        """Create the absent table with the schema and rows of ``df``."""
+    def load_id(self) -> str:
+        """The id that was committed with the last write. Empty if another program made the table."""
+
+    @abstractmethod
+    def staged(self, df: DataFrame) -> AbstractContextManager[Callable[[str], None]]:
+        """Write ``df`` where no reader looks.
+
+        Inside the ``with`` block, the function that it gives makes those rows the whole table,
+        under a load id.
+        """
 
     @abstractmethod
     def append(self, df: DataFrame) -> None:
         """Add the rows of ``df``, matching columns by name. An absent table is created."""
 
-    @abstractmethod
+    def create(self, df: DataFrame) -> None:
+        """Create the absent table with the schema and rows of ``df``."""
+        if self.exists():
+            raise FileExistsError("the table already exists")
+        self.overwrite(df)
+
     def overwrite(self, df: DataFrame) -> None:
         """Replace schema and rows by those of ``df``. An absent table is created."""
+        with self.staged(df) as publish:
+            publish(new_load_id())
 
     def shape(self) -> Shape | None:
         """The stored shape, or None if the table is absent."""
         return Shape.of(self.read()) if self.exists() else None
 
 
-class Store(Protocol):
+class Store(ABC):
     """A place that holds tables by name."""
 
+    @abstractmethod
     def table(self, name: str) -> Table:
         """The table of that name, which need not exist yet."""
+
+    def replace(self, tables: Mapping[str, DataFrame], load_id: str) -> None:
+        """Overwrite tables in turn, all under one load id. A database does so in one commit."""
+        for name, df in tables.items():
+            with self.table(name).staged(df) as publish:
+                publish(load_id)
+
+
+def aligned(df: DataFrame, stored: StructType) -> DataFrame:
+    """``df`` in the stored column order, provided that it has the stored columns and types."""
+    types = {column.name: column.dataType.simpleString() for column in stored}
+    if dict(df.dtypes) != types:
+        raise ValueError(f"the table has {types}, not {dict(df.dtypes)}")
+    return df.select(*map(quoted, types))

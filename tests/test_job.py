@@ -3,17 +3,19 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.__main__ import main
 from blotter.operators.summaries import SUMMARIES
 from blotter.operators.validation import Limits, ValidationError
 from blotter.plans.etl import extract, recovery, runs
-from blotter.plans.etl.job import AUDIT_TABLE, JobConfig, run_job
+from blotter.plans.etl.job import AUDIT_TABLE, JobConfig, from_stored_names, run_job
 from blotter.plans.etl.recovery import PlannedStop, StoppingStore
 from blotter.plans.etl.summarize import read_summaries
 from blotter.plans.logs.runs import rebuild_runs
-from blotter.sinks.file_table import FileStore
+from blotter.sinks.file_table import FileStore, FileTable
 from blotter.sinks.jdbc_table import embedded_database
+from blotter.sinks.loading import update_summaries
 from blotter.sources.csv_records import MalformedRecordError
 from tests.made_up import csv_file, export_lines, incident, table_frame, valid_export, write_dataset
 from tests.support import assert_matches_sql, assert_same_rows
@@ -98,6 +100,30 @@ def test_summaries_catch_up_with_a_target_that_a_stopped_run_replaced(spark, sto
     assert_same_rows(read_summaries(store).collect(), read_summaries(uninterrupted).collect())
 
 
+@pytest.mark.parametrize("stops", [False, True])
+def test_an_overwrite_with_as_many_rows_refreshes_the_summaries(spark, store, export, stops):
+    config = JobConfig(export(valid_export()), on_mismatch="overwrite")
+    run_job(spark, config, store)
+    target = store.table("crimes")
+    target.overwrite(target.read().withColumns({"Arrest": F.lit(True), "Note": F.lit("")}))
+    update_summaries(target, store, from_stored_names)
+
+    if stops:
+        with pytest.raises(PlannedStop):
+            run_job(spark, config, StoppingStore(spark, store.root, stop_at="crimes_by_year"))
+    results = run_job(spark, config, store).tables
+    assert results.pop("crimes") == ("skipped" if stops else "overwritten")
+    assert results == dict.fromkeys(SUMMARIES, "rebuilt")
+    assert store.table("arrest_rate").read().where("arrest_percentage < 100").count() > 0
+
+
+def test_current_summaries_are_skipped_without_reading_a_table(spark, store, export, monkeypatch):
+    run_job(spark, JobConfig(export(valid_export())), store)
+    monkeypatch.delattr(FileTable, "_reader")
+    results = update_summaries(store.table("crimes"), store, from_stored_names)
+    assert results == dict.fromkeys(SUMMARIES, "skipped")
+
+
 def test_summaries_follow_a_new_target_under_any_policy(spark, store, export):
     run_job(spark, JobConfig(export(valid_export(200))), store)
     results = run_job(spark, JobConfig(export(valid_export(251)), "successor"), store).tables

@@ -2,8 +2,9 @@
 
 import csv
 import uuid
+from contextlib import nullcontext
 from datetime import datetime
-from pathlib import Path
+from unittest.mock import Mock, call
 
 import pytest
 from hypothesis import given, settings
@@ -24,12 +25,17 @@ from tests.made_up import SKIPPED_HOUR, loaded_frame, valid_export
 from tests.support import assert_same_rows
 
 
+@pytest.fixture
+def catalog(spark):
+    database = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    return CatalogStore(spark, database)
+
+
 @pytest.fixture(params=["folder", "catalog", "database"])
 def any_store(request, spark, store):
     if request.param == "catalog":
-        database = f"test_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE DATABASE {database}")
-        return CatalogStore(spark, database)
+        return request.getfixturevalue("catalog")
     return embedded_database(spark, "Some Schema") if request.param == "database" else store
 
 
@@ -148,13 +154,82 @@ def test_any_text_survives_a_csv_export(spark, texts):
     assert_same_rows(export.read().collect(), rows)
 
 
-def test_a_repeated_csv_export_replaces_the_earlier_one(spark, tmp_path):
+@pytest.mark.parametrize("same_run", [True, False])
+def test_a_repeated_csv_export_replaces_the_earlier_one(spark, tmp_path, monkeypatch, same_run):
+    CsvTable(spark, str(tmp_path)).overwrite(batch(spark, 1, 2))
+    if not same_run:
+        monkeypatch.setattr("blotter.sinks.csv_table._own_folders", {})
     export = CsvTable(spark, str(tmp_path))
-    export.overwrite(batch(spark, 1, 2))
     export.overwrite(batch(spark, 3))
-    (folder,) = export.locations()
-    (file,) = Path(folder).glob("*.csv")
+    (file,) = tmp_path.rglob("*.csv")
     assert list(csv.reader(file.read_text().splitlines())) == [["Id", "Case Number"], ["3", "C3"]]
+    assert len(export.unused_locations()) == (0 if same_run else 1)
+
+
+def test_every_write_has_a_load_id_of_its_own(spark, any_store):
+    table = any_store.table("crimes")
+    any_store.replace({"crimes": batch(spark, 1)}, "first")
+    assert table.load_id() == "first"
+    table.append(batch(spark, 2))
+    assert table.load_id() not in ("first", "")
+
+
+@pytest.mark.parametrize(("write", "after"), [("append", [1, 2, 3]), ("overwrite", [3])])
+def test_a_catalog_table_is_old_or_new_after_every_step(spark, catalog, monkeypatch, write, after):
+    table, sql, seen = catalog.table("crimes"), spark.sql, []
+    monkeypatch.setattr("blotter.sinks.catalog_table.MAX_PARTS", 2)
+    table.create(batch(spark, 1))
+    table.append(batch(spark, 2))
+
+    def look_then_run(statement):
+        if not statement.startswith("DESCRIBE"):
+            seen.append(stored_ids(table))
+        return sql(statement)
+
+    monkeypatch.setattr(spark, "sql", look_then_run)
+    getattr(table, write)(batch(spark, 3))
+    assert table.unused_parts() == []
+    assert seen == [[1, 2]] + [after] * (len(seen) - 1)
+
+
+def test_tables_that_a_database_replaces_appear_together(spark, monkeypatch):
+    database, replacing = embedded_database(spark), JdbcTable._replacing
+
+    def fail_at_the_second(table, *arguments):
+        return replacing(table, *arguments) + ["PLANNED FAILURE"] * (table.name == "second")
+
+    monkeypatch.setattr(JdbcTable, "_replacing", fail_at_the_second)
+    with pytest.raises(Py4JJavaError, match="PLANNED"):
+        database.replace({"first": batch(spark, 1), "second": batch(spark, 2)}, "load")
+    assert not database.table("first").exists()
+
+
+def test_the_statements_sent_to_postgresql(spark, monkeypatch):
+    connection = Mock()
+    database = JdbcStore(spark, "jdbc:postgresql://made-up.invalid/city")
+    monkeypatch.setattr(JdbcTable, "_connect", lambda _: nullcontext(connection))
+    monkeypatch.setattr(JdbcTable, "_staged", lambda *_: nullcontext(database.table("staging")))
+    monkeypatch.setattr(JdbcTable, "exists", lambda _: True)
+    monkeypatch.setattr("blotter.sinks.jdbc_table.new_load_id", lambda: "b")
+
+    def transaction(load_id, *statements):
+        statements += (
+            """DELETE FROM "public"."table_loads" WHERE table_name = 'crimes'""",
+            f"""INSERT INTO "public"."table_loads" VALUES ('crimes', '{load_id}')""",
+        )
+        executed = [call.createStatement().execute(statement) for statement in statements]
+        return [call.setAutoCommit(False), *executed, call.commit()]
+
+    database.replace({"crimes": batch(spark, 1)}, "a")
+    database.table("crimes").append(batch(spark, 2).select("Id"))
+    assert [made for made in connection.mock_calls if made != call.createStatement()] == [
+        *transaction(
+            "a", 'DROP TABLE "public"."crimes"', 'ALTER TABLE "public"."staging" RENAME TO "crimes"'
+        ),
+        *transaction(
+            "b", 'INSERT INTO "public"."crimes" ("Id") SELECT "Id" FROM "public"."staging"'
+        ),
+    ]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
