@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import any_of, count_true, labels_where, missing_flags, quoted
@@ -87,6 +87,34 @@ def clean_columns(
     return incidents.where(is_clean(incidents, box)).select("incident_id", *columns).distinct()
 
 
+class CountedCleaning:
+    """The ``kept`` rows of :func:`clean`, counted while they are first computed. Nothing is stored.
+
+    ``gaps`` is what :meth:`gap_measures` came to on ``df``, if an earlier scan has measured it.
+    """
+
+    def __init__(
+        self, df: DataFrame, box: BoundingBox = CITY_BOX, gaps: Sequence[int] | None = None
+    ):
+        # Rows are observed only after the shuffle. Before it, a repeated task would count twice.
+        self._gaps = gaps or df.agg(self.gap_measures(df)).first()[0]
+        self._seen = Observation()
+        counters = F.count("*").alias("distinct"), F.count_if(box.contains()).alias("inside")
+        self.kept = keep_inside(drop_incomplete(df).distinct().observe(self._seen, *counters), box)
+
+    @staticmethod
+    def gap_measures(df: DataFrame) -> Column:
+        """An aggregate: the null cells and the complete rows."""
+        gaps = count_true(missing_flags(df).values())
+        return F.array(F.zeroifnull(F.sum(gaps)), F.count_if(gaps == 0))
+
+    def counts(self) -> CleaningCounts:
+        """What each step removed. This waits until an action on all of ``kept`` has finished."""
+        (null_cells, complete), seen = self._gaps, self._seen.get
+        duplicates, outside = complete - seen["distinct"], seen["distinct"] - seen["inside"]
+        return CleaningCounts(null_cells, duplicates, outside)
+
+
 class Triage(NamedTuple):
     """The outcome of cleaning: the rows kept, the rows dropped, and how much each step removed.
 

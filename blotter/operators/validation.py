@@ -1,7 +1,7 @@
 """Quality rules over a whole table, all measured in a single scan."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import ClassVar, NamedTuple
@@ -172,6 +172,12 @@ class Report:
                 failures.setdefault(finding.rule, []).append(finding)
         return failures
 
+    def enforced(self) -> "Report":
+        """This report, if every rule passed. Otherwise :class:`ValidationError` is raised."""
+        if self.failures:
+            raise ValidationError(self)
+        return self
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per finding."""
         schema = "rule string, subject string, observed double, threshold double, passed boolean"
@@ -230,31 +236,40 @@ class Limits:
         return rate < self.max_null_rate
 
 
-def validate(df: DataFrame, rules: Iterable[Rule], offered: list[str] | None = None) -> Report:
-    """Measure all rules in one aggregate. A rule whose input column is absent fails.
+def rule_measures(df: DataFrame, rules: Sequence[Rule]) -> Column:
+    """One aggregate with all that the rules measure, whose value :func:`report_on` takes."""
+    measures = (F.array(*([] if _absent(rule, df.columns) else rule.measures(df))) for rule in rules)
+    return F.struct(F.count("*"), *measures)
+
+
+def report_on(
+    df: DataFrame, rules: Sequence[Rule], measured: Sequence, offered: list[str] | None = None
+) -> Report:
+    """Judge what :func:`rule_measures` came to. A rule whose input column is absent fails.
 
     ``offered`` names the columns that the source really had, if a reader filled in others.
     """
-    columns = df.columns
-    absent = [(rule, [name for name in rule.inputs() if name not in columns]) for rule in rules]
-    measures = (F.array(*([] if names else rule.measures(df))) for rule, names in absent)
-    rows, *measured = df.agg(F.count("*"), *measures).first()
-
-    findings = []
-    for (rule, names), values in zip(absent, measured, strict=True):
-        if names:
+    (rows, *values), findings = measured, []
+    for rule, own in zip(rules, values, strict=True):
+        if names := _absent(rule, df.columns):
             findings.extend(Finding(rule.name, name, None, None, False) for name in names)
         else:
-            findings.extend(rule.judge(values, rows, offered or columns))
+            findings.extend(rule.judge(own, rows, offered or df.columns))
     return Report(findings)
 
 
-def gate(df: DataFrame, rules: Iterable[Rule], offered: list[str] | None = None) -> Report:
+def validate(df: DataFrame, rules: Sequence[Rule], offered: list[str] | None = None) -> Report:
+    """Measure all rules in one scan, and judge them."""
+    return report_on(df, rules, df.agg(rule_measures(df, rules)).first()[0], offered)
+
+
+def gate(df: DataFrame, rules: Sequence[Rule], offered: list[str] | None = None) -> Report:
     """:func:`validate`, but raise :class:`ValidationError` unless every rule passes."""
-    report = validate(df, rules, offered)
-    if report.failures:
-        raise ValidationError(report)
-    return report
+    return validate(df, rules, offered).enforced()
+
+
+def _absent(rule: Rule, columns: list[str]) -> list[str]:
+    return [name for name in rule.inputs() if name not in columns]
 
 
 def _rate_finding(rule: str, subject: str, amount: int, rows: int, limit: float) -> Finding:

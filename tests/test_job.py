@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from blotter.__main__ import main
@@ -130,6 +131,21 @@ def test_summaries_follow_a_new_target_under_any_policy(spark, store, export):
     assert results == {"successor": "exported"} | dict.fromkeys(SUMMARIES, "rebuilt")
 
 
+def test_the_rows_are_copied_once_on_their_way_to_the_target(spark, store, export, monkeypatch):
+    write, widths = DataFrameWriter.__init__, []
+
+    def note_width(writer, df):
+        widths.append(len(df.columns))
+        write(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_width)
+    config = JobConfig(export(valid_export()))
+    for expected in ([17, 21], [17]):
+        run_job(spark, config, store)
+        assert [width for width in widths if width >= 17] == expected
+        widths.clear()
+
+
 def test_command_line(spark, export, tmp_path, capsys):
     tables = tmp_path / "tables"
     arguments = [export(valid_export()), "--folder", str(tables)]
