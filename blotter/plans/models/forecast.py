@@ -10,22 +10,24 @@ from blotter.operators.cleaning import clean_columns
 from blotter.sources.dataset import read_incidents
 from blotter.workspace import materialize
 
-HISTORY_MONTHS = 144
+# A month's weight halves over this time for a district's level, and for the city's pattern.
 HALF_LIFE_MONTHS = 30
+PATTERN_HALF_LIFE_YEARS = 4
 _SEASON_PRIOR = 30
 
 
-def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
+def forecast_year(incidents: DataFrame, year: int, freak_factor: float = 1.5) -> DataFrame:
     """The ``forecast`` and ``actual`` count of each district for each month of ``year``.
 
     Single districts are too noisy to show trend and season, so those are learnt from the whole
     city. Each district scales that pattern by its own level, in which recent months weigh most.
-    Only earlier years are learnt from, and a freak month counts only as a very busy one.
+    All earlier years are learnt from. A month counts at most ``freak_factor`` times the 90th
+    percentile of its district's months; pass infinity to take every month as it is.
     """
     offset, count = F.col("offset"), F.col("count")
     months_since = (F.year("occurred_at") - year) * 12 + F.month("occurred_at") - 1
-    past_count = F.when(offset.between(-HISTORY_MONTHS, -1), count)
-    ceiling = 1.5 * F.percentile(past_count, 0.9).over(Window.partitionBy("district"))
+    past_count = F.when(offset < 0, count)
+    ceiling = freak_factor * F.percentile(past_count, 0.9).over(Window.partitionBy("district"))
     monthly = materialize(
         incidents.groupBy("district", months_since.alias("offset"))
         .count()
@@ -68,10 +70,17 @@ def _monthly_factors(citywide: Mapping[int, float]) -> list[float]:
     yearly = counts[len(counts) % 12 :].reshape(-1, 12).sum(axis=1)
     growth = 0.0
     if len(yearly) >= 3:
-        growth = np.polyfit(range(len(yearly)), np.log1p(yearly), 1, w=np.sqrt(1 + yearly))[0] / 12
-    trend = np.exp(growth * past)
+        years = np.arange(-len(yearly), 0)
+        weights = (1 + yearly) * 2 ** (years / PATTERN_HALF_LIFE_YEARS)
+        growth = np.polyfit(years, np.log1p(yearly), 1, w=np.sqrt(weights))[0] / 12
+    # Old months must fade faster than a decline, projected backwards, makes them grow.
+    growth = max(growth, -0.9 * np.log(2) / (12 * PATTERN_HALF_LIFE_YEARS))
 
-    expected = np.bincount(past % 12, trend * counts.sum() / trend.sum(), 12)
-    season = (np.bincount(past % 12, counts, 12) + _SEASON_PRIOR) / (expected + _SEASON_PRIOR)
-    exposure = (2 ** (past / HALF_LIFE_MONTHS) * trend * season[past % 12]).sum()
+    def faded_trend(half_life_months: float) -> np.ndarray:
+        return np.exp((growth + np.log(2) / half_life_months) * past)
+
+    seen = np.bincount(past % 12, counts * 2 ** (past / (12 * PATTERN_HALF_LIFE_YEARS)), 12)
+    expected = np.bincount(past % 12, faded_trend(12 * PATTERN_HALF_LIFE_YEARS), 12)
+    season = (seen + _SEASON_PRIOR) / (expected * seen.sum() / expected.sum() + _SEASON_PRIOR)
+    exposure = (faded_trend(HALF_LIFE_MONTHS) * season[past % 12]).sum()
     return (np.exp(growth * np.arange(12)) * season / exposure).tolist()

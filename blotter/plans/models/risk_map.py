@@ -5,6 +5,7 @@ trigger. The background spreads the city's recent level partly evenly and partly
 long-run share. Expectation-maximisation learns the weight of each of these causes.
 """
 
+import logging
 from collections.abc import Iterable
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import SURROUNDING_STEPS, grid_cell, step_to_cells
 from blotter.operators.cleaning import clean_columns
 from blotter.operators.joins import lookup
-from blotter.preset import EXPORT_DAY, FIRST_DAY
 from blotter.sources.dataset import read_incidents
-from blotter.workspace import cached, materialize, materialize_and_measure
+from blotter.workspace import cached, materialize
 
 FORECAST_DAYS = 7
 LEVEL_DAYS = 28
@@ -26,6 +26,8 @@ BACKGROUNDS = ("even", "usual")
 _CELL = ("cell_x", "cell_y")
 _EPOCH = date(1970, 1, 1)
 
+log = logging.getLogger(__name__)
+
 
 class Trigger(NamedTuple):
     """Incidents in the same cell or the eight around it, some days before."""
@@ -63,18 +65,22 @@ TRIGGERS = tuple(
 )
 
 
-def map_next_week(incidents: DataFrame) -> DataFrame:
-    """Per cell, the ``expected_incidents`` in the week after the last incident.
+def map_next_week(
+    incidents: DataFrame, as_of: date | None = None, max_steps: int = 100
+) -> DataFrame:
+    """Per cell, the ``expected_incidents`` in the week after ``as_of``, from all incidents until then.
 
     They are split into ``background`` and those ``triggered`` by known incidents. The
-    ``branching_ratio`` is the number of further incidents that one incident triggers directly.
+    ``branching_ratio`` is the number of further incidents that one incident triggers directly, and
+    ``converged`` says whether the fit settled within ``max_steps``. By default ``as_of`` is the last
+    day of steady reporting, which a stray date does not move.
     """
-    daily, span = materialize_and_measure(
-        incidents.groupBy(*_CELL, F.unix_date("day").alias("day")).count(), last_day=F.max("day")
-    )
-    start = (span["last_day"] or 0) + 1
-    exposures = materialize(_exposures(daily, start))
-    weights = fit_weights(exposures.where("here > 0"))
+    daily = materialize(incidents.groupBy(*_CELL, F.unix_date("day").alias("day")).count())
+    start = ((as_of - _EPOCH).days if as_of else _last_steady_day(daily)) + 1
+    if later := daily.where(F.col("day") >= start).agg(F.sum("count")).first()[0]:
+        log.warning("%d incidents are dated in or after the mapped week, and not learnt from", later)
+    exposures = materialize(_exposures(daily.where(F.col("day") < start), start))
+    weights, converged = fit_weights(exposures.where("here > 0"), max_steps)
 
     def caused_by(names: Iterable[str]) -> Column:
         return sum(weights[name] * F.col(name) for name in names)
@@ -93,37 +99,45 @@ def map_next_week(incidents: DataFrame) -> DataFrame:
             triggered.alias("triggered"),
             (background + triggered).alias("expected_incidents"),
             F.lit(branching).alias("branching_ratio"),
+            F.lit(converged).alias("converged"),
         )
     )
 
 
 def fit_weights(
-    observed: DataFrame, iterations: int = 30, tolerance: float = 2e-3
-) -> dict[str, float]:
-    """The fraction of all incidents that each cause accounts for.
+    observed: DataFrame, max_steps: int, tolerance: float = 2e-3
+) -> tuple[dict[str, float], bool]:
+    """The fraction of all incidents that each cause accounts for, and whether those converged.
 
     Each step shares every incident out among the causes, in proportion to what each predicted.
     """
     weights = dict.fromkeys(BACKGROUNDS, 0.44) | {trigger.name: 0.02 for trigger in TRIGGERS}
     with cached(observed.select("here", *weights)) as rows:
-        for _ in range(iterations):
+        for _ in range(max_steps):
             rates = [f"{weight:e} * {name}" for name, weight in weights.items()]
             shares = (f"sum(here * {rate} / ({' + '.join(rates)})) / sum(here)" for rate in rates)
             earlier = weights
             weights = {name: w or 0.0 for name, w in zip(weights, rows.selectExpr(*shares).first())}
             if sum(abs(weights[name] - earlier[name]) for name in weights) < tolerance:
-                break
-    return weights
+                return weights, True
+    log.warning("the risk model had not converged after %d steps", max_steps)
+    return weights, False
 
 
 def self_exciting_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next week's expected incidents per cell of 1,000 feet, for directing patrols.
-
-    A date outside the valid range is an entry error, and must not decide which week comes next.
-    """
+    """Next week's expected incidents per cell of 1,000 feet, for directing patrols."""
     day = F.col("occurred_at").cast("date").alias("day")
-    incidents = clean_columns(read_incidents(spark, data_dir), day, *grid_cell(1000))
-    return map_next_week(incidents.where(F.col("day").between(FIRST_DAY.date(), EXPORT_DAY.date())))
+    return map_next_week(clean_columns(read_incidents(spark, data_dir), day, *grid_cell(1000)))
+
+
+def _last_steady_day(daily: DataFrame) -> int:
+    """The last day that ends four weeks with at least a quarter of the usual days of incidents."""
+    # These windows see one row per calendar day.
+    recent = Window.orderBy("day").rangeBetween(1 - LEVEL_DAYS, 0)
+    days = daily.select("day").distinct().withColumn("active", F.count("*").over(recent))
+    days = days.withColumn("usual", F.median("active").over(Window.partitionBy()))
+    steady = days.where("active >= least(usual, greatest(2, usual / 4))")
+    return steady.agg(F.max("day")).first()[0] or 0
 
 
 def _exposures(daily: DataFrame, start: int) -> DataFrame:

@@ -107,6 +107,14 @@ def test_forecast_ignores_a_freak_month_and_the_year_that_it_forecasts(spark):
     assert forecasts == pytest.approx([10] * 12, rel=0.1)
 
 
+def test_forecast_learns_from_the_earliest_years_too(spark):
+    rows = [(1, datetime(y, m, 5)) for y in range(2001, 2025) for m in range(1, 13)]
+    rows += [(2, datetime(2010, m, 5)) for m in range(1, 13)] + [(1, datetime(202, 1, 5))]
+    incidents = small_frame(spark, rows * 10, "district smallint, occurred_at timestamp_ntz")
+    yearly = dict(forecast_year(incidents, 2025).groupBy("district").sum("forecast").collect())
+    assert 0 < yearly[2] < 10 and yearly[1] == pytest.approx(120, rel=0.1)
+
+
 def test_forecast_from_a_patchy_history_is_finite(spark, awkward_dir):
     rows = district_month_forecast(spark, awkward_dir).collect()
     assert rows and all(0 <= row.forecast < 10_000 for row in rows)
@@ -219,6 +227,21 @@ def test_risk_map_recovers_the_contagion_and_predicts_a_held_out_week(spark, bra
     assert log_likelihood(expected) - log_likelihood(static_map) > (0.05 if branching else -0.02)
 
 
+def test_the_mapped_week_follows_the_data_but_no_stray_date(spark, tmp_path, caplog):
+    days = [datetime(2027, 12, 29) - timedelta(days=n) for n in range(60)] + [datetime(2062, 1, 1)]
+    rows = [incident(n, occurred_at=day) for n, day in enumerate(days)]
+    first = self_exciting_risk_map(spark, write_dataset(tmp_path, incidents=rows)).first()
+    assert (first.week_start, first.converged) == (date(2027, 12, 30), True)
+    assert "1 incidents are dated in or after" in caplog.text
+
+
+def test_a_risk_map_for_a_chosen_day_says_if_its_fit_was_cut_short(spark):
+    events = simulate_contagion(0.5, days=40)
+    incidents = small_frame(spark, events, "cell_x bigint, cell_y bigint, day date")
+    first = map_next_week(incidents, as_of=date(2024, 2, 1), max_steps=1).first()
+    assert (first.week_start, first.converged) == (date(2024, 2, 2), False)
+
+
 def test_risk_map_is_a_valid_forecast(spark, data_dir):
     rows = self_exciting_risk_map(spark, data_dir).collect()
     assert len(rows) == len({(row.cell_x, row.cell_y) for row in rows}) > 0
