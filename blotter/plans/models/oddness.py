@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell
@@ -12,6 +12,9 @@ from blotter.operators.quantiles import rank_values
 from blotter.sources.dataset import read_incidents
 from blotter.workspace import materialize
 
+# A context's own counts are blended with this many records' worth of the overall distribution.
+PRIOR_RECORDS = 0.5
+
 
 def incident_pairings() -> dict[str, tuple[Column, Column]]:
     """What is compared with what: by name, a context and a value that is usual or not in it."""
@@ -23,11 +26,15 @@ def incident_pairings() -> dict[str, tuple[Column, Column]]:
     offense, code, time = F.col("primary_type"), F.col("iucr"), F.col("occurred_at")
     return {
         "rare_type": (F.lit(0), offense),
+        "rare_code": (F.lit(0), code),
+        "rare_block": (F.lit(0), F.col("block")),
+        "rare_year": (F.lit(0), F.year(time)),
         "type_for_code": (code, offense),
+        "code_for_offense": (F.struct(offense, "description"), code),
         "class_for_code": (code, F.col("fbi_code")),
         "place_for_type": (offense, F.col("location_description")),
         "time_for_type": (offense, day_period(time)),
-        "year_for_date": (F.year(time), F.col("incident_year")),
+        "date_for_year": (F.col("incident_year"), F.year(time)),
         "area_for_block": (F.col("block"), area),
         "district_for_area": (area, F.col("district")),
         "degrees_for_area": (area, degrees),
@@ -39,7 +46,9 @@ def score_oddness(incidents: DataFrame, pairings: Mapping[str, tuple[Column, Col
 
     A value's surprise is how much more information it carries than the values of its context do on
     average. So a rare value counts for much where there is normally just one, and for little where
-    there are many. Oddness sums the positive surprises; missing values add nothing.
+    there are many. A record never vouches for itself: its own count is left out, so a value or a
+    context that occurs just once is as good as unseen. Oddness sums the positive surprises; missing
+    values add nothing, and without any surprise there is no reason.
     """
     fingerprints = {
         name: F.when(
@@ -67,7 +76,7 @@ def score_oddness(incidents: DataFrame, pairings: Mapping[str, tuple[Column, Col
     ranks = rank_values(scores, [], "oddness").select(
         F.col("value").alias("oddness"), rank.alias("rank")
     )
-    main_reason = F.element_at(reasons, F.col("top").cast("int"))
+    main_reason = F.when(F.col("oddness") > 0, F.element_at(reasons, F.col("top").cast("int")))
     return lookup(scores, ranks, ["oddness"], "incident_id").select(
         "incident_id", "oddness", "rank", main_reason.alias("main_reason")
     )
@@ -79,11 +88,19 @@ def unusual_incident_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _surprises(counts: DataFrame) -> DataFrame:
-    context = Window.partitionBy("reason", "context")
-    bits = -F.log2("share")
-    return (
-        counts.withColumn("share", F.col("count") / F.sum("count").over(context))
-        .withColumn("surprise", bits - F.sum(F.col("share") * bits).over(context))
-        .where(F.col("surprise") >= 0.001)
-        .drop("count", "share")
+    counts, count, context = materialize(counts), F.col("count"), ["reason", "context"]
+
+    def with_total(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return rows.join(counts.groupBy(*keys).agg(F.sum(count).alias(name)), keys)
+
+    overall = (F.col("of_value") - 1 + PRIOR_RECORDS) / F.col("of_reason")
+    chance = (count - 1 + PRIOR_RECORDS * overall) / (F.col("of_context") - 1 + PRIOR_RECORDS)
+    judged = materialize(
+        counts.transform(with_total, ["reason"], "of_reason")
+        .transform(with_total, ["reason", "value"], "of_value")
+        .transform(with_total, context, "of_context")
+        .withColumn("bits", -F.log2(chance))
     )
+    usual = judged.groupBy(*context).agg((F.sum(count * F.col("bits")) / F.sum(count)).alias("usual"))
+    surprises = judged.join(usual, context).selectExpr(*context, "value", "bits - usual AS surprise")
+    return surprises.where(F.col("surprise") >= 0.001)

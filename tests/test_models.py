@@ -185,6 +185,22 @@ def test_planted_entry_errors_rank_among_the_oddest(spark, sample_dir):
     assert all(row.rank <= 0.1 * scores.count() for row in found)
 
 
+def test_values_that_occur_just_once_are_odd(spark, sample_dir):
+    held = read_incidents(spark, sample_dir)
+    usual = held.dropna().groupBy("block", "iucr").count().orderBy("count", "iucr").tail(1)[0]
+    original = held.where((held.block == usual.block) & (held.iucr == usual.iucr)).first().asDict()
+    # The errors are made up for the test.
+    century_early = original["occurred_at"] - timedelta(days=36_525)
+    errors = [{"iucr": "Z9Q7"}, {"occurred_at": century_early}, {"block": "QQQQ"}]
+    planted = [original | error | {"incident_id": -n} for n, error in enumerate(errors)]
+    scores = score_oddness(held.union(incident_frame(spark, planted)), incident_pairings())
+
+    block, time, code = scores.where("incident_id <= 0").orderBy("incident_id").collect()
+    assert max(code.rank, time.rank) <= 0.01 * scores.count()
+    assert block.oddness > 0 and block.main_reason == "rare_block"
+    assert scores.where("(oddness = 0) <> isnull(main_reason)").count() == 0
+
+
 def test_every_incident_is_ranked_by_its_oddness(spark, awkward_dir):
     scores = unusual_incident_scores(spark, awkward_dir).toPandas()
     assert len(scores) == len(sql_rows(awkward_dir, "SELECT DISTINCT incident_id FROM incidents"))
