@@ -33,6 +33,11 @@ def epoch_micros(time: Column) -> Column:
     return quotient(time - wall_time(datetime(1970, 1, 1)), F.expr("INTERVAL '0.000001' SECOND"))
 
 
+def epoch_day(time: str | Column) -> Column:
+    """Wall-clock days since the start of 1970."""
+    return F.unix_date(F.to_date(time))
+
+
 def day_name(time: Column) -> Column:
     """The full English name of the weekday."""
     return F.get(F.lit(list(DAY_NAMES)), F.weekday(time))

@@ -29,9 +29,9 @@ class StoppingStore(FileStore):
 
     stop_at: str | None = None
 
-    def table(self, name: str, partition_by: str | None = None) -> FileTable:
+    def table(self, name: str, *layout: str | None) -> FileTable:
         kind = _StoppingTable if name == self.stop_at else FileTable
-        return kind(self.spark, f"{self.root}/{name}", partition_by)
+        return kind(self.spark, f"{self.root}/{name}", *layout)
 
 
 @empty_if_rejected(DRILL_SCHEMA)

@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter.files import Files
@@ -44,14 +44,23 @@ class Version:
 class FileTable(Table):
     """A table of Parquet files under ``path``, optionally divided by the values of one column.
 
+    With ``sort_by``, files are sorted by that column, so that a read can skip most of them by it.
+
     A streaming job passes its ``batch_id`` with each write. It is published together with the
     rows, so :meth:`has_batch` tells after a restart whether that batch has been applied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self._files = Files(spark, path)
         self._seen = Version()
 
@@ -74,8 +83,8 @@ class FileTable(Table):
         """Whether a streaming batch has been written already."""
         return batch_id <= self.version().last_batch
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, or only those in some of the table's folders."""
+    def read(self, folders: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
+        """The stored rows, or only those in some of the table's folders that meet a condition."""
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -84,7 +93,7 @@ class FileTable(Table):
         if any(map(_partition_of, version.folders)):
             reader = reader.option("basePath", f"{self.path}/data")
         rows = reader.load(self.locations(version.folders if folders is None else folders))
-        return rows.select(*map(quoted, schema.names))
+        return (rows if where is None else rows.where(where)).select(*map(quoted, schema.names))
 
     def locations(self, folders: Sequence[str] | None = None) -> list[str]:
         """The paths of the table's current folders, or of the given ones."""
@@ -154,12 +163,15 @@ class FileTable(Table):
         """Write rows where no reader looks yet, and name the folders that hold them."""
         folder = f"write=w{uuid.uuid4().hex}"
         (location,) = self.locations([folder])
+        if self.partition_by:
+            # Rebalancing gathers each partition into few files, yet splits one that is too large.
+            df = df.hint("rebalance", self.partition_by)
+        if self.sort_by:
+            df = df.sortWithinPartitions(*filter(None, (self.partition_by, self.sort_by)))
         if not self.partition_by:
             self._writer(df).save(location)
             return [folder]
-        # Rebalancing gathers each partition into few files, yet splits one that is too large.
-        gathered = df.hint("rebalance", self.partition_by)
-        self._writer(gathered).partitionBy(self.partition_by).save(location)
+        self._writer(df).partitionBy(self.partition_by).save(location)
         return [f"{folder}/{partition}" for partition in self._files.subfolders(location)]
 
     def _publish(
@@ -192,9 +204,11 @@ class FileStore(Store):
         """An empty store in the cluster's shared folder."""
         return cls(spark, new_folder(spark, label))
 
-    def table(self, name: str, partition_by: str | None = None) -> FileTable:
+    def table(
+        self, name: str, partition_by: str | None = None, sort_by: str | None = None
+    ) -> FileTable:
         """The table of that name, which need not exist yet."""
-        return FileTable(self.spark, f"{self.root}/{name}", partition_by)
+        return FileTable(self.spark, f"{self.root}/{name}", partition_by, sort_by)
 
 
 def _partition_of(folder: str) -> str:

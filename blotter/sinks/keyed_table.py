@@ -1,9 +1,9 @@
 """Upserts and deletes on a table of files, at a cost that follows the size of the change."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import last_per_key
@@ -18,6 +18,9 @@ class KeyedTable:
     batch never rewrites a large table. Writing a change twice, or changes out of order, makes no
     difference. A row whose ``deleted`` column is true hides its key, and is remembered so that an
     older row cannot bring the key back.
+
+    ``index`` names integers that are computed from each row and stored beside it. Rows are laid out
+    by the first, so a read that sets conditions on them skips most of the table.
     """
 
     files: FileTable
@@ -25,19 +28,30 @@ class KeyedTable:
     order: Sequence[str]
     deleted: str | None = None
     max_change_folders: int = 16
+    index: Mapping[str, Column] = field(default_factory=dict)
+
+    def create_if_absent(self, rows: DataFrame) -> "KeyedTable":
+        """Give the table its starting rows, one per key, unless an earlier run has done so."""
+        if not self.files.exists():
+            self.files.create(self._laid_out(rows, as_bulk=True))
+        return self
 
-    def read(self) -> DataFrame:
-        """The current row of each key that is not deleted."""
-        rows = self.read_with_deleted()
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current row of each key that is not deleted.
+
+        ``where`` is applied as the files are read. If it holds for a row, it must hold for the
+        later rows of the same key too.
+        """
+        rows = self.read_with_deleted(where)
         return rows.where(~F.col(self.deleted)).drop(self.deleted) if self.deleted else rows
 
-    def read_with_deleted(self) -> DataFrame:
+    def read_with_deleted(self, where: Column | None = None) -> DataFrame:
         """The current row of each key, deleted or not."""
         bulk_folder, *change_folders = self.files.version().folders
-        bulk = self.files.read([bulk_folder])
+        bulk = self.files.read([bulk_folder], where).drop(*self.index)
         if not change_folders:
             return bulk
-        changes = self.files.read(change_folders)
+        changes = self.files.read(change_folders, where).drop(*self.index)
         latest = self._last(changes) if len(change_folders) > 1 else changes
 
         # The bulk is always the probing side, so it is not shuffled while the changes are small.
@@ -50,18 +64,25 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int = -1) -> None:
         """Apply changes all at once. An absent table is created."""
-        self.files.append(self._last(changes), batch_id)
+        self.files.append(self._laid_out(self._last(changes)), batch_id)
         bulk_folder, *change_folders = self.files.version().folders
         if len(change_folders) < self.max_change_folders:
             return
         if 4 * self.files.size(change_folders) >= self.files.size([bulk_folder]):
             self.compact()
         else:
-            self.files.overwrite(self._last(self.files.read(change_folders)), keep=[bulk_folder])
+            gathered = self._last(self.files.read(change_folders))
+            self.files.overwrite(self._laid_out(gathered), keep=[bulk_folder])
 
     def compact(self) -> None:
         """Fold all changes into the bulk, after which reading is a plain scan."""
-        self.files.overwrite(self.read_with_deleted())
+        self.files.overwrite(self._laid_out(self.read_with_deleted(), as_bulk=True))
 
     def _last(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, self.order)
+
+    def _laid_out(self, rows: DataFrame, as_bulk: bool = False) -> DataFrame:
+        if not self.index:
+            return rows
+        rows, order = rows.withColumns(dict(self.index)), [*self.index, *self.keys]
+        return (rows.repartitionByRange(*order) if as_bulk else rows).sortWithinPartitions(*order)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.ordered import id_slice, max_before, with_running
+from blotter.operators.ranges import in_ranges, touched_ranges
 from blotter.operators.versions import VERSION_ORDER, held_versions
 from blotter.session import small_frame
 from blotter.sinks.file_table import FileStore, FileTable
@@ -43,15 +44,17 @@ def arrest_changes_job(
     """Append each event once. States start from the held ``incidents`` and are kept in a table.
 
     Withdrawn and undated messages are ignored. Batches must follow ``update_id``; order within a
-    batch is free.
+    batch is free. A batch reads only the states in the ranges of ids that it touches.
     """
-    create_if_absent(state_files, held_versions(incidents).select(*_STATE).distinct())
     create_if_absent(events, small_frame(events.spark, [], EVENT_SCHEMA))
-    states = KeyedTable(state_files, ["incident_id"], VERSION_ORDER)
+    by_id = {"sorted_id": F.col("incident_id")}
+    states = KeyedTable(state_files, ["incident_id"], VERSION_ORDER, index=by_id)
+    states.create_if_absent(held_versions(incidents).select(*_STATE).distinct())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        nearby = states.read(in_ranges(touched_ranges(batch, "incident_id"), "sorted_id"))
         # Events go first, so that a repeated batch finds either them or the states before it.
-        with cached(_timeline(states.read(), batch)) as timeline:
+        with cached(_timeline(nearby, batch)) as timeline:
             events.append_batch(arrest_events(timeline), batch_id)
         states.upsert(batch.select(*_STATE), batch_id)
 

@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.wallclock import epoch_day
+from blotter.operators.ranges import in_ranges, touched_ranges
 from blotter.session import small_frame
 from blotter.sinks.file_table import FileStore, FileTable
 from blotter.sinks.keyed_table import KeyedTable
 from blotter.sources.dataset import stream_table
 from blotter.streaming.runner import StreamJob
-from blotter.streaming.state import create_if_absent, first_sightings
+from blotter.streaming.state import first_sightings
 
 MAX_GAP = timedelta(hours=24)
 
@@ -23,7 +25,8 @@ _STORED_SCHEMA = """
 
 def episode_table(files: FileTable) -> KeyedTable:
     """The current episodes, those of a single incident included."""
-    return KeyedTable(files, ["block", "first_at"], ["batch_id"], deleted="absorbed")
+    days = {"last_day": epoch_day("last_at"), "first_day": epoch_day("first_at")}
+    return KeyedTable(files, ["block", "first_at"], ["batch_id"], deleted="absorbed", index=days)
 
 
 def episodes_job(incidents: DataFrame, files: FileTable) -> StreamJob:
@@ -31,9 +34,10 @@ def episodes_job(incidents: DataFrame, files: FileTable) -> StreamJob:
 
     A session window would have to drop late rows, and would send a busy block to one task. Here a
     late row can extend an episode or join two. The incidents of a calendar day always belong
-    together, so a block is reduced to at most one row per day before it is put in order.
+    together, so a block is reduced to at most one row per day before it is put in order. A
+    batch reads only the episodes around the days that it touches.
     """
-    table = episode_table(create_if_absent(files, small_frame(files.spark, [], _STORED_SCHEMA)))
+    table = episode_table(files).create_if_absent(small_frame(files.spark, [], _STORED_SCHEMA))
     new_incidents = first_sightings(
         incidents.select("incident_id", "block", "occurred_at", "arrest").dropna()
     )
@@ -47,7 +51,9 @@ def episodes_job(incidents: DataFrame, files: FileTable) -> StreamJob:
             F.count("*").alias("incidents"),
             F.count_if("arrest").alias("arrests"),
         )
-        changes = _merge_spans(_within_reach(table.read(), batch), days)
+        touched = touched_ranges(batch, epoch_day("occurred_at"))
+        nearby = table.read(in_ranges(touched, "first_day", "last_day", margin=MAX_GAP.days + 1))
+        changes = _merge_spans(_within_reach(nearby, batch), days)
         table.upsert(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     return StreamJob(new_incidents, apply_batch, f"{files.path}/checkpoint")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import clean
 from blotter.operators.enrichment import with_target_fields
+from blotter.operators.ranges import in_ranges, touched_ranges
 from blotter.preset import TARGET_TABLE
 from blotter.schema import LOADED_COLUMNS, TARGET_SCHEMA
 from blotter.session import small_frame
@@ -27,10 +28,11 @@ def export_load_job(folder: str, store: FileStore, multiline: bool = False) -> S
 
     The stream carries only the names of new files. Their contents go through the batch reader,
     which splits large files and follows each file's own header. Rows are compared with the stored
-    rows of the same years, so copies count once however far apart they arrive.
+    rows of the same ids, so copies count once however far apart they arrive. Only the years and
+    ranges of ids that a batch touches are read.
     """
     spark = store.spark
-    target = store.table(TARGET_TABLE, partition_by="incident_year")
+    target = store.table(TARGET_TABLE, partition_by="incident_year", sort_by="incident_id")
     create_if_absent(target, small_frame(spark, [], TARGET_SCHEMA))
     quarantine = store.table("quarantine")
 
@@ -42,8 +44,11 @@ def export_load_job(folder: str, store: FileStore, multiline: bool = False) -> S
             faults, *years = typed.agg(F.count("fault"), F.min(year), F.max(year)).first()
             if faults:
                 quarantine.append_batch(malformed(typed, "file"), batch_id)
-            held = target.read().where(year.between(*years))
-            unseen = clean(well_formed(typed)).join(held, list(LOADED_COLUMNS), "left_anti")
+            rows = well_formed(typed)
+            nearby = in_ranges(touched_ranges(rows, "incident_id"), "incident_id")
+            stored = target.read(where=year.between(*years) & nearby)
+            held = stored.join(rows.select("incident_id").distinct(), "incident_id", "left_semi")
+            unseen = clean(rows).join(held, list(LOADED_COLUMNS), "left_anti")
             target.append_batch(with_target_fields(unseen), batch_id)
 
     new_files = (

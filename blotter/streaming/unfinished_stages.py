@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import floor_div
-from blotter.functions.wallclock import epoch_micros, micros_in, wall_time
+from blotter.functions.wallclock import epoch_day, epoch_micros, micros_in
 from blotter.operators.joins import salted_join
+from blotter.operators.ranges import in_ranges, touched_ranges
 from blotter.sinks.file_table import FileStore, FileTable
 from blotter.sinks.keyed_table import KeyedTable
 from blotter.sources.dataset import stream_table
 from blotter.sources.run_log import log_records
 from blotter.streaming.runner import StreamJob
-from blotter.streaming.state import create_if_absent, no_rows
+from blotter.streaming.state import no_rows
 
 
 def alert_table(files: FileTable) -> KeyedTable:
     """The starts that are still unanswered. An answer is final, whatever arrives afterwards."""
-    return KeyedTable(files, ["line_id"], ["answered"], deleted="answered")
+    return KeyedTable(files, ["line_id"], ["answered"], deleted="answered", index=_by_day())
 
 
 def mark_answered(starts: DataFrame, endings: DataFrame, deadline: timedelta) -> DataFrame:
@@ -53,21 +54,23 @@ def unfinished_stages_job(
 ) -> StreamJob:
     """Keep an alert for every start without an answer, and withdraw it when one is collected.
 
-    The closing lines are kept too, because a start can be collected after its answer.
+    The closing lines are kept too, because a start can be collected after its answer. A batch reads
+    only the alerts and closing lines around the days that it touches.
     """
     no_alerts = _stage_events(no_rows(lines)).drop("event").withColumn("answered", F.lit(False))
-    alerts = alert_table(create_if_absent(alert_files, no_alerts))
-    endings = KeyedTable(ending_files, ["log_id", "stage", "logged_at"], ["line_id"])
+    alerts = alert_table(alert_files).create_if_absent(no_alerts)
+    moment = ["log_id", "stage", "logged_at"]
+    endings = KeyedTable(ending_files, moment, ["line_id"], index=_by_day())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_starts = batch.where("event = 'started'").drop("event").distinct()
         new_endings = batch.where("event <> 'started'").drop("event")
         endings.upsert(new_endings, batch_id)
 
-        (earliest,) = batch.agg(F.min("logged_at")).first()
-        recent_endings = endings.read().where(F.col("logged_at") >= wall_time(earliest))
-        raised = mark_answered(new_starts, recent_endings, deadline).where("NOT answered")
-        withdrawn = mark_answered(alerts.read(), new_endings, deadline).where("answered")
+        touched = touched_ranges(batch, epoch_day("logged_at"))
+        nearby = in_ranges(touched, "day", margin=deadline.days + 1)
+        raised = mark_answered(new_starts, endings.read(nearby), deadline).where("NOT answered")
+        withdrawn = mark_answered(alerts.read(nearby), new_endings, deadline).where("answered")
         alerts.upsert(withdrawn.union(raised), batch_id)
 
     return StreamJob(lines, apply_batch, f"{alert_files.path}/checkpoint", _stage_events)
@@ -83,3 +86,7 @@ def stream_unfinished_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage_events(lines: DataFrame) -> DataFrame:
     return log_records(lines, "log_id", "stage", "logged_at", "event").dropna(subset="event")
+
+
+def _by_day() -> dict[str, Column]:
+    return {"day": epoch_day("logged_at")}
