@@ -2,7 +2,7 @@
 
 Spark cuts the map and the calendar into tiles. Each incident *asks* in its own tile. Incidents of
 the same point and time are counted together as one *site*, which is copied to every tile that it
-can reach. A crowded tile is split over many tasks, and inside a task a quadtree answers for whole
+can reach. A crowded tile is cut into time ranges, and inside a task a quadtree answers for whole
 squares at a time, so a busy street block costs far less than the square of its incidents.
 """
 
@@ -12,17 +12,21 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import floor_div
 from blotter.functions.wallclock import epoch_micros, micros_in
-from blotter.operators.joins import lookup
+from blotter.operators.joins import LookupTable, lookup
 from blotter.operators.kernels import TileSearch, merge_sets, whole_groups
-from blotter.workspace import materialize
+from blotter.operators.ordered import id_slice, sum_before, with_running
+from blotter.workspace import materialize, materialize_and_measure
 
 _TILE = ["period", "tile_x", "tile_y", "primary_type"]
-_PIECE = [*_TILE, "asker_share", "site_share"]
+_RANGE = [*_TILE, "range"]
+_PIECE = [*_RANGE, "asker_share", "site_share"]
+# Time ranges begin and end on ticks, of which a window has this many.
+_TICKS_PER_WINDOW = 2**20
 
 
 @dataclass(frozen=True)
@@ -98,14 +102,15 @@ def _tile(incidents: DataFrame, near: Nearness, tie_order: Column) -> DataFrame:
     """Askers (weight 0) and sites, sorted by piece and time, with coordinates local to the tile."""
     window = micros_in(near.time)
     side, period = 2**near.depth - 2 * near.feet, 8 * window
-    events = materialize(
+    events, measured = materialize_and_measure(
         incidents.select(
             "primary_type",
             F.col("x_coordinate").alias("x"),
             F.col("y_coordinate").alias("y"),
             epoch_micros(F.col("occurred_at")).alias("time"),
             F.col("incident_id").alias("id"),
-        )
+        ),
+        events=F.count("*"),
     )
 
     def tiles_between(column: str, before: int, after: int, length: int) -> Column:
@@ -127,17 +132,84 @@ def _tile(incidents: DataFrame, near: Nearness, tie_order: Column) -> DataFrame:
     )
     local = {axis: F.col(axis) - F.col(f"tile_{axis}") * side + near.feet for axis in ("x", "y")}
     return (
-        _split_crowded_tiles(members.withColumns(local), near)
+        _split_crowded_tiles(members.withColumns(local), near, measured["events"])
         .repartition(*_PIECE)
         .sortWithinPartitions(*_PIECE, "time", tie_order, "weight")
     )
 
 
-def _split_crowded_tiles(members: DataFrame, near: Nearness) -> DataFrame:
-    """Deal a tile's askers and sites into shares. Each asker meets each site in just one piece."""
+def _split_crowded_tiles(members: DataFrame, near: Nearness, events: int) -> DataFrame:
+    """Give every member its piece. Each asker meets each site in just one piece."""
+    whole = dict.fromkeys(_PIECE[len(_TILE) :], F.lit(0))
+    if events <= min(near.askers_per_task, near.sites_per_task):
+        return members.withColumns(whole)
+    crowded, measured = materialize_and_measure(
+        _shares_needed(members, _TILE, near).select(*_TILE, F.lit(True).alias("crowded")),
+        tiles=F.count("*"),
+    )
+    if not measured["tiles"]:
+        return members.withColumns(whole)
+    marked = lookup(members, crowded, _TILE, "id")
+    ranges = _cut_into_time_ranges(materialize(marked.where("crowded").drop("crowded")), near)
+    calm = marked.where(F.isnull("crowded")).drop("crowded").withColumns(whole)
+    return calm.unionByName(_deal_into_shares(materialize(ranges), near))
+
+
+def _cut_into_time_ranges(members: DataFrame, near: Nearness) -> DataFrame:
+    """Add the ``range`` of time in which each asker lies, and give each range the sites it sees.
+
+    A site is sent to the range in which it happens and to the one in which it drops out of sight.
+    All askers of the ranges in between see it, so there the sites of a point are one row.
+    """
+    window, is_site = micros_in(near.time), F.col("weight") > 0
+    tick = max(1, window // _TICKS_PER_WINDOW)
+    ticks = {
+        "first": floor_div(F.col("time"), tick),
+        "last": floor_div(F.col("time") + F.when(is_site, window).otherwise(0), tick),
+    }
+    load = F.when(is_site, 1 / near.sites_per_task).otherwise(0.5 / near.askers_per_task)
+    loads = members.withColumn("tick", F.explode(F.array(*ticks.values())))
+    loads = loads.groupBy(*_TILE, "tick").agg(F.ceil(F.sum(load) * 2**30).alias("load"))
+    loads = with_running(loads, _TILE, ["tick"], id_slice("tick"), before=sum_before(F.col("load")))
+    range_of = LookupTable(loads.select(*_TILE, "tick", F.shiftright("before", 30).alias("range")))
+
+    placed = members
+    for end, its_tick in ticks.items():
+        placed = range_of.join(placed.withColumn("tick", its_tick), [*_TILE, "tick"], "id")
+        placed = placed.withColumnRenamed("range", end)
+    edges = F.explode(F.array_distinct(F.array("first", "last"))).alias("range")
+    return placed.select(*members.columns, edges).unionByName(_points_in_between(placed))
+
+
+def _points_in_between(sites: DataFrame) -> DataFrame:
+    """Per point and range, the latest of the sites that span the range, with the weight of all."""
+    point, recency = [*_TILE, "x", "y"], F.struct("time", "id")
+    comes = F.struct((F.col("first") + 1).alias("range"), "weight", recency.alias("latest"))
+    goes = F.struct(
+        F.col("last").alias("range"), (-F.col("weight")).alias("weight"), recency.alias("latest")
+    )
+    in_order = Window.partitionBy(*point).orderBy("range")
+    return (
+        sites.where("last > first + 1")
+        .select(*point, F.inline(F.array(comes, goes)))
+        .groupBy(*point, "range")
+        .agg(F.sum("weight").alias("change"), F.max("latest").alias("latest"))
+        .withColumns(
+            {
+                "weight": F.sum("change").over(in_order),
+                "latest": F.max("latest").over(in_order),
+                "until": F.lead("range").over(in_order) - 1,
+            }
+        )
+        .where("weight > 0")
+        .select(*point, "latest.*", "weight", F.explode(F.sequence("range", "until")).alias("range"))
+    )
+
+
+def _shares_needed(members: DataFrame, keys: list[str], near: Nearness) -> DataFrame:
     is_asker = F.col("weight") == 0
-    crowded = (
-        members.groupBy(*_TILE)
+    return (
+        members.groupBy(*keys)
         .agg(
             F.ceil(F.count_if(is_asker) / near.askers_per_task).alias("asker_shares"),
             F.ceil(F.count_if(~is_asker) / near.sites_per_task).alias("site_shares"),
@@ -145,13 +217,18 @@ def _split_crowded_tiles(members: DataFrame, near: Nearness) -> DataFrame:
         .where("asker_shares > 1 OR site_shares > 1")
     )
 
+
+def _deal_into_shares(members: DataFrame, near: Nearness) -> DataFrame:
+    """Split what time cannot: a range with very many askers in one tick, or very many points."""
+    is_asker, crowded = F.col("weight") == 0, _shares_needed(members, _RANGE, near)
+
     def shares(count: str, takes_one: Column) -> Column:
         total = F.greatest(count, F.lit(1))
         own = F.array(F.pmod(F.xxhash64("id"), total))
         return F.explode(F.when(takes_one, own).otherwise(F.sequence(F.lit(0), total - 1)))
 
     return (
-        lookup(members, crowded, _TILE, "id")
+        lookup(members, crowded, _RANGE, "id")
         .withColumn("asker_share", shares("asker_shares", is_asker))
         .withColumn("site_share", shares("site_shares", ~is_asker))
         .drop("asker_shares", "site_shares")

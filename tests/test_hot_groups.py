@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators import ordered
+from blotter.operators import ordered, proximity
 from blotter.operators.components import connected_components
 from blotter.operators.joins import SALTS, lookup
 from blotter.operators.proximity import Nearness, count_forerunners, link_near_incidents
@@ -149,6 +149,21 @@ def test_few_edges_connect_a_crowd_exactly(crowd, nearness):
     assert len(edges) < near.sum() / 20
 
 
+def test_a_hot_block_twice_as_busy_shuffles_about_twice_the_rows(spark):
+    def shuffled(size):
+        block = spark.range(size).selectExpr(
+            "id AS incident_id",
+            "'THEFT' AS primary_type",
+            f"TIMESTAMP_NTZ '2020-03-01' + INTERVAL 14 DAYS * (id / {size}) AS occurred_at",
+            "3000 + id % 40 AS x_coordinate",
+            "3000L AS y_coordinate",
+        )
+        nearness = Nearness(askers_per_task=125, sites_per_task=500)
+        return proximity._tile(block, nearness, F.asc("id")).count()
+
+    assert shuffled(20_000) < 2.1 * shuffled(10_000) < 100_000
+
+
 def test_history_of_an_incident_too_busy_for_one_task(spark, awkward_dir):
     updates = read_table(spark, awkward_dir, "incident_updates")
     history = version_history(read_incidents(spark, awkward_dir), updates, max_versions_per_task=5)
