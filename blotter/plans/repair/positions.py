@@ -40,12 +40,12 @@ def impute_positions(incidents: DataFrame, box: BoundingBox = CITY_BOX) -> DataF
     lacks_position = any_of(missing_flags(incidents, POSITION).values())
     needy = incidents.where(lacks_position).select("incident_id", "block").distinct()
     donors = (
-        incidents.where(~lacks_position & box.contains() & F.col("block").isNotNull())
+        incidents.where(~lacks_position & box.contains())
         .select("incident_id", "block", *POSITION)
+        .transform(lookup, needy.select("block").distinct(), ["block"], "incident_id", "inner")
         .distinct()
     )
-    wanted = block_positions(donors).join(needy.select("block").distinct(), "block")
-    filled = lookup(needy, wanted, ["block"], "incident_id")
+    filled = lookup(needy, block_positions(donors), ["block"], "incident_id")
     return filled.select("incident_id", F.coalesce("donors", F.lit(0)).alias("donors"), *POSITION)
 
 
