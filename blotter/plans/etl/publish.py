@@ -1,12 +1,15 @@
-"""The load stage on its own: into a relational database, or into CSV files for its bulk import."""
+"""Loads into a relational database, or into CSV files for its bulk import."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.cleaning import clean
 from blotter.operators.enrichment import with_target_fields
-from blotter.plans.etl.job import from_stored_names, to_stored_names
+from blotter.plans.etl.job import from_stored_names, run_job, to_stored_names
+from blotter.plans.etl.runs import dataset_job, empty_if_rejected
+from blotter.plans.etl.summarize import SUMMARY_SCHEMA, read_summaries
 from blotter.preset import TARGET_TABLE
 from blotter.sinks.csv_table import CsvTable
 from blotter.sinks.jdbc_table import JdbcStore, embedded_database
@@ -21,17 +24,35 @@ DATABASE_TABLE_SETTING = "spark.blotter.database.table"
 log = logging.getLogger(__name__)
 
 
-def load_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the clean, labelled incidents into a database table, and return it read back.
+def configured_database(spark: SparkSession) -> tuple[JdbcStore, str]:
+    """The database and the target's name, from the session's ``spark.blotter.database.*`` settings.
 
-    The load is then asked for again, which confirms that the stored shape matches. The session's
-    ``spark.blotter.database.*`` settings name the table. Without a URL the database is an
-    embedded one, which only a local session can use.
+    Without a URL the database is a new embedded one, which only a local session can use.
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     schema = spark.conf.get(DATABASE_SCHEMA_SETTING, "public")
     store = JdbcStore(spark, url, schema) if url else embedded_database(spark, schema)
-    target = store.table(spark.conf.get(DATABASE_TABLE_SETTING, TARGET_TABLE))
+    return store, spark.conf.get(DATABASE_TABLE_SETTING, TARGET_TABLE)
+
+
+@empty_if_rejected(SUMMARY_SCHEMA)
+def etl_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job into the :func:`configured_database`, and return its summaries read back.
+
+    The target appears in one commit, and the three summaries together in another.
+    """
+    store, target_name = configured_database(spark)
+    run_job(spark, replace(dataset_job(spark, data_dir), target_name=target_name), store)
+    return read_summaries(store)
+
+
+def load_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the clean, labelled incidents into the :func:`configured_database`, and read them back.
+
+    The load is then asked for again, which confirms that the stored shape matches.
+    """
+    store, target_name = configured_database(spark)
+    target = store.table(target_name)
 
     rows = materialize(_target_rows(spark, data_dir))
     log.info("load: %s", load(rows, target))

@@ -1,15 +1,24 @@
-"""A recovery drill: proves on the real storage that a stopped job can simply be started again."""
+"""Recovery drills: they prove on the real storage that a stopped job can be started again."""
 
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.operators.cleaning import clean
+from blotter.operators.enrichment import with_calendar_fields
 from blotter.operators.summaries import SUMMARIES
 from blotter.plans.etl.job import run_job
 from blotter.plans.etl.runs import dataset_job, empty_if_rejected
+from blotter.preset import TARGET_TABLE
 from blotter.session import small_frame
+from blotter.sinks.catalog_table import CatalogStore, CatalogTable
 from blotter.sinks.file_table import FileStore, FileTable
+from blotter.sinks.loading import update_summaries
+from blotter.sources.dataset import read_loaded_columns
+from blotter.workspace import materialize, temporary_scope
 
 DRILL_SCHEMA = "attempt int, table_name string, state string, row_count bigint"
 
@@ -23,6 +32,11 @@ class _StoppingTable(FileTable):
         raise PlannedStop(self.path)
 
 
+class _StoppingCatalogTable(CatalogTable):
+    def _publish(self, *_):
+        raise PlannedStop(self.name)
+
+
 @dataclass(frozen=True)
 class StoppingStore(FileStore):
     """A store that stops the run once one table's rows are written but not yet published."""
@@ -56,3 +70,48 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             else:
                 observations.append((attempt, name, "absent", 0))
     return small_frame(spark, observations, DRILL_SCHEMA)
+
+
+@temporary_scope()
+def catalog_load_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, append to and overwrite a catalog table, with stops, and report what readers find.
+
+    The held incidents are loaded. The change feed's rows are appended and then overwrite them, each
+    after an attempt that stops just before its commit. The overwrite stops before the summaries,
+    and a last attempt, which loads nothing, finds them stale. ``incidents`` is how many each table
+    accounts for.
+    """
+    store = CatalogStore.fresh(spark, "commit_drill")
+    target = store.table(TARGET_TABLE)
+    stopping = _StoppingCatalogTable(spark, store.database, TARGET_TABLE)
+    held = clean(read_loaded_columns(spark, data_dir))
+    feed = materialize(clean(read_loaded_columns(spark, data_dir, "incident_updates")))
+
+    def overwrite_and_stop() -> None:
+        target.overwrite(feed)
+        raise PlannedStop(target.name)
+
+    loads = (
+        lambda: target.create(held),
+        lambda: stopping.append(feed),
+        lambda: target.append(feed),
+        lambda: stopping.overwrite(feed),
+        overwrite_and_stop,
+        lambda: None,
+    )
+    observations = []
+    for attempt, load in enumerate(loads, start=1):
+        with suppress(PlannedStop):
+            load()
+            update_summaries(target, store, with_calendar_fields)
+        sizes = (_size(name, store.table(name).read()) for name in (TARGET_TABLE, *SUMMARIES))
+        observations += [(attempt, *row) for row in reduce(lambda a, b: a.union(b), sizes).collect()]
+    schema = "attempt int, table_name string, row_count bigint, incidents bigint"
+    return small_frame(spark, observations, schema)
+
+
+def _size(name: str, table: DataFrame) -> DataFrame:
+    incidents = F.count("*") if name == TARGET_TABLE else F.lit(None)
+    if "arrest_count" in table.columns:
+        incidents = F.zeroifnull(F.sum("arrest_count"))
+    return table.agg(F.lit(name), F.count("*"), incidents.alias("incidents"))

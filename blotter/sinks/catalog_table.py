@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.columns import quoted
 from blotter.sinks.tables import Store, Table, aligned, new_load_id
+from blotter.workspace import new_folder
 
 MAX_PARTS = 32
 
@@ -107,6 +108,13 @@ class CatalogStore(Store):
     spark: SparkSession
     database: str = "default"
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, label: str) -> "CatalogStore":
+        """A new, empty database whose files lie in the cluster's shared folder."""
+        database, folder = f"{label}_{uuid.uuid4().hex}", new_folder(spark, label)
+        spark.sql(f"CREATE DATABASE {quoted(database)} LOCATION {{folder}}", folder=folder)
+        return cls(spark, database)
+
     def table(self, name: str) -> CatalogTable:
         """The table of that name, which need not exist yet."""
         return CatalogTable(self.spark, self.database, name)
