@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell
@@ -101,6 +101,19 @@ def _surprises(counts: DataFrame) -> DataFrame:
         .transform(with_total, context, "of_context")
         .withColumn("bits", -F.log2(chance))
     )
-    usual = judged.groupBy(*context).agg((F.sum(count * F.col("bits")) / F.sum(count)).alias("usual"))
-    surprises = judged.join(usual, context).selectExpr(*context, "value", "bits - usual AS surprise")
-    return surprises.where(F.col("surprise") >= 0.001)
+    usual = (F.sum(count * F.col("bits")) / F.sum(count)).alias("usual")
+    surprising = (
+        judged.join(judged.groupBy(*context).agg(usual), context)
+        .withColumn("surprise", F.round(F.col("bits") - F.col("usual"), 2))
+        .where("surprise > 0")
+    )
+
+    # What happens often, like a first incident on a block, is no more surprising than it is rare.
+    at_least = Window.partitionBy("reason").orderBy(F.desc("surprise"))
+    levels = surprising.groupBy("reason", "surprise").agg(
+        F.sum(F.sum(count)).over(at_least).alias("as_surprising")
+    )
+    rarity = F.log2(F.col("of_reason") / F.col("as_surprising"))
+    return surprising.join(levels, ["reason", "surprise"]).select(
+        *context, "value", F.least("surprise", rarity).alias("surprise")
+    )
