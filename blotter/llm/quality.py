@@ -20,14 +20,13 @@ from blotter.workspace import materialize
 
 REPEAT_WINDOW = 8
 SYMBOL = r"[#*$%&|<>]"
-# Letters other than capitals, white space, capitals, digits, and the punctuation of prose. One more
+# Letters other than capitals; white space; capitals; digits and the punctuation of prose. One more
 # class takes all other characters.
 CHARACTER_CLASSES = (
     r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     r"[\s\p{Z}]",
     r"\p{L}",
-    r"\p{N}",
-    r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}]""",
+    r"""[\p{N}.,;:'"()\p{Pd}\p{Pi}\p{Pf}]""",
 )
 # Common words are short, so longer ones need not be counted.
 _SHORT_WORD = r"(?<!\p{L})\p{L}{1,6}+(?!\p{L})"
@@ -40,7 +39,7 @@ class QualityLimits(NamedTuple):
     min_words: int = 20
     max_repeat_percent: int = 30
     common_words: int = 32
-    max_character_distance: float = 0.22
+    max_character_distance: float = 0.17
     max_word_distance: float = 0.22
     min_histogram_chars: int = 100
     min_histogram_words: int = 50
