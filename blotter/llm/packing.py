@@ -24,6 +24,8 @@ SEQUENCE_TOKENS = 4096
 GROUP_ITEMS = 16_384
 FAN_IN = 8
 NEARLY_FULL = 0.995
+# A round that can join no groups is repeated only if it got rid of this share of its items.
+MIN_PROGRESS = 0.02
 
 
 def pack_pieces(
@@ -38,8 +40,8 @@ def pack_pieces(
     also a repeated one or one without an id, and a null length counts as 0. Equal lengths go in an
     order fixed by id and piece. A piece longer than ``capacity`` is an error.
 
-    No group grows beyond about ``group_items``. Rounds end at the root of the tree, or when too
-    many bins stay underfull to join any groups. Each round is stored.
+    No group grows beyond about ``group_items``. Rounds end at the root of the tree, or when the
+    underfull bins are too many for fewer groups and hardly merge any more. Each round is stored.
     """
     pieces = pieces.drop("sequence_id", "offset")
     leaves, measured = materialize_and_measure(
@@ -50,10 +52,10 @@ def pack_pieces(
         ),
         items=F.count("*"),
     )
-    groups = max(1, math.ceil(measured["items"] / group_items))
-    # Dealt in turn by their stored position, so that even copies of one row spread evenly.
-    position = F.xxhash64("_metadata.file_name") % groups + F.col("_metadata.row_index")
-    items = leaves.withColumn("group", F.pmod(position, F.lit(groups)))
+    count = measured["items"]
+    groups = max(1, math.ceil(count / group_items))
+    # The stored position takes part in the deal, so that even copies of one row are spread.
+    items = leaves.withColumn("group", F.pmod(F.xxhash64("item", "_metadata.row_index"), groups))
 
     rounds, is_underfull = [], F.col("fill") < capacity * nearly_full
     while True:
@@ -61,14 +63,15 @@ def pack_pieces(
             _pack_groups(items, capacity, len(rounds)), items=F.count_if(is_underfull)
         )
         rounds.append(packed)
-        fewer = max(math.ceil(groups / FAN_IN), math.ceil(measured["items"] / group_items))
-        if fewer >= groups or measured["items"] < 2:
+        left = measured["items"]
+        fewer = max(math.ceil(groups / FAN_IN), math.ceil(left / group_items))
+        if groups == 1 or left < 2 or fewer == groups and left > (1 - MIN_PROGRESS) * count:
             break
-        groups = fewer
+        groups, count = fewer, left
         items = packed.where(is_underfull).select(
             F.col("bin").alias("item"),
             F.col("fill").alias("size"),
-            F.pmod(F.xxhash64("bin"), F.lit(groups)).alias("group"),
+            F.pmod(F.xxhash64("bin"), groups).alias("group"),
         )
 
     placed = rounds.pop()
