@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from blotter.llm.batches import small_batches
 from blotter.llm.corpus import identified_bytes, read_corpus
 from blotter.operators.components import connected_components
-from blotter.operators.joins import salted_join
+from blotter.operators.joins import LookupTable, salted_join
 from blotter.operators.kernels import merge_sets
 from blotter.workspace import materialize, materialize_and_measure
 
@@ -95,10 +95,12 @@ def close_fingerprints(
     )
 
     # However crowded a cell is, its fingerprints of one count are dealt into tiles of equal size.
-    shelves = placed.groupBy("cell", "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    shelf, tile_count = ["cell", "ones"], F.coalesce("tiles", F.lit(1))
+    needed = placed.groupBy(*shelf).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    crowded = LookupTable(needed.where("tiles > 1"))
     tiles = materialize(
-        placed.join(shelves, ["cell", "ones"])
-        .groupBy("cell", "ones", F.pmod(F.hash(fingerprint), "tiles").alias("tile"))
+        crowded.join(placed, shelf, "fingerprint")
+        .groupBy(*shelf, F.pmod(F.hash(fingerprint), tile_count).alias("tile"))
         .agg(F.sort_array(F.collect_list(fingerprint)).alias("prints"))
     )
     visitors = tiles.select(
@@ -107,10 +109,13 @@ def close_fingerprints(
         F.col("prints").alias("visiting"),
         F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones"),
     )
-    addressed = visitors.join(tiles.drop("prints"), ["cell", "ones"]).where(
-        F.col("origin") <= F.struct("ones", "tile")
+    pairs = (
+        crowded.join(visitors, shelf, "origin")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
+        .where(F.col("origin") <= F.struct("ones", "tile"))
+        .join(tiles, [*shelf, "tile"])
+        .select("visiting", "prints")
     )
-    pairs = addressed.join(tiles, ["cell", "ones", "tile"]).select("visiting", "prints")
     return pairs.mapInArrow(lambda batches: _compare_tiles(batches, radius), "a bigint, b bigint")
 
 
