@@ -202,7 +202,8 @@ def _points_in_between(sites: DataFrame) -> DataFrame:
             }
         )
         .where("weight > 0")
-        .select(*point, "latest.*", "weight", F.explode(F.sequence("range", "until")).alias("range"))
+        .withColumn("range", F.explode(F.sequence("range", "until")))
+        .select(*point, "latest.*", "weight", "range")
     )
 
 

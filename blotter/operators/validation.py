@@ -238,8 +238,8 @@ class Limits:
 
 def rule_measures(df: DataFrame, rules: Sequence[Rule]) -> Column:
     """One aggregate with all that the rules measure, whose value :func:`report_on` takes."""
-    measures = (F.array(*([] if _absent(rule, df.columns) else rule.measures(df))) for rule in rules)
-    return F.struct(F.count("*"), *measures)
+    measures = ([] if _absent(rule, df.columns) else rule.measures(df) for rule in rules)
+    return F.struct(F.count("*"), *(F.array(*own) for own in measures))
 
 
 def report_on(

@@ -105,7 +105,8 @@ def catalog_load_commits(spark: SparkSession, data_dir: str) -> DataFrame:
             load()
             update_summaries(target, store, with_calendar_fields)
         sizes = (_size(name, store.table(name).read()) for name in (TARGET_TABLE, *SUMMARIES))
-        observations += [(attempt, *row) for row in reduce(lambda a, b: a.union(b), sizes).collect()]
+        found = reduce(lambda a, b: a.union(b), sizes).collect()
+        observations += [(attempt, *row) for row in found]
     schema = "attempt int, table_name string, row_count bigint, incidents bigint"
     return small_frame(spark, observations, schema)
 

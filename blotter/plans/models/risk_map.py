@@ -68,17 +68,17 @@ TRIGGERS = tuple(
 def map_next_week(
     incidents: DataFrame, as_of: date | None = None, max_steps: int = 100
 ) -> DataFrame:
-    """Per cell, the ``expected_incidents`` in the week after ``as_of``, from all incidents until then.
+    """Per cell, the ``expected_incidents`` in the week after ``as_of``, learnt from all before.
 
     They are split into ``background`` and those ``triggered`` by known incidents. The
     ``branching_ratio`` is the number of further incidents that one incident triggers directly, and
-    ``converged`` says whether the fit settled within ``max_steps``. By default ``as_of`` is the last
-    day of steady reporting, which a stray date does not move.
+    ``converged`` says whether the fit settled within ``max_steps``. By default ``as_of`` is the
+    last day of steady reporting, which a stray date does not move.
     """
     daily = materialize(incidents.groupBy(*_CELL, F.unix_date("day").alias("day")).count())
     start = ((as_of - _EPOCH).days if as_of else _last_steady_day(daily)) + 1
     if later := daily.where(F.col("day") >= start).agg(F.sum("count")).first()[0]:
-        log.warning("%d incidents are dated in or after the mapped week, and not learnt from", later)
+        log.warning("%d incidents are dated in or after the mapped week and are not used", later)
     exposures = materialize(_exposures(daily.where(F.col("day") < start), start))
     weights, converged = fit_weights(exposures.where("here > 0"), max_steps)
 

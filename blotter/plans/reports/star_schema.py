@@ -1,4 +1,4 @@
-"""A reporting mart: incident facts with offense, place and day dimensions whose keys never change."""
+"""A reporting mart: facts with offense, place and day dimensions whose keys never change."""
 
 from functools import reduce
 

@@ -86,8 +86,8 @@ class CatalogTable(Table):
 
     def _publish(self, earlier: Sequence[str], parts: Sequence[str], load_id: str) -> None:
         # CREATE OR REPLACE would drop the view first.
-        verb = "ALTER" if earlier else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self._identifier(self.name)} AS {self._union(parts, load_id)}")
+        verb, query = "ALTER" if earlier else "CREATE", self._union(parts, load_id)
+        self.spark.sql(f"{verb} VIEW {self._identifier(self.name)} AS {query}")
         for part in _own_parts.intersection(earlier).difference(parts):
             self.spark.sql(f"DROP TABLE {self._identifier(part)}")
             _own_parts.remove(part)

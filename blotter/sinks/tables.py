@@ -42,7 +42,7 @@ class Table(ABC):
 
     @abstractmethod
     def load_id(self) -> str:
-        """The id that was committed with the last write. Empty if another program made the table."""
+        """The id committed with the last write. Empty if another program made the table."""
 
     @abstractmethod
     def staged(self, df: DataFrame) -> AbstractContextManager[Callable[[str], None]]:

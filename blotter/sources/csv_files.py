@@ -169,7 +169,8 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     numbered = _number_records(flagged.where("spans_lines"))
 
     is_part, pieces = F.col("opens") | F.col("continues"), F.col("pieces")
-    closed = numbered.where("continues AND NOT stays").selectExpr("file", "record", "true AS closed")
+    last_lines = numbered.where("continues AND NOT stays")
+    closed = last_lines.select("file", "record", F.lit(True).alias("closed"))
     joined = (
         lookup(numbered.where(is_part), closed, ["file", "record"], spread_by="line_id")
         .groupBy("file", "record", F.when(F.isnull("closed"), F.col("line_id")))
@@ -198,8 +199,8 @@ def _number_records(lines: DataFrame) -> DataFrame:
     lines = running(lines, flips=sum_before((opens & ~stays).cast("int")))
 
     flipped = F.col("flips") % 2 == 1
-    settling = F.when(opens == stays, F.struct("split", "line_id", (opens != flipped).alias("state")))
-    lines = running(lines, settled=max_before(settling))
+    settling = F.struct("split", "line_id", (opens != flipped).alias("state"))
+    lines = running(lines, settled=max_before(F.when(opens == stays, settling)))
 
     begins_inside = F.coalesce("settled.state", F.lit(False)) != flipped
     starts_record = (~F.col("continues")).cast("int")

@@ -9,13 +9,7 @@ from blotter.plans.etl.recovery import PlannedStop, StoppingStore
 from blotter.plans.etl.transform import clean_incidents
 from blotter.plans.models.missing_place import fill_missing_place
 from blotter.plans.repair.rescue import load_rescued, repair_unclean
-from blotter.plans.reports.star_schema import (
-    DIMENSIONS,
-    FACT_TABLE,
-    load_mart,
-    load_star_schema,
-    read_mart,
-)
+from blotter.plans.reports.star_schema import FACT_TABLE, load_mart, load_star_schema, read_mart
 from blotter.sources.dataset import read_table
 from tests.made_up import NAN, incident, loaded_frame, write_dataset
 from tests.support import assert_same_rows, sql_rows
@@ -32,7 +26,9 @@ def test_members_count_their_facts_and_keep_their_keys(spark, awkward_dir):
                iucr, primary_type, description, fbi_code, block, district, location_description,
                occurred_at::DATE AS day, count(*), count(*) FILTER (arrest)
         FROM facts GROUP BY load_no, GROUPING SETS (
-            (iucr, primary_type, description, fbi_code), (block, district, location_description), day
+            (iucr, primary_type, description, fbi_code),
+            (block, district, location_description),
+            day
         )"""
     assert_same_rows([row[:-3] + row[-2:] for row in members], sql_rows(awkward_dir, expected))
     keys = {(row.dimension, row.member_key) for row in members}
