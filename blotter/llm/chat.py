@@ -55,7 +55,7 @@ class ChatTemplate:
         self, markers: Mapping[str, tuple[str, str]] = ROLE_MARKERS, reserved: Iterable[str] = ()
     ):
         self.markers = dict(markers)
-        self.controls = sorted({*itertools.chain(*markers.values()), *OTHER_ROLE_MARKERS, *reserved})
+        self.controls = sorted(set(reserved).union(OTHER_ROLE_MARKERS, *markers.values()))
         if any(len(control) < 2 or "\\" in control for control in self.controls):
             raise ValueError("a control string needs two characters or more, and no backslash")
         any_control = "|".join(map(re.escape, sorted(self.controls, key=len, reverse=True)))
@@ -111,8 +111,8 @@ def format_conversations(
     ties go by role and text, and a repeated row is a turn each time.
     """
     vocabulary = load_tokenizer(tokenizer_path)
-    special = (token.content for token in vocabulary.get_added_tokens_decoder().values() if token.special)
-    template = ChatTemplate(markers, special)
+    added = vocabulary.get_added_tokens_decoder().values()
+    template = ChatTemplate(markers, [token.content for token in added if token.special])
     vocabulary.add_special_tokens(template.controls)
     # A post-processor would trim the white space off the offsets.
     vocabulary.post_processor = None
@@ -158,7 +158,9 @@ def overlaps_any(
     return span_starts[span_stops.searchsorted(starts, "right")] < stops
 
 
-def masked_texts(formatted: str, starts: np.ndarray, stops: np.ndarray, mask: np.ndarray) -> list[str]:
+def masked_texts(
+    formatted: str, starts: np.ndarray, stops: np.ndarray, mask: np.ndarray
+) -> list[str]:
     """The text, still escaped, under each unbroken stretch of masked tokens."""
     first, after = np.flatnonzero(np.diff(np.r_[False, mask, False])).reshape(-1, 2).T
     return [formatted[a:b] for a, b in zip(starts[first], stops[after - 1])]

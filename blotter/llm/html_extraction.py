@@ -38,7 +38,9 @@ _OUTLINE = (
     "styles array<struct<node: bigint, style: bigint>>, "
     "contents array<struct<node: bigint, content: bigint, chars: bigint>>"
 )
-_BLOCKS = "page_id bigint, url string, layout bigint, blocks array<struct<region: int, text: string>>"
+_BLOCKS = (
+    "page_id bigint, url string, layout bigint, blocks array<struct<region: int, text: string>>"
+)
 
 
 def extract_main_text(

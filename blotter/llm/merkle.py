@@ -73,8 +73,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
         keys = ["doc_id", "digest"]
         return [own.join(other.select(*keys), keys, "anti") for own, other in (sides, sides[::-1])]
 
-    roots = [side.selectExpr("doc_id", "tree.root AS digest", "tree.sections") for side in (old, new)]
-    sections = [side.select("doc_id", F.inline("sections")) for side in unmatched(roots)]
+    roots = [side.selectExpr("doc_id", "tree.root AS digest", "tree") for side in (old, new)]
+    sections = [side.select("doc_id", F.inline("tree.sections")) for side in unmatched(roots)]
     paragraphs = [
         side.select("doc_id", "first", F.posexplode("paragraphs")).selectExpr(
             "doc_id", "first + pos AS paragraph", "col.*"
@@ -128,9 +128,8 @@ def _branch(level: str, content: Column) -> Column:
 def _distinct_leaves(tree: Column) -> Column:
     """Digest and length as one string, since Spark intersects strings, not structs, by hashing."""
     paragraphs = F.flatten(tree["sections"]["paragraphs"])
-    return F.array_distinct(
-        F.transform(paragraphs, lambda leaf: F.concat(leaf["digest"], leaf["n_chars"].cast("string")))
-    )
+    leaves = F.transform(paragraphs, lambda p: F.concat(p["digest"], p["n_chars"].cast("string")))
+    return F.array_distinct(leaves)
 
 
 def _chars(leaves: Column) -> Column:

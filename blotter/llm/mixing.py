@@ -143,7 +143,9 @@ def _ranked_slots(quotas: DataFrame, block_tokens: int) -> DataFrame:
     return with_running(slots, ["key"], ["slot"], by_slot, block=sum_before(F.lit(1)))
 
 
-def _shuffled_blocks(sizes: DataFrame, quotas: DataFrame, block_tokens: int, seed: int) -> DataFrame:
+def _shuffled_blocks(
+    sizes: DataFrame, quotas: DataFrame, block_tokens: int, seed: int
+) -> DataFrame:
     """The parts of documents in each ``block`` of each source, up to its quota."""
     keyed = sizes.where("size > 0").select("doc_id", "size", F.struct("source").alias("key"))
     slices = keyed.groupBy("key").agg(F.ceil(F.sqrt(F.count("*"))).alias("slices"))

@@ -1,7 +1,7 @@
 """Filters documents by how far their make-up lies from that of their language.
 
 Two histograms describe a document: its characters by class, and its words by the language's most
-common ones. Each is compared with the mean over the language's documents by Jensen-Shannon distance.
+common ones. Each is compared with the mean of the language's documents by Jensen-Shannon distance.
 Before that, two base rules turn away what is very short or very repetitive.
 
 Everything here is a Spark expression, and no text is shuffled.
@@ -209,7 +209,8 @@ def _repeated(windows: Column) -> Column:
 
     numbered = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), twinned_starts), covered))
+    repeated_starts = let(F.sort_array(numbered), twinned_starts)
+    return F.when(all_differ, 0).otherwise(let(repeated_starts, covered))
 
 
 def _character_counts(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
@@ -229,10 +230,10 @@ def _short_words(text: Column) -> Column:
 
 
 def _word_counts(text: Column, common: Column) -> Column:
-    return let(
-        _short_words(text),
-        lambda words: F.transform(common, lambda w: F.size(words) - F.size(F.array_remove(words, w))),
-    )
+    def count_in(words: Column) -> Column:
+        return F.transform(common, lambda word: F.size(words) - F.size(F.array_remove(words, word)))
+
+    return let(_short_words(text), count_in)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,7 +133,8 @@ def _without_final_zero(archive: bytes) -> bytes:
 
 
 def _record_row(fields: dict[str, str], payload: bytes | None) -> tuple:
-    record_id, kind, page_id = map(fields.get, ("warc-record-id", "warc-type", PAGE_ID_FIELD.lower()))
+    record_id, kind = fields.get("warc-record-id"), fields["warc-type"]
+    page_id = fields.get(PAGE_ID_FIELD.lower())
     algorithm, _, digest = fields.get("warc-payload-digest", "").upper().partition(":")
     if kind == "revisit":
         payload = None

@@ -13,6 +13,7 @@ PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _END = b"\r\n\r\n"
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _GZIP_LEVEL = 4
 
 
@@ -35,11 +36,9 @@ def info_record(date: str, first_record: bytes) -> bytes:
 def page_record(
     date: str, page_id: int | None, url: str | None, payload: bytes, original: Mapping | None
 ) -> bytes:
-    """A response, or without its payload a revisit of the ``page_id`` and ``url`` in ``original``."""
+    """A response, or a revisit without payload of the ``page_id`` and ``url`` in ``original``."""
     digest = digest_of(payload)
-    block = (
-        f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
-    ).encode() + _END
+    block = _HTTP_HEADER % len(payload) + _END
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(date, page_id, url, digest),
@@ -83,8 +82,8 @@ def records_in(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block.partition(_END)[2] if is_http else block
 
 
-def _record(fields: Mapping[str, object], block: bytes) -> bytes:
-    fields = {**fields, "WARC-Block-Digest": f"sha1:{digest_of(block)}", "Content-Length": len(block)}
+def _record(fields: dict[str, object], block: bytes) -> bytes:
+    fields |= {"WARC-Block-Digest": f"sha1:{digest_of(block)}", "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     header = "\r\n".join(["WARC/1.1", *lines]).encode()
     return gzip.compress(header + _END + block + _END, _GZIP_LEVEL, mtime=0)
