@@ -37,30 +37,25 @@ def pack_pieces(
     """Give each row ``doc_id, piece, length`` a ``sequence_id`` and its gapless ``offset`` there.
 
     Other columns are carried along, except earlier ones with these two names. Every row is placed,
-    also a repeated one or one without an id, and a null length counts as 0. Equal lengths go in an
-    order fixed by id and piece. A piece longer than ``capacity`` is an error.
+    also a repeated one or one without an id, and a null length counts as 0. Equal lengths go in
+    the order of their rows. A piece longer than ``capacity`` is an error.
 
     No group grows beyond about ``group_items``. Rounds end at the root of the tree, or when the
     underfull bins are too many for fewer groups and hardly merge any more. Each round is stored.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    leaves, measured = materialize_and_measure(
-        pieces.select(
-            F.xxhash64("doc_id", "piece").alias("item"),
-            F.zeroifnull("length").cast("bigint").alias("size"),
-            F.struct(*map(quoted, pieces.columns)).alias("row"),
-        ),
-        items=F.count("*"),
+    row = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns)).alias("row")
+    stored, measured = materialize_and_measure(
+        pieces.select(F.monotonically_increasing_id().alias("item"), row), items=F.count("*")
     )
     count = measured["items"]
     groups = max(1, math.ceil(count / group_items))
-    # The stored position takes part in the deal, so that even copies of one row are spread.
-    items = leaves.withColumn("group", F.pmod(F.xxhash64("item", "_metadata.row_index"), groups))
+    # Only sizes go through the rounds. The rows, which may hold the tokens, rejoin at the end.
+    items = stored.select("item", F.zeroifnull("row.length").cast("bigint").alias("size"))
 
     rounds, is_underfull = [], F.col("fill") < capacity * nearly_full
     while True:
         packed, measured = materialize_and_measure(
-            _pack_groups(items, capacity, len(rounds)), items=F.count_if(is_underfull)
+            _pack_groups(items, groups, capacity, len(rounds)), items=F.count_if(is_underfull)
         )
         rounds.append(packed)
         left = measured["items"]
@@ -68,11 +63,7 @@ def pack_pieces(
         if groups == 1 or left < 2 or fewer == groups and left > (1 - MIN_PROGRESS) * count:
             break
         groups, count = fewer, left
-        items = packed.where(is_underfull).select(
-            F.col("bin").alias("item"),
-            F.col("fill").alias("size"),
-            F.pmod(F.xxhash64("bin"), groups).alias("group"),
-        )
+        items = packed.where(is_underfull).selectExpr("bin AS item", "fill AS size")
 
     placed = rounds.pop()
     for below in reversed(rounds):
@@ -83,7 +74,7 @@ def pack_pieces(
                 "offset": F.col("offset") + F.zeroifnull("moved_by"),
             }
         )
-    return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
+    return stored.join(placed, "item").select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -124,7 +115,7 @@ def best_fit(sizes: Sequence[int], capacity: int) -> tuple[list[int], list[int]]
     return bins, offsets
 
 
-def _pack_groups(items: DataFrame, capacity: int, level: int) -> DataFrame:
+def _pack_groups(items: DataFrame, groups: int, capacity: int, level: int) -> DataFrame:
     """Add each item's ``bin`` and ``offset``, and on the first item of a bin its ``fill``."""
 
     def pack(group: pa.Table) -> pa.Table:
@@ -141,17 +132,18 @@ def _pack_groups(items: DataFrame, capacity: int, level: int) -> DataFrame:
             .append_column("fill", pa.array(fills, mask=follows))
         )
 
+    items = items.withColumn("group", F.pmod(F.xxhash64("item"), groups))
     schema = f"{items.schema.toDDL()}, bin bigint, offset bigint, fill bigint"
     return items.groupBy("group").applyInArrow(pack, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece goes in sequences of 4096 word-BPE tokens, with a checksum of its ids."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of at most 4096 word-BPE tokens, with their ``ids`` and a checksum of those."""
     path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     pieces = token_pieces(docs, path, end_id=1, max_tokens=SEQUENCE_TOKENS, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan that packs all documents into as few training sequences as it can."""
-    return pack_documents(read_corpus(spark, data_dir))
+    return pack_pieces(document_pieces(read_corpus(spark, data_dir)).drop("ids"))
