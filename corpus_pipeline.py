@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blotter.llm.corpus import DOCUMENT_COLUMNS, one_row_per_id, read_corpus
 from blotter.llm.language_id import identify_languages, train_dictionaries
 from blotter.llm.mixing import mix_by_cycling_weights
-from blotter.llm.packing import pack_documents
+from blotter.llm.packing import document_pieces, pack_pieces
 from blotter.llm.simhash import near_duplicate_groups
 from blotter.llm.suffix_dedup import remove_repeats
 from blotter.workspace import materialize
@@ -62,8 +62,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4096, repeats included. A null text is empty."""
-    return pack_documents(docs)
+    """Place every row's tokens in sequences of 4096, repeats included. A null text is empty.
+
+    Returns the pieces with their ``ids``, which ``assemble_sequences`` joins into sequences.
+    """
+    return pack_pieces(document_pieces(docs))
 
 
 STAGES = [
