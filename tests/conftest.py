@@ -10,6 +10,12 @@ from blotter.sinks.file_table import FileStore
 from tests.made_up import write_awkward_dataset, write_dataset
 
 
+def samples_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving time, which must never affect a result."""
@@ -29,13 +35,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample dataset of about 12,000 incidents."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples_folder() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """The sample dataset of about 120,000 incidents."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(samples_folder() / "sf0.1")
 
 
 @pytest.fixture(scope="session")
