@@ -14,7 +14,7 @@ from blotter.llm.mixing import mix_by_cycling_weights
 from blotter.llm.packing import document_pieces, pack_pieces
 from blotter.llm.simhash import near_duplicate_groups
 from blotter.llm.suffix_dedup import remove_repeats
-from blotter.workspace import materialize
+from blotter.workspace import temporary_folder, temporary_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,7 +80,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder, and return the packed pieces."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_corpus(spark, sf_dir), temporary_folder(spark)
+    for name, stage in STAGES:
+        # What a stage stores along the way is freed as soon as its result is written.
+        with temporary_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
