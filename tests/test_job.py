@@ -14,6 +14,7 @@ from blotter.plans.etl.job import AUDIT_TABLE, JobConfig, from_stored_names, run
 from blotter.plans.etl.recovery import PlannedStop, StoppingStore
 from blotter.plans.etl.summarize import read_summaries
 from blotter.plans.logs.runs import rebuild_runs
+from blotter.sinks.catalog_table import CatalogStore
 from blotter.sinks.file_table import FileStore, FileTable
 from blotter.sinks.jdbc_table import embedded_database
 from blotter.sinks.loading import update_summaries
@@ -34,8 +35,9 @@ def export(tmp_path):
     return write
 
 
-def test_a_database_gets_the_same_tables_as_a_folder(spark, store, export):
-    config, database = JobConfig(export(valid_export()), "incidents"), embedded_database(spark)
+@pytest.mark.parametrize("new_database", [embedded_database, CatalogStore.fresh])
+def test_a_database_gets_the_same_tables_as_a_folder(spark, store, export, new_database):
+    config, database = JobConfig(export(valid_export()), "incidents"), new_database(spark, "city")
     assert run_job(spark, config, store).tables == run_job(spark, config, database).tables
 
     target = database.table("incidents").read()
@@ -44,6 +46,7 @@ def test_a_database_gets_the_same_tables_as_a_folder(spark, store, export):
     assert_same_rows(target.collect(), store.table("incidents").read().collect())
     assert_same_rows(read_summaries(database).collect(), read_summaries(store).collect())
     assert database.table(AUDIT_TABLE).shape().rows == 4
+    assert set(run_job(spark, config, database).tables.values()) == {"skipped"}
 
 
 def test_a_second_run_only_records_warnings_and_both_can_be_read_from_the_log(
