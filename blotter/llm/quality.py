@@ -179,8 +179,11 @@ def _distance(histogram: str, least_count: int) -> Column:
 
 
 def _is_within(distance: str, limit: float, histogram: str) -> Column:
-    """Allows for twice the divergence that a sample of this size has from its source by chance."""
-    chance = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * array_sum(F.col(histogram)))
+    """Allows for twice the divergence that a sample has from its source by chance.
+
+    Characters come in words, so the words are the sample's size for both histograms.
+    """
+    chance = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * F.col("n_words"))
     return F.isnull(distance) | (F.col(distance) ** 2 <= limit**2 + 2 * chance)
 
 
