@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -19,6 +20,9 @@ ID_BYTES = 4
 REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
 _ENCODED_AT_ONCE = 2048
+_ENCODED_BYTES_AT_ONCE = 4 * 1024 * 1024
+# Latin-1 letters, and then any ASCII punctuation but the apostrophe.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -47,21 +51,27 @@ class Encoder:
         for start in range(0, len(texts), _ENCODED_AT_ONCE):
             some = texts[start : start + _ENCODED_AT_ONCE]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+                yield _as_bytes(encoding.ids)
 
 
 class WordEncoder(Encoder):
     """Encodes each distinct word once and remembers it, which is many times faster.
 
-    The ids are the same, provided that the vocabulary splits at white space and drops it.
+    The ids are the same, provided that the vocabulary drops white space and splits between letters
+    and punctuation. A probe refuses one that does not.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
         self._known = {}
-        probe = pa.array([" Two  words,\tthen\n\nmore. "])
+        self._spelling = {
+            code: self._as_the_model_sees(chr(code))
+            for code in range(256)
+            if _PLAIN_WORD.match(chr(code))
+        }
+        probe = pa.array([" Two  WORDS,\tthen\n\nÉtés... it's 42 Straßen!? "])
         if self.encode(probe) != Encoder.encode(self, probe):
-            raise ValueError("this vocabulary encodes white space, so it cannot go word by word")
+            raise ValueError("this vocabulary cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
@@ -77,12 +87,30 @@ class WordEncoder(Encoder):
             self._known = dict(itertools.islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
         found = list(map(self._known.get, words))
         gaps = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(gaps, self._encode_each([words[place] for place in gaps])):
+        for place, ids in zip(gaps, self._encode_new([words[place] for place in gaps])):
             found[place] = ids
             if len(words[place]) <= _LONGEST_REMEMBERED:
                 self._known[words[place]] = ids
         return found
 
+    def _encode_new(self, words: list[str]) -> Iterator[bytes]:
+        """The letters of a plain word go straight to the model, in a third of the usual time."""
+        matches = zip(words, map(_PLAIN_WORD.fullmatch, words))
+        parts = [plain.groups() if plain else ("", word) for word, plain in matches]
+        others = list({rest for _, rest in parts})
+        other_ids = dict(zip(others, self._encode_each(others)))
+        tokenize = self._tokenizer.model.tokenize
+        for letters, rest in parts:
+            tokens = tokenize(letters.translate(self._spelling))
+            yield _as_bytes([token.id for token in tokens]) + other_ids[rest]
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        if splitter:
+            letter = "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+        return letter
+
 
 def token_pieces(
     docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, by_word: bool = False
@@ -97,7 +125,7 @@ def token_pieces(
     """
     kind = WordEncoder if by_word else Encoder
     encoder = once_per_worker(docs.sparkSession, kind, load_tokenizer(tokenizer_path))
-    schema, ending = arrow_schema(_PIECES), struct.pack("<I", end_id)
+    schema, ending = arrow_schema(_PIECES), _as_bytes([end_id])
 
     def pieces(doc_id: int, ids: bytes) -> Iterator[tuple]:
         ids += ending
@@ -106,9 +134,13 @@ def token_pieces(
             yield doc_id, piece, start, len(part) // ID_BYTES, part
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", _ENCODED_BYTES_AT_ONCE):
             cut = map(pieces, batch["doc_id"].to_pylist(), encoder().encode(batch["text"]))
             yield batch_of(itertools.chain.from_iterable(cut), schema)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     return texts.mapInArrow(encode, _PIECES)
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
