@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.llm.batches import arrow_schema, batch_of, rows_of, small_batches
 from blotter.llm.corpus import identified_bytes, read_corpus
@@ -73,21 +74,26 @@ def remove_repeats(
     )
     schema = arrow_schema(_RESULT)
     others = docs.drop(*schema.names)
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), others["*"]
+    # Other columns pass through the task under plain names, whatever theirs may hold.
+    carried = others.toDF(*(f"carried_{number}" for number in range(len(others.columns)))).schema
+    texts = (
+        docs.where(F.col("doc_id").isNotNull())
+        .select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), others["*"])
+        .toDF("doc_id", "data", *carried.names)
     )
 
     def cut(batches: Batches) -> Batches:
-        for batch in small_batches(batches, "text"):
-            rows = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), _merged(batch))
+        for batch in small_batches(batches, "data"):
+            rows = zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), _merged(batch))
             result = batch_of((_without(*row) for row in rows), schema)
-            carried = batch.drop_columns(["doc_id", "text", "spans"])
-            yield pa.record_batch(
-                result.columns + carried.columns, schema.names + carried.schema.names
-            )
+            columns = result.columns + batch.select(carried.names).columns
+            yield pa.record_batch(columns, schema.names + carried.names)
 
-    result_schema = ", ".join(filter(None, [_RESULT, others.schema.toDDL()]))
-    return texts.join(per_document, "doc_id", "left").mapInArrow(cut, result_schema)
+    return (
+        texts.join(per_document, "doc_id", "left")
+        .mapInArrow(cut, StructType([*StructType.fromDDL(_RESULT), *carried]))
+        .toDF(*schema.names, *others.columns)
+    )
 
 
 def repeated_spans(

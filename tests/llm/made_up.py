@@ -13,11 +13,11 @@ SYLLABLES = {
     "south": "ci ón ado que ll ñ as mi".split(),
     "east": "ка ро ми ну сь ще да ло".split(),
 }
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns and fields.
 CLASHING_NAMES = (
     "_place bin bucket common copies count data digest fingerprint group item keep kept key "
     "lang_pred layout offset original payload rejected row score segment sequence_id size spans "
-    "start tree weight words"
+    "start tree weight words row.size"
 ).split()
 
 
