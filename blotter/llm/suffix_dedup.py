@@ -12,7 +12,7 @@ decide the bucket.
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -113,21 +113,21 @@ def repeated_spans(
         suffixes = F.sum(F.greatest(F.octet_length("data") - width + 1, F.lit(0)))
         needed = math.ceil((passages.agg(suffixes).first()[0] or 0) / bucket_suffixes)
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        this_round = _Round(width, anchor_bytes, min(max(needed, cores), MAX_BUCKETS))
+        dealing = _Dealing(width, anchor_bytes, min(max(needed, cores), MAX_BUCKETS))
         # In a fixed order, a task that is run again settles the same copies as before.
         passages = passages.sortWithinPartitions("doc_id", "start")
-        crowded = np.zeros(this_round.buckets // 64 + 1, np.int64)
+        crowded = np.zeros(dealing.buckets // 64 + 1, np.int64)
         if needed > 1 and number < len(anchor_lengths):
-            _mark_crowded(passages, this_round, 2 * bucket_suffixes, crowded)
-        outcome = _sort_suffixes(passages, this_round, crowded)
+            _mark_crowded(passages, dealing, 2 * bucket_suffixes, crowded)
+        outcome = _sort_suffixes(passages, dealing, crowded)
         found.append(outcome.where("data IS NULL").select("doc_id", "start", "stop"))
         if not crowded.any():
             break
         passages = outcome.where("data IS NOT NULL").select("doc_id", "start", "data")
-    return reduce(lambda spans, more: spans.union(more), found)
+    return _union(found)
 
 
-class _Round(NamedTuple):
+class _Dealing(NamedTuple):
     """One way of dealing the suffixes of passages ``doc_id, start, data`` into buckets."""
 
     width: int
@@ -139,14 +139,14 @@ class _Round(NamedTuple):
             yield cut_into_runs(chunk, self.width, self.anchor_bytes, self.buckets)
 
 
-def _mark_crowded(passages: DataFrame, this_round: _Round, limit: int, bitmap: np.ndarray) -> None:
+def _mark_crowded(passages: DataFrame, dealing: _Dealing, limit: int, bitmap: np.ndarray) -> None:
     """Set the bit of each bucket that would get more than ``limit`` suffixes."""
 
     def measure(batches: Batches) -> Batches:
-        for runs in this_round.runs(batches):
+        for runs in dealing.runs(batches):
             sent = ~later_copies(runs)
             buckets, index = np.unique(runs.keys[sent] >> TAG_BITS, return_inverse=True)
-            suffixes = np.bincount(index, runs.lengths[sent] - this_round.width + 1)
+            suffixes = np.bincount(index, runs.lengths[sent] - dealing.width + 1)
             yield pa.record_batch({"bucket": buckets, "suffixes": suffixes})
 
     sizes = passages.mapInArrow(measure, "bucket bigint, suffixes double")
@@ -158,14 +158,21 @@ def _mark_crowded(passages: DataFrame, this_round: _Round, limit: int, bitmap: n
     bitmap[word] = bits
 
 
-def _sort_suffixes(passages: DataFrame, this_round: _Round, crowded: np.ndarray) -> DataFrame:
-    """The stored spans that repeat, and with their ``data`` the runs of crowded buckets."""
+def _sort_suffixes(passages: DataFrame, dealing: _Dealing, crowded: np.ndarray) -> DataFrame:
+    """The stored spans that repeat, and with their ``data`` the runs of crowded buckets.
+
+    If there are so many buckets that dealing takes several shuffles, they are sorted in as many
+    instalments. That way the shuffle files on disk never hold more than one copy of the runs.
+    """
     spark = passages.sparkSession
     schema, bitmap = arrow_schema(_ROWS), spark.sparkContext.broadcast(crowded)
-    shifts = range(0, max(1, (this_round.buckets - 1).bit_length()), FAN_OUT_BITS)[::-1]
+    bits = (dealing.buckets - 1).bit_length() or 1
+    shifts = range(0, bits, math.ceil(bits / math.ceil(bits / FAN_OUT_BITS)))[::-1]
 
-    def deal(batches: Batches) -> Batches:
-        for runs in this_round.runs(batches):
+    def deal(instalment: int, batches: Batches) -> Batches:
+        for runs in dealing.runs(batches):
+            if len(shifts) > 1:
+                runs = runs.where((runs.keys >> TAG_BITS) % len(shifts) == instalment)
             settled = later_copies(runs)
             buckets = runs.keys >> TAG_BITS
             waits = (bitmap.value[buckets // 64] >> buckets % 64 & 1).astype(bool)
@@ -183,15 +190,22 @@ def _sort_suffixes(passages: DataFrame, this_round: _Round, crowded: np.ndarray)
             blocks = itertools.chain.from_iterable(map(rows_of, wanted))
             for _, bucket in itertools.groupby(blocks, lambda block: block[0]):
                 runs = unpack(block[1:] for block in bucket)
-                for spans in repeated_windows(runs, this_round.width):
+                for spans in repeated_windows(runs, dealing.width):
                     yield _span_rows(spans, schema)
 
-    rows = passages.mapInArrow(deal, _ROWS)
-    for shift in shifts[1:]:
-        rows = _deal_further(rows, shift, schema)
-    outcome = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, _ROWS)
-    with temporary_settings(spark, _FREE_SHUFFLE_FILES):
-        return materialize(outcome.select("doc_id", "start", "stop", "data"))
+    def sorted_instalment(instalment: int) -> DataFrame:
+        rows = passages.mapInArrow(lambda batches: deal(instalment, batches), _ROWS)
+        for shift in shifts[1:]:
+            rows = _deal_further(rows, shift, schema)
+        outcome = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, _ROWS)
+        with temporary_settings(spark, _FREE_SHUFFLE_FILES):
+            return materialize(outcome.select("doc_id", "start", "stop", "data"))
+
+    return _union(map(sorted_instalment, range(len(shifts))))
+
+
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.union(more), frames)
 
 
 def _deal_further(rows: DataFrame, shift: int, schema: pa.Schema) -> DataFrame:
