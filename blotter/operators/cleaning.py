@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from blotter.functions.columns import any_of, count_true, labels_where, missing_flags, quoted
 from blotter.functions.geometry import BoundingBox
 from blotter.functions.text import standard_name, title_case, trim_white_space
+from blotter.operators.joins import LookupTable
 from blotter.preset import CITY_BOX
 from blotter.schema import LOADED_COLUMNS
 from blotter.workspace import materialize_and_measure
 
+# Below this, shuffling all rows is quicker than first finding the ids that repeat.
+MIN_ROWS_TO_PRESELECT = 1_000_000
+
 
 class CleaningCounts(NamedTuple):
     """What cleaning removed, each figure counted on the input of its own step."""
@@ -87,8 +91,20 @@ def clean_columns(
     return incidents.where(is_clean(incidents, box)).select("incident_id", *columns).distinct()
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """``df.distinct()``, for rows with a ``key`` that is never null and seldom repeats.
+
+    If the repeated keys prove few, only their rows are shuffled and the others stay in place.
+    """
+    repeated = LookupTable(df.groupBy(key).count().where("count > 1").select(key))
+    if not repeated.is_small:
+        return df.distinct()
+    single, suspects = (repeated.join(df, [key], key, how) for how in ("left_anti", "left_semi"))
+    return single.union(suspects.distinct()).select(*map(quoted, df.columns))
+
+
 class CountedCleaning:
-    """The ``kept`` rows of :func:`clean`, counted while they are first computed. Nothing is stored.
+    """The incidents ``kept`` by :func:`clean`, counted while they are first computed, not stored.
 
     ``gaps`` is what :meth:`gap_measures` came to on ``df``, if an earlier scan has measured it.
     """
@@ -96,11 +112,14 @@ class CountedCleaning:
     def __init__(
         self, df: DataFrame, box: BoundingBox = CITY_BOX, gaps: Sequence[int] | None = None
     ):
-        # Rows are observed only after the shuffle. Before it, a repeated task would count twice.
         self._gaps = gaps or df.agg(self.gap_measures(df)).first()[0]
+        rows = drop_incomplete(df)
+        is_many = self._gaps[1] >= MIN_ROWS_TO_PRESELECT
+        rows = drop_copies(rows, "incident_id") if is_many else rows.distinct()
+        # Rows are observed only after the shuffle. Before it, a repeated task would count twice.
         self._seen = Observation()
         counters = F.count("*").alias("distinct"), F.count_if(box.contains()).alias("inside")
-        self.kept = keep_inside(drop_incomplete(df).distinct().observe(self._seen, *counters), box)
+        self.kept = keep_inside(rows.observe(self._seen, *counters), box)
 
     @staticmethod
     def gap_measures(df: DataFrame) -> Column:

@@ -4,9 +4,17 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators import summaries
-from blotter.operators.cleaning import clean, keep_first, keep_inside, standardize_names, triage
+from blotter.operators.cleaning import (
+    CountedCleaning,
+    clean,
+    keep_first,
+    keep_inside,
+    standardize_names,
+    triage,
+)
 from blotter.operators.enrichment import severity, with_time_features
 from blotter.session import small_frame
 from blotter.sources.dataset import read_loaded_columns
@@ -32,6 +40,19 @@ def test_each_counter_sees_only_what_the_step_before_kept(spark):
     )
 
 
+@pytest.mark.parametrize(("min_rows", "broadcast_bytes"), [(10**6, 2**20), (0, 2**20), (0, 0)])
+def test_counting_on_the_way_agrees_with_the_stored_account(
+    spark, awkward_dir, monkeypatch, min_rows, broadcast_bytes
+):
+    monkeypatch.setattr("blotter.operators.cleaning.MIN_ROWS_TO_PRESELECT", min_rows)
+    monkeypatch.setattr("blotter.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = read_loaded_columns(spark, awkward_dir)
+    rows = rows.union(rows.where("arrest").withColumn("block", F.lit("SAME ID, OTHER ROW")))
+    cleaning, stored = CountedCleaning(rows), triage(rows)
+    assert_same_rows(cleaning.kept.collect(), stored.kept.collect())
+    assert cleaning.counts() == stored.counts
+
+
 def test_cleaning_is_repeatable_and_independent_of_partitioning(spark, awkward_dir):
     rows = read_loaded_columns(spark, awkward_dir)
     once = clean(rows).collect()
