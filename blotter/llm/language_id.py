@@ -4,17 +4,17 @@ Each language is a zstandard raw-content dictionary of example text. A text is e
 dictionary, the smallest result wins, and a narrow win is rejected.
 """
 
+import itertools
 from collections.abc import Mapping
 
 import pandas as pd
 import regex
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import once_per_worker
 from blotter.llm.corpus import read_corpus
-from blotter.workspace import materialize_and_measure
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 512
@@ -40,31 +40,29 @@ def train_dictionaries(
     dictionary_bytes: int = DICTIONARY_BYTES,
     max_languages: int = MAX_LANGUAGES,
 ) -> dict[str, bytes]:
-    """A dictionary for each ``lang``, from the middles of ``examples_per_language`` of its texts.
+    """A dictionary for each ``lang``, from the middles of at most ``examples_per_language`` texts.
 
     Examples are drawn by a hash of their ``text``, so copies count once and reruns agree. Rows with
     a null label or without a letter teach nothing. More than ``max_languages`` is an error, which
     bounds the model's size.
     """
     middle = F.greatest((F.length("text") - _EXAMPLE_CHARS) / 2, F.lit(0)).cast("int") + 1
-    examples = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang",
-        F.xxhash64("text").alias("lot"),
-        F.substring("text", middle, _EXAMPLE_CHARS).alias("example"),
+    lot = F.xxhash64("text")
+    example = F.struct(lot, F.substring("text", middle, _EXAMPLE_CHARS).alias("text"))
+    # Each text competes for one place, so the draw is an aggregate and no language meets in a task.
+    drawn = (
+        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .select("lang", F.pmod(lot, examples_per_language).alias("place"), example.alias("example"))
+        .groupBy("lang", "place")
+        .agg(F.min("example")["text"])
     )
-    # Each task passes on only its lowest lots, so a language never meets whole in one task.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    lots = examples.select("lang", "lot").distinct().withColumn("place", place)
-    drawn, measured = materialize_and_measure(
-        lots.where(F.col("place") <= examples_per_language),
-        languages=F.count_if(F.col("place") == 1),
-    )
-    if measured["languages"] > max_languages:
+    rows = sorted(drawn.take(max_languages * examples_per_language + 1))
+    if len({lang for lang, _, _ in rows}) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
-    chosen = examples.join(F.broadcast(drawn), ["lang", "lot"]).distinct()
-    in_order = F.sort_array(F.collect_list(F.struct("place", "example")))["example"]
-    texts = chosen.groupBy("lang").agg(F.array_join(in_order, " ")).collect()
-    return {lang: _normalized(text)[:dictionary_bytes] for lang, text in texts}
+    return {
+        lang: _normalized(" ".join(text for _, _, text in own))[:dictionary_bytes]
+        for lang, own in itertools.groupby(rows, lambda row: row.lang)
+    }
 
 
 def identify_languages(
