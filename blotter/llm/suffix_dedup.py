@@ -106,14 +106,15 @@ def repeated_spans(
     if width < 1:
         raise ValueError("width must be at least 1")
     passages = identified_bytes(docs).select("doc_id", F.lit(0).alias("start"), "data")
-    found = []
+    # A small input still gets two buckets for each task, as far as one shuffle can deal them.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least_buckets, found = min(2 * tasks, 1 << FAN_OUT_BITS), []
     # The last round has only the copies of single windows that the one before it thinned out.
     anchor_lengths = (math.ceil(width * 0.27), math.ceil(width * 0.6), width, width)
     for number, anchor_bytes in enumerate(anchor_lengths, start=1):
         suffixes = F.sum(F.greatest(F.octet_length("data") - width + 1, F.lit(0)))
         needed = math.ceil((passages.agg(suffixes).first()[0] or 0) / bucket_suffixes)
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        dealing = _Dealing(width, anchor_bytes, min(max(needed, cores), MAX_BUCKETS))
+        dealing = _Dealing(width, anchor_bytes, min(max(needed, least_buckets), MAX_BUCKETS))
         # In a fixed order, a task that is run again settles the same copies as before.
         passages = passages.sortWithinPartitions("doc_id", "start")
         crowded = np.zeros(dealing.buckets // 64 + 1, np.int64)
