@@ -39,7 +39,7 @@ class QualityLimits(NamedTuple):
     min_words: int = 20
     max_repeat_percent: int = 30
     common_words: int = 32
-    max_character_distance: float = 0.17
+    max_character_distance: float = 0.15
     max_word_distance: float = 0.22
     min_histogram_chars: int = 100
     min_histogram_words: int = 50
@@ -64,10 +64,11 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
             "word_distance": _distance("words", limits.min_histogram_words),
         }
     )
+    # The characters of a word are far from independent, so they count as just two draws.
     kept = (
         ~F.col("base_failed")
-        & _is_within("character_distance", limits.max_character_distance, "characters")
-        & _is_within("word_distance", limits.max_word_distance, "words")
+        & _is_within("character_distance", limits.max_character_distance, "characters", 2)
+        & _is_within("word_distance", limits.max_word_distance, "words", 1)
     )
     return distances.withColumn("kept", kept).select(
         "doc_id", *_BASE_MEASURES, "base_failed", "kept", "character_distance", "word_distance"
@@ -178,12 +179,10 @@ def _distance(histogram: str, least_count: int) -> Column:
     return F.when(array_sum(counts) >= least_count, jensen_shannon_distance(counts, usual))
 
 
-def _is_within(distance: str, limit: float, histogram: str) -> Column:
-    """Allows for twice the divergence that a sample has from its source by chance.
-
-    Characters come in words, so the words are the sample's size for both histograms.
-    """
-    chance = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * F.col("n_words"))
+def _is_within(distance: str, limit: float, histogram: str, draws_per_word: int) -> Column:
+    """Allows for twice the divergence that a sample of this size has from its source by chance."""
+    draws = F.col("n_words") * draws_per_word
+    chance = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * draws)
     return F.isnull(distance) | (F.col(distance) ** 2 <= limit**2 + 2 * chance)
 
 
