@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 1024 * 1024
+# Each task holds its current batch several times over outside the heap, in the JVM and in Python.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def once_per_worker(spark: SparkSession, build: Callable, *model: object) -> Callable:

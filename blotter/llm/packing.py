@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import quoted
+from blotter.llm.batches import SMALL_ARROW_BATCHES
 from blotter.llm.corpus import read_corpus, tokenizer_file
 from blotter.llm.tokenizing import token_pieces
+from blotter.session import temporary_settings
 from blotter.workspace import materialize_and_measure
 
 SEQUENCE_TOKENS = 4096
@@ -44,9 +46,10 @@ def pack_pieces(
     underfull bins are too many for fewer groups and hardly merge any more. Each round is stored.
     """
     row = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns)).alias("row")
-    stored, measured = materialize_and_measure(
-        pieces.select(F.monotonically_increasing_id().alias("item"), row), items=F.count("*")
-    )
+    with temporary_settings(pieces.sparkSession, SMALL_ARROW_BATCHES):
+        stored, measured = materialize_and_measure(
+            pieces.select(F.monotonically_increasing_id().alias("item"), row), items=F.count("*")
+        )
     count = measured["items"]
     groups = max(1, math.ceil(count / group_items))
     # Only sizes go through the rounds. The rows, which may hold the tokens, rejoin at the end.

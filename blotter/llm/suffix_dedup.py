@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.llm.batches import arrow_schema, batch_of, rows_of, small_batches
+from blotter.llm.batches import SMALL_ARROW_BATCHES, arrow_schema, batch_of, rows_of, small_batches
 from blotter.llm.corpus import identified_bytes, read_corpus
 from blotter.llm.suffix_runs import (
     TAG_BITS,
@@ -118,9 +118,10 @@ def repeated_spans(
         # In a fixed order, a task that is run again settles the same copies as before.
         passages = passages.sortWithinPartitions("doc_id", "start")
         crowded = np.zeros(dealing.buckets // 64 + 1, np.int64)
-        if needed > 1 and number < len(anchor_lengths):
-            _mark_crowded(passages, dealing, 2 * bucket_suffixes, crowded)
-        outcome = _sort_suffixes(passages, dealing, crowded)
+        with temporary_settings(docs.sparkSession, SMALL_ARROW_BATCHES | _FREE_SHUFFLE_FILES):
+            if needed > 1 and number < len(anchor_lengths):
+                _mark_crowded(passages, dealing, 2 * bucket_suffixes, crowded)
+            outcome = _sort_suffixes(passages, dealing, crowded)
         found.append(outcome.where("data IS NULL").select("doc_id", "start", "stop"))
         if not crowded.any():
             break
@@ -199,8 +200,7 @@ def _sort_suffixes(passages: DataFrame, dealing: _Dealing, crowded: np.ndarray)
         for shift in shifts[1:]:
             rows = _deal_further(rows, shift, schema)
         outcome = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, _ROWS)
-        with temporary_settings(spark, _FREE_SHUFFLE_FILES):
-            return materialize(outcome.select("doc_id", "start", "stop", "data"))
+        return materialize(outcome.select("doc_id", "start", "stop", "data"))
 
     return _union(map(sorted_instalment, range(len(shifts))))
 
