@@ -92,7 +92,7 @@ def clean_columns(
 
 
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
-    """``df.distinct()``, for rows with a ``key`` that is never null and seldom repeats.
+    """Keep one of equal rows, given a ``key`` that seldom repeats. Those without it may all stay.
 
     If the repeated keys prove few, only their rows are shuffled and the others stay in place.
     """
@@ -113,9 +113,9 @@ class CountedCleaning:
         self, df: DataFrame, box: BoundingBox = CITY_BOX, gaps: Sequence[int] | None = None
     ):
         self._gaps = gaps or df.agg(self.gap_measures(df)).first()[0]
-        rows = drop_incomplete(df)
         is_many = self._gaps[1] >= MIN_ROWS_TO_PRESELECT
-        rows = drop_copies(rows, "incident_id") if is_many else rows.distinct()
+        # Repeated ids are found from that column alone. Spark moves the filter before the shuffle.
+        rows = drop_incomplete(drop_copies(df, "incident_id") if is_many else df.distinct())
         # Rows are observed only after the shuffle. Before it, a repeated task would count twice.
         self._seen = Observation()
         counters = F.count("*").alias("distinct"), F.count_if(box.contains()).alias("inside")
@@ -124,8 +124,8 @@ class CountedCleaning:
     @staticmethod
     def gap_measures(df: DataFrame) -> Column:
         """An aggregate: the null cells and the complete rows."""
-        gaps = count_true(missing_flags(df).values())
-        return F.array(F.zeroifnull(F.sum(gaps)), F.count_if(gaps == 0))
+        gaps = missing_flags(df).values()
+        return F.array(sum(map(F.count_if, gaps)), F.count_if(~any_of(gaps)))
 
     def counts(self) -> CleaningCounts:
         """What each step removed. This waits until an action on all of ``kept`` has finished."""
