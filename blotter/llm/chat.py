@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from blotter.llm.batches import (
     arrow_schema,
@@ -24,7 +23,7 @@ from blotter.llm.batches import (
     small_batches,
 )
 from blotter.llm.corpus import or_empty
-from blotter.llm.tokenizing import load_tokenizer
+from blotter.llm.token_offsets import Vocabulary, open_vocabulary
 from blotter.operators.joins import lookup
 
 # The control strings that open and close a turn of each role.
@@ -60,7 +59,8 @@ class ChatTemplate:
             raise ValueError("a control string needs two characters or more, and no backslash")
         any_control = "|".join(map(re.escape, sorted(self.controls, key=len, reverse=True)))
         self._control = re.compile(f"({any_control})")
-        self._needs_escape = re.compile(rf"\\|(?={any_control}).", re.DOTALL)
+        openers = (f"{re.escape(name[0])}(?={re.escape(name[1:])})" for name in self.controls)
+        self._needs_escape = re.compile("|".join([r"\\", *openers]))
 
     def escape(self, text: str) -> str:
         """The text in a form that holds no control string."""
@@ -91,7 +91,7 @@ class ChatTemplate:
 
 def format_conversations(
     turns: DataFrame,
-    tokenizer_path: str,
+    vocabulary: str | Vocabulary,
     markers: Mapping[str, tuple[str, str]] = ROLE_MARKERS,
     learnt_roles: Sequence[str] = ("assistant",),
     learn_closing: bool = False,
@@ -102,7 +102,8 @@ def format_conversations(
     Returns ``conv_id``, ``segment``, ``whole``, the ``formatted`` text, and per token ``ids``,
     ``token_starts`` and ``token_stops`` (in code points) and ``loss_mask``. The mask covers the
     texts of ``learnt_roles``, and with ``learn_closing`` their closing markers. Control strings are
-    added to the vocabulary as special tokens, so no token straddles the border of a text.
+    added to ``vocabulary``, which may be a file's path, as special tokens, so no token straddles
+    the border of a text.
 
     A conversation of more than ``segment_turns`` turns is not ``whole``: it comes as several rows,
     cut between turn numbers, whose texts and ids give the whole in the order of ``segment``.
@@ -110,13 +111,11 @@ def format_conversations(
     Null texts and roles are empty. Rows without a conversation are left out. Null turns come last,
     ties go by role and text, and a repeated row is a turn each time.
     """
-    vocabulary = load_tokenizer(tokenizer_path)
-    added = vocabulary.get_added_tokens_decoder().values()
-    template = ChatTemplate(markers, [token.content for token in added if token.special])
-    vocabulary.add_special_tokens(template.controls)
-    # A post-processor would trim the white space off the offsets.
-    vocabulary.post_processor = None
-    tokenizer = once_per_worker(turns.sparkSession, Tokenizer.from_str, vocabulary.to_str())
+    if isinstance(vocabulary, str):
+        vocabulary = open_vocabulary(vocabulary)
+    template = ChatTemplate(markers, vocabulary.special_tokens())
+    prepare = type(vocabulary).prepared
+    encoder = once_per_worker(turns.sparkSession, prepare, vocabulary, template.controls)
     schema = arrow_schema(_FORMATTED)
 
     def format_one(key: tuple, rows: Iterable[tuple]) -> tuple:
@@ -129,9 +128,7 @@ def format_conversations(
             if role in learnt_roles:
                 spans.append((start, length if learn_closing else start + len(body)))
         formatted = "".join(parts)
-        encoding = tokenizer().encode(formatted, add_special_tokens=False)
-        starts, stops = np.array(encoding.offsets, np.int32).T.copy()
-        ids = np.array(encoding.ids, np.int32)
+        ids, starts, stops = encoder().encode(formatted)
         return *key, formatted, ids, starts, stops, overlaps_any(starts, stops, spans)
 
     def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

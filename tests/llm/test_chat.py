@@ -17,9 +17,9 @@ HOSTILE_TEXT = st.lists(st.sampled_from([*TEMPLATE.controls, *"\\[<]>/s \né"]))
 FIRST_CONTROL_ID = 50_256
 
 
-@pytest.fixture(scope="module")
-def vocabulary():
-    return tokenizer_file("byte_bpe_50k.json")
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def vocabulary(request):
+    return tokenizer_file(request.param)
 
 
 def formatted(spark, vocabulary, rows, **options):
@@ -55,7 +55,8 @@ def test_the_masked_ids_decode_to_the_assistants_words(spark, vocabulary):
 
     assert list(TEMPLATE.parse(row.formatted)) == turns and learnt_texts(row) == answers
     assert sum(token >= FIRST_CONTROL_ID for token in row.ids) == 2 * len(turns)
-    decoded = load_tokenizer(vocabulary).decode(list(itertools.compress(row.ids, row.loss_mask)))
+    decoder = load_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    decoded = decoder.decode(list(itertools.compress(row.ids, row.loss_mask)))
     assert TEMPLATE.unescape(decoded) == "".join(answers)
 
 
