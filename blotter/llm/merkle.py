@@ -3,6 +3,7 @@
 Equal roots mean equal texts, and where roots differ, the differing branches locate the edits. A
 paragraph is a line. A section ends at an empty line, or at a paragraph whose digest says so, about
 every eighth. Sections thus depend on content, not position, and an insertion disturbs only its own.
+A paragraph also lists short hashes of its sentences, which show how much of it an edit has left.
 
 Everything here is a Spark expression.
 """
@@ -16,12 +17,18 @@ from blotter.llm.expressions import array_sum, let
 # Below the root, SHA-256 is cut to this many hex digits.
 BRANCH_DIGITS = 32
 _SECTION_ENDS_BELOW = "2"
+# Sentences tile a paragraph. Text without a stop is cut every 256 characters.
+SENTENCE = r"[^.!?。]{1,256}[.!?。 ]{0,255}|[.!?。 ]{1,256}"
+# A sentence's length stands in these bits of its hash, since Spark intersects arrays of numbers by
+# hashing but arrays of structs pair by pair.
+_LENGTH_MASK = 511
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """The ``doc_id``, ``fingerprint`` (the root) and ``tree`` of each row's whole ``text``.
 
-    A null text is the empty one. Rows are taken one by one, so repeats and null ids stay.
+    A null text is the empty one. Rows are taken one by one, so repeats and null ids stay. Other
+    columns are ignored, and an empty table gives no rows.
     """
     trees = docs.select("doc_id", merkle_tree(F.col("text")).alias("tree"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
@@ -31,12 +38,9 @@ def merkle_tree(text: Column) -> Column:
     """A struct of the ``root`` digest and the ``sections`` of a text, null counting as empty.
 
     A section has a ``digest``, the number of its ``first`` paragraph, from 0, and ``paragraphs``,
-    each with a ``digest`` and ``n_chars``.
+    each with a ``digest``, ``n_chars`` and the hashes of its ``sentences``.
     """
-    paragraphs = F.transform(
-        F.split(or_empty(text), "\n"),
-        lambda line: F.struct(_branch("paragraph", line), F.length(line).alias("n_chars")),
-    )
+    paragraphs = F.transform(F.split(or_empty(text), "\n"), _paragraph)
     return let(
         let(paragraphs, _sections),
         lambda sections: F.struct(
@@ -46,27 +50,42 @@ def merkle_tree(text: Column) -> Column:
     )
 
 
-def likeness(tree: Column, other: Column) -> Column:
-    """The share of two texts' characters that lie in paragraphs which both have, from 0 to 1.
+def tree_summary(tree: Column) -> Column:
+    """A tree's ``root`` and distinct ``sentences``, which is all that :func:`likeness` needs."""
+
+    def summary(own: Column) -> Column:
+        sentences = F.flatten(F.flatten(own["sections"]["paragraphs"])["sentences"])
+        return F.struct(own["root"].alias("root"), F.array_distinct(sentences).alias("sentences"))
+
+    return let(tree, summary)
 
-    A repeated paragraph counts once. Each root counts as one character, so only equal texts get 1.
+
+def likeness(summary: Column, other: Column) -> Column:
+    """The share of two texts' characters that lie in sentences which both have, from 0 to 1.
+
+    A repeated sentence counts once. Each root counts as one character, so only equal texts get 1.
     """
 
     def shared_share(own: Column, others: Column) -> Column:
         return 2 * _chars(F.array_intersect(own, others)) / (_chars(own) + _chars(others) + 2)
 
-    leaves = F.array(_distinct_leaves(tree), _distinct_leaves(other))
-    differing = let(leaves, lambda both: shared_share(both[0], both[1]))
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(differing)
+    def compare(both: Column) -> Column:
+        differing = shared_share(both[0]["sentences"], both[1]["sentences"])
+        return F.when(both[0]["root"] == both[1]["root"], 1.0).otherwise(differing)
+
+    return let(F.array(summary, other), compare)
 
 
-def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
+def locate_edits(old: DataFrame, new: DataFrame, by_sentence: bool = False) -> DataFrame:
     """The paragraphs by which two results of :func:`fingerprint_documents` differ.
 
     Returns ``doc_id``, ``change`` (``removed`` or ``added``), the ``paragraph``'s number in the
     version that has it, and its ``n_chars``. Equal roots end the search, and equal sections are not
     opened. A paragraph that only moved is no edit. A document that one side lacks, or one without
     an id, differs in all of its paragraphs.
+
+    ``by_sentence`` opens the differing paragraphs too, and returns a row for each ``sentence`` that
+    differs, numbered within its paragraph.
     """
 
     def unmatched(sides: list[DataFrame]) -> list[DataFrame]:
@@ -81,13 +100,31 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         for side in unmatched(sections)
     ]
+    differing, place = unmatched(paragraphs), ["paragraph"]
+    if by_sentence:
+        sentences = [
+            side.select(
+                "doc_id", "paragraph", F.posexplode("sentences").alias("sentence", "digest")
+            ).withColumn("n_chars", _length(F.col("digest")).cast("int"))
+            for side in differing
+        ]
+        differing, place = unmatched(sentences), ["paragraph", "sentence"]
     removed, added = (
-        side.select("doc_id", F.lit(change).alias("change"), "paragraph", "n_chars")
-        for change, side in zip(("removed", "added"), unmatched(paragraphs))
+        side.select("doc_id", F.lit(change).alias("change"), *place, "n_chars")
+        for change, side in zip(("removed", "added"), differing)
     )
     return removed.union(added)
 
 
+def _paragraph(line: Column) -> Column:
+    sentences = F.transform(
+        F.regexp_extract_all(line, F.lit(SENTENCE), 0),
+        lambda sentence: F.xxhash64(sentence).bitwiseAND(~_LENGTH_MASK) + F.length(sentence),
+    )
+    n_chars = F.length(line).alias("n_chars")
+    return F.struct(_branch("paragraph", line), n_chars, sentences.alias("sentences"))
+
+
 def _sections(paragraphs: Column) -> Column:
     last = F.size(paragraphs) - 1
 
@@ -125,14 +162,9 @@ def _branch(level: str, content: Column) -> Column:
     return F.substring(_digest(level, content), 1, BRANCH_DIGITS).alias("digest")
 
 
-def _distinct_leaves(tree: Column) -> Column:
-    """Digest and length as one string, since Spark intersects strings, not structs, by hashing."""
-    paragraphs = F.flatten(tree["sections"]["paragraphs"])
-    leaves = F.transform(paragraphs, lambda p: F.concat(p["digest"], p["n_chars"].cast("string")))
-    return F.array_distinct(leaves)
+def _length(sentence: Column) -> Column:
+    return sentence.bitwiseAND(_LENGTH_MASK)
 
 
-def _chars(leaves: Column) -> Column:
-    return array_sum(
-        F.transform(leaves, lambda leaf: F.substr(leaf, F.lit(BRANCH_DIGITS + 1)).cast("bigint"))
-    )
+def _chars(sentences: Column) -> Column:
+    return array_sum(F.transform(sentences, _length))

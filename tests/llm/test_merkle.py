@@ -5,7 +5,13 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm.merkle import fingerprint_documents, likeness, locate_edits, merkle_tree
+from blotter.llm.merkle import (
+    fingerprint_documents,
+    likeness,
+    locate_edits,
+    merkle_tree,
+    tree_summary,
+)
 from blotter.session import small_frame
 from tests.llm.made_up import corpus_frame, document, documents, odd_documents
 from tests.support import assert_same_rows, physical_plan
@@ -32,16 +38,19 @@ def test_roots_equal_those_of_a_tree_built_by_hand(spark):
     assert len({root for _, root in found}) == len({text or "" for _, text, *_ in rows})
 
 
-def test_likeness_weighs_shared_paragraphs_by_length(spark):
+def test_likeness_weighs_shared_sentences_by_length(spark):
     cases = [
         ("same\ntext", "same\ntext", 1),
         (None, "", 1),
         ("", "other", 0),
         ("x" * 89 + "\n" + "a" * 10, "b" * 10 + "\n" + "x" * 89, 0.89),
         ("ab\ncd", "cd\nab", 0.8),
+        ("Stays as is. Before", "Stays as is. After!", 0.65),
+        ("x" * 256 + "a" * 63, "x" * 256 + "b" * 63, 0.8),
     ]
     pairs = small_frame(spark, [case[:2] for case in cases], "a string, b string")
-    found = pairs.select(likeness(merkle_tree(F.col("a")), merkle_tree(F.col("b")))).collect()
+    summaries = (tree_summary(merkle_tree(F.col(name))) for name in "ab")
+    found = pairs.select(likeness(*summaries)).collect()
     assert [value for (value,) in found] == pytest.approx([case[2] for case in cases])
 
 
@@ -58,6 +67,22 @@ def test_an_edit_is_located_and_leaves_the_other_sections_alone(spark):
     assert len({s.digest for s in before} - {s.digest for s in after}) <= 3 < len(before) / 4
 
 
+def test_the_sentences_of_a_paragraph_add_up_to_it(spark):
+    texts = ["", "a. b", "a.b", ". a!? ", "路。路", "😀" * 300, "a\rb", "x" * 256 + "." * 900]
+    for row in fingerprint_documents(documents(spark, texts)).collect():
+        (paragraph,) = row.tree.sections[0].paragraphs
+        assert sum(sentence % 512 for sentence in paragraph.sentences) == len(texts[row.doc_id])
+
+
+def test_an_edit_inside_a_paragraph_is_located_by_sentence(spark):
+    old = fingerprint_documents(documents(spark, ["Title\nOne. Two. Three."]))
+    new = fingerprint_documents(documents(spark, ["Title\nZero! One. Second. Three."]))
+    assert_same_rows(
+        locate_edits(old, new, by_sentence=True).collect(),
+        [(0, "added", 1, 0, 6), (0, "removed", 1, 1, 5), (0, "added", 1, 2, 8)],
+    )
+
+
 def test_no_documents(spark):
     prints = fingerprint_documents(documents(spark, []))
     assert prints.count() == locate_edits(prints, prints).count() == 0
