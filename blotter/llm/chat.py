@@ -109,7 +109,8 @@ def format_conversations(
     cut between turn numbers, whose texts and ids give the whole in the order of ``segment``.
 
     Null texts and roles are empty. Rows without a conversation are left out. Null turns come last,
-    ties go by role and text, and a repeated row is a turn each time.
+    ties go by role and text, and a repeated row is a turn each time. Texts of any length are
+    encoded whole. Other columns are ignored, and an empty table gives no rows.
     """
     if isinstance(vocabulary, str):
         vocabulary = open_vocabulary(vocabulary)

@@ -54,7 +54,7 @@ def extract_main_text(
 
     A null page, or one without main text, gives the empty text. A page whose url is null or names
     no host is judged by its markup alone. Null ids pass through, and a repeated row is returned and
-    counted as often as it occurs.
+    counted as often as it occurs. Other columns are ignored, and an empty table gives no rows.
     """
     outlines = materialize(_read_pages(pages, _outline_row, _OUTLINE))
     tree = style_tree(outlines, max(2, min_pages))

@@ -76,7 +76,7 @@ def identify_languages(
     score 0 and is rejected, as is every text if there are no dictionaries.
 
     Rows are judged one by one, so repeats and null ids change nothing. Columns that already have
-    one of the three names are replaced.
+    one of the three names are replaced, and all others stay. An empty table gives no rows.
     """
     classifier = once_per_worker(docs.sparkSession, _Classifier, dict(dictionaries))
 

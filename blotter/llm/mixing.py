@@ -27,7 +27,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     """The stored ``doc_id``, ``source`` and ``size`` in words of each document.
 
     A null text has size 0. Rows without an id are left out. Of rows that share an id, the one with
-    the most words stands for the document.
+    the most words stands for the document. Other columns are ignored, and an empty table gives no
+    rows and an empty mix.
     """
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("bigint").alias("size")
     sized = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct(size, "source"))

@@ -40,7 +40,7 @@ def pack_pieces(
 
     Other columns are carried along, except earlier ones with these two names. Every row is placed,
     also a repeated one or one without an id, and a null length counts as 0. Equal lengths go in
-    the order of their rows. A piece longer than ``capacity`` is an error.
+    the order of their rows. A piece longer than ``capacity`` is an error. No pieces give no rows.
 
     No group grows beyond about ``group_items``. Rounds end at the root of the tree, or when the
     underfull bins are too many for fewer groups and hardly merge any more. Each round is stored.

@@ -55,7 +55,8 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
 
     References come from all documents that pass the base rules. A null or rare language is held
     against the characters of the whole corpus only. A null text has no words and fails. Every row
-    is returned and counted, also a repeated one or one without an id.
+    is returned and counted, also a repeated one or one without an id. Other columns are ignored,
+    and an empty table gives no rows.
     """
     compared = _with_references(_measure(docs, limits), limits)
     distances = compared.withColumns(

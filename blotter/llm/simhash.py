@@ -48,7 +48,8 @@ def near_duplicate_groups(
     reduced to one fingerprint before any comparison. The two sizes never change the result.
 
     Null, empty and blank texts have fingerprint 0 and link like any other. Rows without an id are
-    left out. Each of several rows with one id is returned, grouped by its own text.
+    left out. Each of several rows with one id is returned, grouped by its own text. Every shingle
+    of a long text counts. Other columns are ignored, and an empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     distinct, measured = materialize_and_measure(

@@ -66,7 +66,8 @@ def remove_repeats(
 
     Texts are judged as they came in, whatever their length, and a repeat inside one document stays.
     A null text is empty. Rows without an id are left out. Rows that share an id are one document:
-    they take nothing from each other, and each loses the spans found for that id.
+    they take nothing from each other, and each loses the spans found for that id. An empty table
+    gives no rows.
     """
     spans = repeated_spans(docs, width, bucket_suffixes)
     per_document = spans.groupBy("doc_id").agg(

@@ -42,7 +42,8 @@ def write_archives(
 
     A null page is an empty payload and a null url is ``about:blank``. A page without an id is
     always a response. A repeated row is written again as the same record. A file ends with the
-    record that takes it past ``archive_bytes``, however long that is.
+    record that takes it past ``archive_bytes``, however long that is. Other columns are ignored,
+    and an empty table gives no records.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = or_empty("html").cast("binary")
