@@ -34,6 +34,15 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(operator.add, (condition.cast("int") for condition in conditions))
 
 
+def count_where(condition: Column) -> Column:
+    """An aggregate: the rows in which a condition holds.
+
+    Unlike ``count_if`` it adds no projected column per condition, which tells when one scan
+    evaluates dozens of them.
+    """
+    return F.count(F.when(condition, 1))
+
+
 def first_true(labels: Mapping[object, Column]) -> Column:
     """The first label whose condition holds, or null."""
     return F.coalesce(*(F.when(condition, label) for label, condition in labels.items()))

@@ -7,7 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import any_of, count_true, labels_where, missing_flags, quoted
+from blotter.functions.columns import (
+    any_of,
+    count_true,
+    count_where,
+    labels_where,
+    missing_flags,
+    quoted,
+)
 from blotter.functions.geometry import BoundingBox
 from blotter.functions.text import standard_name, title_case, trim_white_space
 from blotter.operators.joins import LookupTable
@@ -125,7 +132,7 @@ class CountedCleaning:
     def gap_measures(df: DataFrame) -> Column:
         """An aggregate: the null cells and the complete rows."""
         gaps = missing_flags(df).values()
-        return F.array(sum(map(F.count_if, gaps)), F.count_if(~any_of(gaps)))
+        return F.array(sum(map(count_where, gaps)), count_where(~any_of(gaps)))
 
     def counts(self) -> CleaningCounts:
         """What each step removed. This waits until an action on all of ``kept`` has finished."""

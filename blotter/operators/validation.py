@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import preset
-from blotter.functions.columns import missing_flags
+from blotter.functions.columns import count_where, missing_flags
 from blotter.functions.geometry import BoundingBox
 from blotter.functions.wallclock import wall_time
 from blotter.schema import LOADED_COLUMNS
@@ -72,7 +72,7 @@ class DateRange(Rule):
     def measures(self, df):
         time = F.col(self.column)
         early, late = time < wall_time(self.earliest), time > wall_time(self.latest)
-        return [F.count(time), F.count_if(early), F.count_if(late)]
+        return [F.count(time), count_where(early), count_where(late)]
 
     def judge(self, measured, rows, columns):
         dated, early, late = measured
@@ -111,7 +111,7 @@ class TypesPresent(Rule):
 
     def measures(self, df):
         column = F.col(self.column)
-        return [F.count_if(column == value) for value in self.known]
+        return [count_where(column == value) for value in self.known]
 
     def judge(self, measured, rows, columns):
         for value, count in zip(self.known, measured, strict=True):
@@ -134,7 +134,7 @@ class TypesKnown(Rule):
         return F.col(self.column).isNotNull() & ~F.col(self.column).isin(list(self.known))
 
     def measures(self, df):
-        return [F.count_if(self.is_unknown())]
+        return [count_where(self.is_unknown())]
 
     def judge(self, measured, rows, columns):
         yield Finding(self.name, self.column, measured[0], 0, measured[0] == 0)
@@ -150,7 +150,7 @@ class NullRates(Rule):
 
     def measures(self, df):
         flags = missing_flags(df, set(self.columns) & set(df.columns))
-        return [F.count_if(flags.get(column, F.lit(True))) for column in self.columns]
+        return [count_where(flags.get(column, F.lit(True))) for column in self.columns]
 
     def judge(self, measured, rows, columns):
         for column, missing in zip(self.columns, measured, strict=True):
