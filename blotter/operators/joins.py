@@ -26,11 +26,17 @@ def salted_join(
 
 
 class LookupTable:
-    """A table that is computed and measured now, and broadcast only if it has proved small."""
+    """A table that is computed and measured now, and broadcast only if it has proved small.
 
-    def __init__(self, table: DataFrame):
-        row_bytes = sum(map(_uncompressed_bytes, table.schema))
-        self.table, measured = materialize_and_measure(table, size=F.sum(row_bytes))
+    One that is ``stored`` already is measured where it lies, without making a copy.
+    """
+
+    def __init__(self, table: DataFrame, stored: bool = False):
+        size = F.sum(sum(map(_uncompressed_bytes, table.schema)))
+        if stored:
+            self.table, measured = table, table.agg(size.alias("size")).first()
+        else:
+            self.table, measured = materialize_and_measure(table, size=size)
         self.is_small = (measured["size"] or 0) <= MAX_BROADCAST_BYTES
 
     def join(

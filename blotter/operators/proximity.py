@@ -149,7 +149,7 @@ def _split_crowded_tiles(members: DataFrame, near: Nearness, events: int) -> Dat
     )
     if not measured["tiles"]:
         return members.withColumns(whole)
-    marked = lookup(members, crowded, _TILE, "id")
+    marked = LookupTable(crowded, stored=True).join(members, _TILE, "id")
     ranges = _cut_into_time_ranges(materialize(marked.where("crowded").drop("crowded")), near)
     calm = marked.where(F.isnull("crowded")).drop("crowded").withColumns(whole)
     return calm.unionByName(_deal_into_shares(materialize(ranges), near))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import first_true
 from blotter.functions.text import canonical_label
-from blotter.operators.joins import lookup
+from blotter.operators.joins import LookupTable
 from blotter.sources.dataset import read_incidents, read_known_types, read_table
 
 MAX_EDITS = 2
@@ -28,9 +28,9 @@ def repair_types(incidents: DataFrame, known_types: Sequence[str], codes: DataFr
         .withColumn("iucr", F.lpad(code, F.greatest(F.length(code), F.lit(CODE_LENGTH)), "0"))
         .withColumn("tidied", canonical_label(given))
     )
-    code_types = codes.select("iucr", F.col("primary_type").alias("code"))
+    code_types = LookupTable(codes.select("iucr", F.col("primary_type").alias("code")), stored=True)
     tidied = F.col("tidied")
-    repairs = lookup(suspects, code_types, ["iucr"], "incident_id").withColumns(
+    repairs = code_types.join(suspects, ["iucr"], "incident_id").withColumns(
         {
             "spelling": F.when(tidied.isin(known), tidied),
             "nearest": F.when(~tidied.isin(known), _nearest(tidied, known)),

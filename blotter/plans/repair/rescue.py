@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import labels_where
 from blotter.operators.cleaning import clean, is_clean
-from blotter.operators.joins import lookup
+from blotter.operators.joins import LookupTable
 from blotter.plans.repair.positions import POSITION, impute_positions
 from blotter.plans.spatial.beats import locate
 from blotter.preset import TARGET_TABLE
@@ -49,7 +49,8 @@ def repair_unclean(incidents: DataFrame, beats: DataFrame, codes: DataFrame) ->
     listed = codes.select("iucr", F.struct(*FROM_CODE_LIST).alias("listed"))
     changed = {name: ~F.col(name).eqNullSafe(F.col("original")[name]) for name in LOADED_COLUMNS}
     return (
-        lookup(placed, listed, ["iucr"], "incident_id")
+        LookupTable(listed, stored=True)
+        .join(placed, ["iucr"], "incident_id")
         .join(districts, "incident_id", "left")
         .withColumn("district", F.coalesce("district", "located_district"))
         .withColumns({name: F.coalesce(name, f"listed.{name}") for name in FROM_CODE_LIST})

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from blotter.operators import spreading
+from blotter.operators import joins, spreading
 from blotter.operators.cleaning import clean
 from blotter.plans.estimates.samples import review_sample
 from blotter.plans.etl.summarize import summary_by_year_type
@@ -53,6 +53,22 @@ def test_filters_do_not_make_spark_parse_a_log_line_again(spark, sample_dir):
     assert physical_plan(records.where("stage = 'Export'")).count("from_json") == 1
 
 
+def test_a_stored_lookup_table_is_measured_but_not_copied(spark, sample_dir, monkeypatch):
+    codes = read_table(spark, sample_dir, "offense_codes")
+    measured = joins.LookupTable(codes, stored=True)
+    assert measured.is_small and measured.table.inputFiles() == codes.inputFiles()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    assert not joins.LookupTable(codes, stored=True).is_small
+
+
+def test_a_keyed_table_reads_the_values_of_its_bulk_once(spark, store):
+    table = KeyedTable(store.table("keyed"), ["id"], ["version"])
+    table.upsert(spark.range(1000).selectExpr("id", "1 AS version", "'old' AS value"))
+    table.upsert(spark.range(3).selectExpr("id", "2 AS version", "'new' AS value"))
+    # One scan of the bulk and one of the changes. The others read only keys and versions.
+    assert len(re.findall(r"ReadSchema: .*value", physical_plan(table.read()))) == 2
+
+
 def test_a_small_change_does_not_shuffle_a_keyed_table(spark, store):
     table = KeyedTable(store.table("keyed"), ["id"], ["version"])
     table.upsert(spark.range(1000).selectExpr("id", "1 AS version"))
