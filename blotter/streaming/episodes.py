@@ -1,5 +1,6 @@
 """Episodes of continuing trouble on one street block."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,8 +14,10 @@ from blotter.sinks.keyed_table import KeyedTable
 from blotter.sources.dataset import stream_table
 from blotter.streaming.runner import StreamJob
 from blotter.streaming.state import first_sightings
+from blotter.workspace import cached
 
 MAX_GAP = timedelta(hours=24)
+SPANS_PER_TASK = 500_000
 
 _EPISODE = ("block", "first_at", "last_at", "incidents", "arrests")
 _STORED_SCHEMA = """
@@ -35,7 +38,8 @@ def episodes_job(incidents: DataFrame, files: FileTable) -> StreamJob:
     A session window would have to drop late rows, and would send a busy block to one task. Here a
     late row can extend an episode or join two. The incidents of a calendar day always belong
     together, so a block is reduced to at most one row per day before it is put in order. A
-    batch reads only the episodes around the days that it touches.
+    batch reads only the episodes around the days that it touches. The more incidents and episodes
+    it has to merge, the more tasks share them, so a task's memory does not grow with the batch.
     """
     table = episode_table(files).create_if_absent(small_frame(files.spark, [], _STORED_SCHEMA))
     new_incidents = first_sightings(
@@ -53,8 +57,10 @@ def episodes_job(incidents: DataFrame, files: FileTable) -> StreamJob:
         )
         touched = touched_ranges(batch, epoch_day("occurred_at"))
         nearby = table.read(in_ranges(touched, "first_day", "last_day", margin=MAX_GAP.days + 1))
-        changes = _merge_spans(_within_reach(nearby, batch), days)
-        table.upsert(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        with cached(_within_reach(nearby, batch)) as stored:
+            tasks = math.ceil((stored.count() + batch.count()) / SPANS_PER_TASK)
+            changes = _merge_spans(stored, days, tasks)
+            table.upsert(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     return StreamJob(new_incidents, apply_batch, f"{files.path}/checkpoint")
 
@@ -75,10 +81,16 @@ def _within_reach(episodes: DataFrame, batch: DataFrame) -> DataFrame:
     return episodes.join(reach, "block").where("last_at >= since AND first_at <= until")
 
 
-def _merge_spans(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The episodes that new spans start or change, and the stored ones that those have absorbed."""
-    spans = stored.select(*_EPISODE, F.lit(False).alias("is_new")).union(
-        new.select(*_EPISODE, F.lit(True))
+def _merge_spans(stored: DataFrame, new: DataFrame, tasks: int) -> DataFrame:
+    """The episodes that new spans start or change, and the stored ones that those have absorbed.
+
+    A task orders its blocks, sums them up and sorts them for storage without another shuffle. That
+    takes many times the shuffled bytes by which Spark would size it, so ``tasks`` is given.
+    """
+    spans = (
+        stored.select(*_EPISODE, F.lit(False).alias("is_new"))
+        .union(new.select(*_EPISODE, F.lit(True)))
+        .repartition(tasks, "block")
     )
     in_order = Window.partitionBy("block").orderBy("first_at", "is_new")
     covered_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -86,17 +98,19 @@ def _merge_spans(stored: DataFrame, new: DataFrame) -> DataFrame:
     chained = spans.withColumn("own_start", F.when(continues, None).otherwise(F.col("first_at")))
     chained = chained.withColumn("start", F.max("own_start").over(in_order))
 
-    changed = (
-        chained.groupBy("block", F.col("start").alias("first_at"))
+    # An absorbed episode counts towards the one that it joins, and is retired under its own start.
+    is_absorbed = ~F.col("is_new") & (F.col("first_at") != F.col("start"))
+    roles = F.when(is_absorbed, F.lit([False, True])).otherwise(F.lit([False]))
+    first_at = F.when(F.col("absorbed"), F.col("first_at")).otherwise(F.col("start"))
+    return (
+        chained.withColumn("absorbed", F.explode(roles))
+        .groupBy("block", first_at.alias("first_at"), "absorbed")
         .agg(
             F.max("last_at").alias("last_at"),
             F.sum("incidents").alias("incidents"),
             F.sum("arrests").alias("arrests"),
             F.bool_or("is_new").alias("is_new"),
         )
-        .where("is_new")
-    )
-    absorbed = chained.where("NOT is_new AND first_at <> start")
-    return changed.select(*_EPISODE, F.lit(False).alias("absorbed")).union(
-        absorbed.select(*_EPISODE, F.lit(True))
+        .where("is_new OR absorbed")
+        .select(*_EPISODE, "absorbed")
     )
