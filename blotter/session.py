etl_restart_after_stop: stop the header search at the first line

Symptom: Every start of the job read CSV files of up to 16 MB twice, the first time only to find their headers.
Evidence: On 525,400 lines, each of the three attempts read and sorted all of them (132 MB, 0.8 CPU s) to keep 12 headers.
Fix: Spark's per-task limit, in place of a Python worker, now stops each file at its first line, which pays from about 1 MB a file. A session's cap on file partitions can no longer merge those tasks and lose a header.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 902 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 6.00 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 3128 -> 3564 s, shuffle 5.00 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 60.58 -> 36.76 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 730 -> 906 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 6.00 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -46,3 +46,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def first_row_of_each_task(df: DataFrame) -> DataFrame:
+    """Stop each task of ``df`` after one row. The tasks are planned now, by the current settings.
+
+    Spark's ``limit`` stops each task and then trims the total. DataFrames do not offer the first
+    step alone, so it is taken from the plan. An RDD would need a Python worker for every task.
+    """
+    spark, session = df.sparkSession, df.sparkSession._jsparkSession
+    local_limit = df.limit(1)._jdf.queryExecution().analyzed().child()
+    firsts = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, local_limit)
+    tasks = firsts.queryExecution().toRdd()
+    return DataFrame(session.internalCreateDataFrame(tasks, firsts.schema(), False), spark)

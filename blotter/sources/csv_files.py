@@ -4,7 +4,6 @@ Files of any size are read in parallel splits. By default every line is one reco
 never harms another. Quoted fields that hold line breaks need ``multiline``.
 """
 
-import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,7 +14,7 @@ from blotter.functions.csv_text import can_continue_quotes, ends_inside_quotes
 from blotter.operators.joins import lookup
 from blotter.operators.ordered import Running, id_slice, max_before, sum_before, with_running
 from blotter.schema import LOADED_COLUMNS, LOADED_FIELDS
-from blotter.session import temporary_settings
+from blotter.session import first_row_of_each_task, temporary_settings
 from blotter.sources.csv_records import (
     FAULTS,
     Fault,
@@ -25,11 +24,14 @@ from blotter.sources.csv_records import (
 )
 from blotter.workspace import materialize, materialize_and_measure
 
-# Of a larger file, only the beginning is read to find the header. Smaller ones share a task.
-SMALL_FILE_BYTES = 16 * 1024 * 1024
-_ONE_TASK_PER_FILE = dict.fromkeys(
-    ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "1t"
-)
+# Of a larger file, only the beginning is read to find the header. Smaller ones share a task,
+# because reading one through costs less than starting a task for it.
+SMALL_FILE_BYTES = 1024 * 1024
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 
 class CsvFiles(NamedTuple):
@@ -128,15 +130,14 @@ def _without_line_end(column: str) -> Column:
 
 def _leading_lines(lines: DataFrame) -> DataFrame:
     """Lines among which is the first of every file, found without reading a large file through."""
-    spark, is_large = lines.sparkSession, F.col("file_size") > SMALL_FILE_BYTES
-    with temporary_settings(spark, _ONE_TASK_PER_FILE):
-        large_files = lines.withColumn("line_id", F.lit(0)).where(is_large & _has_content()).rdd
-        if not large_files.getNumPartitions():
-            return lines
-    # DataFrames have no way to stop each task after its first row.
-    firsts = large_files.mapPartitions(lambda rows: itertools.islice(rows, 1))
+    is_large = F.col("file_size") > SMALL_FILE_BYTES
+    large_files = lines.withColumn("line_id", F.lit(0)).where(is_large & _has_content())
+    if not large_files.rdd.getNumPartitions():
+        return lines
+    with temporary_settings(lines.sparkSession, _ONE_TASK_PER_FILE):
+        firsts = first_row_of_each_task(large_files)
     small_files = lines.drop("line_id").where(~is_large).select("*", _line_id())
-    return small_files.unionByName(spark.createDataFrame(firsts, lines.schema))
+    return small_files.unionByName(firsts) if small_files.rdd.getNumPartitions() else firsts
 
 
 def _describe_files(lines: DataFrame) -> tuple[DataFrame, dict]:

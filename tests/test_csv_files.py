@@ -63,6 +63,33 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path, monkeypatch, smal
     assert_reads_as(spark, folder, rows)
 
 
+def test_the_search_for_headers_stops_at_the_first_line_of_a_file(spark, tmp_path):
+    rows = valid_export(15_000)
+    folder = write(tmp_path, plain=csv_file(rows), reordered=csv_file(rows, HEADERS[::-1]))
+    searched = csv_files._leading_lines(csv_files._read_lines(spark, folder))
+    assert searched.count() == 2
+    assert {row.line for row in searched.collect()} == {csv_line(HEADERS), csv_line(HEADERS[::-1])}
+
+
+@pytest.mark.parametrize("small_file_bytes", [csv_files.SMALL_FILE_BYTES, 0])
+@pytest.mark.parametrize("splits", [TINY_SPLITS, {"spark.sql.files.maxPartitionNum": "1"}])
+def test_odd_files_are_read_alike_whatever_their_size_and_splits(
+    spark, tmp_path, monkeypatch, small_file_bytes, splits
+):
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", small_file_bytes)
+    rows = [incident(1), incident(1), incident(1, block=None), incident(2, district=None)]
+    folder = write(
+        tmp_path,
+        concatenated=csv_file(rows) * 2,
+        late_header="\r\n" * 1000 + csv_file(rows, HEADERS[::-1], "\r\n"),
+        header_only=csv_file([]),
+        blank="\n\r\n",
+        empty="",
+    )
+    with temporary_settings(spark, splits):
+        assert_reads_as(spark, folder, rows * 3)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_that_span_lines_survive_being_split(spark, tmp_path, line_end):
     notes = ["plain", "a\nb", '"\r\n\r\n"', "\n" * 900]
