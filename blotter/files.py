etl_repeat_run: count a stored table's rows from its Parquet footers

Symptom: Each look at a table's shape, for the load decision or the read-back after a run, started a counting scan of two stages.
Evidence: On 525,400 lines, nine such counts made up 9 of 23 scans, 18 of 54 stages and 1,505,744 of the rows read.
Fix: FileTable.shape adds up the footers of the files that a reader would get: directly for up to 32 files, and by Spark's aggregate pushdown for more. Nothing is remembered between calls.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 597 -> 615 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 4.23 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 2024 -> 2222 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 41.81 -> 25.90 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 560 -> 539 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.23 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -1,6 +1,7 @@
 """Small metadata operations on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -77,3 +78,17 @@ class TemporaryFolder(OwnFolder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent, "temporary-")
         self._system.deleteOnExit(self._own)
+
+
+def parquet_rows(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The rows in some Parquet files, by their footers. Like Spark, it skips empty files."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    path, parquet = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.parquet
+    options = parquet.HadoopReadOptions.builder(settings).build()
+    rows = 0
+    for uri in map(jvm.java.net.URI, uris):
+        file = parquet.hadoop.util.HadoopInputFile.fromPath(path(uri), settings)
+        if file.getLength():
+            with closing(parquet.hadoop.ParquetFileReader.open(file, options)) as reader:
+                rows += reader.getRecordCount()
+    return rows

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 from blotter.files import OwnFolder
 from blotter.sinks.file_table import FileTable
+from blotter.sinks.tables import Shape, Table
 
 _DIALECT = {
     "header": "true",
@@ -32,6 +33,10 @@ class CsvTable(FileTable):
     Every field is quoted, so that importers keep empty text and carriage returns.
     """
 
+    def shape(self) -> Shape | None:
+        """The stored shape. CSV files have no footers, so they are read through."""
+        return Table.shape(self)
+
     def _write(self, df: DataFrame) -> list[str]:
         folder = OwnFolder(self.spark, f"{self.path}/data", "write=w")
         _own_folders[folder.path] = folder

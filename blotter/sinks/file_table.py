@@ -21,14 +21,23 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.files import Files
+from blotter.files import Files, parquet_rows
 from blotter.functions.columns import quoted
-from blotter.sinks.tables import Store, Table, aligned, new_load_id
+from blotter.session import temporary_settings
+from blotter.sinks.tables import Shape, Store, Table, aligned, new_load_id
 from blotter.workspace import new_folder
 
 SMALL_FOLDER_BYTES = 128 * 1024 * 1024
 GATHER_EVERY_BATCHES = 64
 
+# More footers than this are read in parallel. Spark draws the same line for listing folders.
+MAX_FOOTERS_WITHOUT_JOB = 32
+# Only the newer of Spark's two Parquet readers answers a count from the footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -95,6 +104,17 @@ class FileTable(Table):
         rows = reader.load(self.locations(version.folders if folders is None else folders))
         return (rows if where is None else rows.where(where)).select(*map(quoted, schema.names))
 
+    def shape(self) -> Shape | None:
+        """The stored shape, from the footers of the files that a reader would get."""
+        if not self.exists():
+            return None
+        with temporary_settings(self.spark, _COUNT_FROM_FOOTERS):
+            stored = self.read()
+            files = stored._jdf.inputFiles()
+            if len(files) > MAX_FOOTERS_WITHOUT_JOB:
+                return Shape.of(stored)
+        return Shape(parquet_rows(self.spark, files), len(stored.columns))
+
     def locations(self, folders: Sequence[str] | None = None) -> list[str]:
         """The paths of the table's current folders, or of the given ones."""
         folders = self.version().folders if folders is None else folders
