@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import first_true, labels_where, missing_flags
+from blotter.functions.columns import any_of, first_true, labels_where, missing_flags
 from blotter.operators.cleaning import clean
 from blotter.operators.joins import lookup
 from blotter.operators.summaries import tally
@@ -53,24 +53,36 @@ def reload_years(target: FileTable, rows: DataFrame) -> DataFrame:
     """Replace the years that ``rows`` cover in a target divided by year, all at once.
 
     Returns, per year, whether it was ``kept``, ``replaced`` or ``added``, with its row counts.
+    Each file is read once for that, since a kept year has the same files before and after.
+    Rows without a year are never counted as having been there before.
     """
+    if not target.exists():
+        raise FileNotFoundError(f"no table at {target.path}")
     old_folders = set(target.version().folders)
-    before = target.read().groupBy("incident_year").agg(F.count("*").alias("rows_before"))
     target.replace_partitions(rows)
 
     folders = set(target.version().folders)
-    kept = target.read(sorted(folders & old_folders)).withColumn("is_kept", F.lit(True))
-    written = target.read(sorted(folders - old_folders)).withColumn("is_kept", F.lit(False))
-    actions = {"kept": F.col("is_kept"), "added": F.isnull("rows_before"), "replaced": F.lit(True)}
+    current = target.read().withColumn("is_current", F.lit(True))
+    superseded = target.read(sorted(old_folders - folders)).withColumn("is_current", F.lit(False))
+    year, is_current = F.col("incident_year"), F.col("is_current")
+    is_kept = ~any_of(year.eqNullSafe(_year_of(folder)) for folder in sorted(folders - old_folders))
+    before = F.when(is_kept, F.col("rows_after")).otherwise(F.col("rows_replaced"))
+    actions = {"kept": is_kept, "added": F.isnull("rows_before"), "replaced": F.lit(True)}
     return (
-        tally(kept.union(written), "incident_year", "is_kept")
-        .join(before, "incident_year", "left")
+        tally(current.union(superseded), year, is_current)
+        .groupBy(year)
+        .agg(
+            F.sum(F.when(~is_current, F.col("incidents"))).alias("rows_replaced"),
+            F.sum(F.when(is_current, F.col("incidents"))).alias("rows_after"),
+            F.sum(F.when(is_current, F.col("arrests"))).alias("arrests_after"),
+        )
+        .withColumn("rows_before", F.when(year.isNotNull(), before))
         .select(
-            "incident_year",
+            year,
             first_true(actions).alias("action"),
             F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
-            F.col("incidents").alias("rows_after"),
-            F.col("arrests").alias("arrests_after"),
+            "rows_after",
+            "arrests_after",
         )
     )
 
@@ -89,6 +101,11 @@ def reload_extract_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload_years(target, clean(well_formed(type_records(records))))
 
 
+def _year_of(folder: str) -> Column:
+    """The year that a partition's folder is named after. Null for that of the rows without one."""
+    return F.lit(folder.rpartition("=")[2]).try_cast("int")
+
+
 def _varies(value: Column) -> Column:
     """Aggregate: whether the rows of a group differ in a value, of which null is one."""
     return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)

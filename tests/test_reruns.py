@@ -1,5 +1,7 @@
 """Jobs that change stored tables can be run again, and account for every input row."""
 
+import pytest
+
 from blotter.operators.cleaning import clean
 from blotter.operators.validation import Limits
 from blotter.plans.changes.merge import merge_incident_updates, merge_updates, store_incidents
@@ -13,11 +15,11 @@ from blotter.plans.logs.audit_table import load_log_lines
 from blotter.plans.quality.losses import clean_with_rejects
 from blotter.schema import LOADED_COLUMNS, LOADED_SCHEMA
 from blotter.session import small_frame
-from blotter.sinks.file_table import FileStore
+from blotter.sinks.file_table import FileStore, FileTable
 from blotter.sources.dataset import read_incidents, read_loaded_columns, read_table
 from blotter.sources.deliveries import delivered_records
 from tests.made_up import incident, loaded_frame
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 
 def test_merging_part_of_the_feed_and_then_all_of_it_twice(spark, store, awkward_dir):
@@ -54,6 +56,50 @@ def test_reloading_the_same_years_again(spark, store):
     assert_same_rows(reload_years(target, of_years(2020, 2021)).collect(), again)
 
 
+def arrests_in(spark, years):
+    """One arrest per year given, all under the same id and without a block."""
+    rows = [incident(1, incident_year=year, arrest=True, block=None) for year in years]
+    return loaded_frame(spark, rows)
+
+
+def test_the_report_of_a_reload_reads_each_folder_once(spark, store, monkeypatch):
+    target = store.table("crimes", partition_by="incident_year")
+    target.create(arrests_in(spark, [2019, 2020]))
+    read, folders_read = FileTable.read, []
+
+    def note_folders(table, folders=None):
+        folders_read.extend(table.locations(folders))
+        return read(table, folders)
+
+    monkeypatch.setattr(FileTable, "read", note_folders)
+    plan = physical_plan(reload_years(target, arrests_in(spark, [2020, 2021])))
+    assert len(folders_read) == len(set(folders_read)) == 4
+    assert plan.count("ReadSchema") == 2 and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    ("held", "new", "report"),
+    [
+        ([], [], []),
+        ([2019, 2019], [], [(2019, "kept", 2, 2, 2)]),
+        ([], [-1, 0, 0], [(-1, "added", 0, 1, 1), (0, "added", 0, 2, 2)]),
+        ([None, 2019], [2019, 2019], [(None, "kept", 0, 1, 1), (2019, "replaced", 1, 2, 2)]),
+        ([None, 2019], [None, None], [(None, "added", 0, 2, 2), (2019, "kept", 1, 1, 1)]),
+    ],
+)
+def test_reloading_no_rows_copies_and_rows_without_a_year(spark, store, held, new, report):
+    target = store.table("crimes", partition_by="incident_year")
+    target.create(arrests_in(spark, held))
+    assert_same_rows(reload_years(target, arrests_in(spark, new)).collect(), report)
+
+
+def test_a_reload_does_not_create_an_absent_target(spark, store):
+    target = store.table("crimes", partition_by="incident_year")
+    with pytest.raises(FileNotFoundError):
+        reload_years(target, arrests_in(spark, [2020]))
+    assert not target.exists()
+
+
 def test_delivered_incidents_are_appended_once(spark, store, awkward_dir):
     files, target = read_table(spark, awkward_dir, "delivery_files"), store.table("crimes")
     target.create(small_frame(spark, [], f"{LOADED_SCHEMA}, delivery_id bigint"))
